@@ -1,0 +1,32 @@
+"""Every query whose result SQL can state is compared with that SQL."""
+
+import pytest
+
+from quoteloom.operators.joins import BROADCAST_LIMIT_SETTING
+from quoteloom.queries import sql
+from quoteloom.queries.catalog import all_queries
+from quoteloom.session import session_settings
+from quoteloom.streaming.replay import BATCH_ROWS_SETTING
+from tests.helpers import assert_matches_sql
+
+QUERIES = {name: query for name, query in all_queries().items() if sql.has_statement(name)}
+
+# No result may depend on these: a zone with daylight saving, salted joins instead of broadcasts,
+# tiny Arrow batches, and streams that are cut in several parts and restarted after each.
+ADVERSE_SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    BROADCAST_LIMIT_SETTING: "0",
+    BATCH_ROWS_SETTING: "1000",
+}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_the_sample_market(spark, sample_market, name):
+    assert_matches_sql(QUERIES[name](spark, sample_market), name, sample_market)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_rows_under_adverse_settings(spark, awkward_market, name):
+    with session_settings(spark, ADVERSE_SETTINGS):
+        assert_matches_sql(QUERIES[name](spark, awkward_market), name, awkward_market)
