@@ -17,35 +17,21 @@ def forecast_bursts(
 ) -> Forecast:
     """For each calm window from ``cutoff`` on, the chance ``p_burst`` that the next one bursts.
 
-    The model sees how close a window came to bursting, how busy the symbol still was at its end,
-    the price level, and how often the symbol has burst so far. It learns from the windows whose
-    successor had ended by the cutoff.
+    The model sees how widely the window's prices scattered, how busy the symbol was, and whether
+    it still was at the end. Bursts are rare and cluster in few symbols, so traits that identify a
+    symbol, such as its price level, are left out: they would be learned by heart. It learns from
+    the windows whose successor had ended by the cutoff.
     """
     in_last_slide = F.col("received_at") >= F.col("window.end") - seconds(settings.slide_size_s)
     windows = arrival_windows(ticks, settings, F.count_if(in_last_slide).alias("closing_count"))
 
     order = Window.partitionBy("symbol").orderBy("start_micros")
     length = settings.window_size_s * MICROS_PER_SECOND
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    nearness = F.try_divide("std_dev", F.lit(settings.std_dev_threshold))
-    features = F.array(
-        nearness,
-        F.sqrt(nearness),
-        F.log("price_count"),
-        F.log1p("closing_count"),
-        F.signum("closing_count"),
-        F.log1p(F.abs("mean_price")),
-        F.sqrt("burst_share"),
-    )
+    features = F.array(F.sqrt("std_dev"), F.log("price_count"), F.log1p("closing_count"))
     calm = materialize(
         windows.where(F.col("price_count") >= settings.min_ticks)
         .withColumns({"burst": is_burst(settings), "start_micros": epoch_micros("window_start")})
-        .withColumns(
-            {
-                "burst_next": F.count_if("burst").over(order.rangeBetween(length, length)) > 0,
-                "burst_share": F.avg(F.col("burst").cast("double")).over(so_far),
-            }
-        )
+        .withColumn("burst_next", F.count_if("burst").over(order.rangeBetween(length, length)) > 0)
         .where("NOT burst")
         .select("symbol", "window_start", "price_count", "burst_next", features.alias("features")),
         "calm-windows",

@@ -15,7 +15,6 @@ from quoteloom.functions.indicators import SLOW_SPAN
 from quoteloom.functions.numbers import clamp, is_finite
 from quoteloom.functions.times import time_literal
 from quoteloom.models.training import (
-    RIDGE,
     Forecast,
     fit_and_store,
     predict_probability,
@@ -93,7 +92,7 @@ def forecast_range(bars: DataFrame, cutoff: datetime, model_path: str) -> Foreca
     training, held_out = _split(examples, ["range_pct", "next_range_pct"], cutoff)
 
     labelled = training.withColumn("label", F.log(F.col("next_range_pct") + _RANGE_FLOOR_PCT))
-    if model := fit_and_store(LinearRegression(regParam=RIDGE), labelled, model_path):
+    if model := fit_and_store(LinearRegression(), labelled, model_path):
         predicted = F.greatest(F.exp("prediction") - _RANGE_FLOOR_PCT, F.lit(0.0))
         scored = model.transform(with_feature_vector(held_out)).withColumn("predicted_pct", predicted)
     else:

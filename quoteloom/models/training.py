@@ -15,8 +15,9 @@ from quoteloom.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A little shrinkage keeps a fit stable when features are constant or collinear.
-RIDGE = 1e-4
+# Coefficients are pulled towards zero with the weight of this many examples. That steadies a fit
+# on few rows or collinear features, and fades as the data grow.
+_PRIOR_EXAMPLES = 10
 
 _LEAST_PROBABILITY = 1e-6
 
@@ -35,14 +36,15 @@ def with_feature_vector(rows: DataFrame) -> DataFrame:
 
 
 def fit_and_store(estimator: Estimator, training: DataFrame, path: str) -> Model | None:
-    """Fit, save to ``path`` and return the saved copy; None if there is nothing to learn from.
+    """Fit a linear model, save it to ``path`` and return the saved copy; None without examples.
 
     ``path`` must be new, so that a model in use is never lost to a failed fit.
     """
-    if training.isEmpty():
+    examples = training.count()
+    if not examples:
         log.warning("no training rows for the model at %s; falling back to the baseline", path)
         return None
-    model = estimator.fit(with_feature_vector(training))
+    model = estimator.setRegParam(_PRIOR_EXAMPLES / examples).fit(with_feature_vector(training))
     model.save(path)
     return type(model).load(path)
 
@@ -51,7 +53,7 @@ def predict_probability(
     training: DataFrame, held_out: DataFrame, label: str, output: str, model_path: str
 ) -> Forecast:
     """Learn the boolean ``label`` by logistic regression and add its probability as ``output``."""
-    estimator = LogisticRegression(family="binomial", regParam=RIDGE)
+    estimator = LogisticRegression(family="binomial")
     labelled = training.select("features", F.col(label).cast("double").alias("label"))
     if model := fit_and_store(estimator, labelled, model_path):
         chance = vector_to_array(F.col("probability"))[1]

@@ -41,6 +41,9 @@ def uniform(names: tuple[str, ...], kind: T.DataType) -> T.StructType:
 SERIES_KEY = uniform(SERIES, TEXT)
 
 RAW_SNAPSHOT = record(symbol=TEXT, exchange=TEXT, time=TIME, price=DOUBLE, volume=DOUBLE)
+ZONED_RAW_SNAPSHOT = record(
+    symbol=TEXT, exchange=TEXT, time=T.TimestampType(), price=DOUBLE, volume=DOUBLE
+)
 SNAPSHOT = record(
     SERIES_KEY, time=TIME, price=DOUBLE, volume=DOUBLE, folder_date=DATE, stored_at=TIME
 )

@@ -89,7 +89,4 @@ class MarketData:
         return self.message_log().agg(midnight(F.min("received_at"))).first()[0] or utc_now()
 
     def _table(self, name: str, schema: StructType) -> Table:
-        table = Table(self.spark, f"{self.folder}/{name}.parquet", schema)
-        if not table.exists():
-            raise FileNotFoundError(table.path)
-        return table
+        return Table(self.spark, f"{self.folder}/{name}.parquet", schema).required()

@@ -41,11 +41,14 @@ class SnapshotFolders:
     Folder names spell symbols loosely (``BTC-USDT`` for ``BTC/USDT``), and Spark lets a folder
     name override a column. Partition discovery is therefore off: the symbol comes from the rows,
     asset class and day from the path, and ``stored_at`` from the file's modification time.
+
+    Set ``zoned_times`` if the files store ``time`` as an instant rather than as UTC wall clock.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
+    zoned_times: bool = False
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The snapshots filed under ``days``, or all of them; other days' files are not listed."""
@@ -55,9 +58,8 @@ class SnapshotFolders:
         patterns = [pattern for pattern in patterns if filesystem.has_match(self.spark, pattern)]
         if not patterns:
             return empty_frame(self.spark, schemas.SNAPSHOT)
-        rows = self.spark.read.load(
-            patterns, self.file_format, schemas.RAW_SNAPSHOT, recursiveFileLookup=True
-        )
+        schema = schemas.ZONED_RAW_SNAPSHOT if self.zoned_times else schemas.RAW_SNAPSHOT
+        rows = self.spark.read.load(patterns, self.file_format, schema, recursiveFileLookup=True)
         asset_class, *day = (
             F.regexp_extract("_metadata.file_path", f".*/{level}=([^/]*)/", 1)
             for level in ("asset_class", *schemas.DAY_FOLDERS)
@@ -65,6 +67,7 @@ class SnapshotFolders:
         return rows.withColumns(
             {
                 "asset_class": asset_class,
+                "time": from_instant("time") if self.zoned_times else F.col("time"),
                 "folder_date": F.make_date(*day),
                 "stored_at": from_instant("_metadata.file_modification_time"),
             }

@@ -53,6 +53,12 @@ class Table:
         """Whether the table was ever written."""
         return filesystem.exists(self.spark, self.path)
 
+    def required(self) -> "Table":
+        """The table itself, or an error if it is missing: for inputs, that is a wrong path."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self
+
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
         if not self.exists():

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a way to start and stop, and progress reports."""
 
 import logging
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,9 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 _POLL_S = 0.05
 _REPORT_EVERY_S = 10
 
@@ -49,7 +53,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on ``source``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with session_settings(self.spark, _STATE_STORE):
+        with _STARTING, session_settings(self.spark, _STATE_STORE):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -119,16 +119,25 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the query's SQL gives on ``data_dir``."""
-    with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(sql.statement(query)).to_arrow_table()
+    expected = _run_sql(sql.statement(query), data_dir)
     types = [(field.name, field.type) for field in to_arrow_schema(result.schema)]
     expected_types = [(field.name, field.type) for field in expected.schema]
     assert types == expected_types, f"{types} != {expected_types}"
     assert_same_rows(result.collect(), (row.values() for row in expected.to_pylist()))
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the input tables in ``data_dir``."""
+    return list(zip(*(column.to_pylist() for column in _run_sql(statement, data_dir))))
+
+
+def _run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for name in TABLE_SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return database.sql(statement).to_arrow_table()
+
+
 def _same(got: Any, wanted: Any) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
