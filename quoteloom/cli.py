@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import schemas
 from quoteloom.functions.times import utc_now
 from quoteloom.operators.bars import priced_bars
+from quoteloom.operators.rules import validate_rules
 from quoteloom.operators.summaries import latest_indicators
 from quoteloom.plans import digest, end_of_day, ingest, screener, technical
 from quoteloom.queries.catalog import all_queries
@@ -65,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn one day of raw snapshots into daily bars."""
     settings = IngestSettings.load(args.settings)
-    ingest.ingest_day(_snapshots(spark, args), Warehouse(spark, args.warehouse), args.date, settings)
+    source, warehouse = _snapshots(spark, args), Warehouse(spark, args.warehouse)
+    ingest.ingest_day(source, warehouse, args.date, settings)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +133,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         follow(queries)
 
 
+def _check_rules(spark: SparkSession, args: Namespace) -> None:
+    """List the rules in JSON rule files that are rejected or share another rule's cooldown."""
+    checked = validate_rules({path: read_rule_file(spark, path) for path in args.files})
+    notable = checked.where("status != 'valid' OR shares_with IS NOT NULL")
+    for rule in notable.orderBy("rule_set", "rule_id").toLocalIterator():
+        shared = f"shares a cooldown with rule {rule.shares_with}"
+        print(f"{rule.rule_set}, rule {rule.rule_id}:", shared if rule.shares_with else rule.status)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries on a folder of input tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -207,6 +218,7 @@ def _parser() -> ArgumentParser:
     options = command("end-of-day", _end_of_day, *nightly)
     options.add_argument("--jobs", nargs="+", choices=end_of_day.JOBS, default=end_of_day.JOBS)
     command("stream", _stream, _warehouse_option, _stream_options)
+    command("check-rules", _check_rules).add_argument("files", nargs="+", metavar="FILE")
     options = command("query", _query)
     options.add_argument("name", choices=all_queries(), metavar="NAME")
     options.add_argument("--data", required=True, help="folder of input tables")

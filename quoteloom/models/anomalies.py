@@ -21,7 +21,7 @@ ANOMALY_SCORE = 8.0
 _LEAST_SPREAD = {"price": 0.002, "volume": 0.25, "pace": 0.5, "delay": 0.25}
 
 # The median, and one standard deviation either side of it if the trait were normal.
-_PROFILE_QUANTILES = [0.16, 0.5, 0.84]
+_QUANTILES = [0.16, 0.5, 0.84]
 _SKETCH_ACCURACY = 200
 _HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
@@ -34,7 +34,7 @@ def score_snapshots(snapshots: DataFrame, anomaly_score: float = ANOMALY_SCORE)
     """
     described = _with_traits(snapshots)
     quantiles = {
-        f"usual_{trait}": F.percentile_approx(f"{trait}_trait", _PROFILE_QUANTILES, _SKETCH_ACCURACY)
+        f"usual_{trait}": F.percentile_approx(f"{trait}_trait", _QUANTILES, _SKETCH_ACCURACY)
         for trait in _LEAST_SPREAD
     }
     profiles = Lookup(described.groupBy(*SERIES).agg(*named(quantiles)), SERIES)
@@ -47,7 +47,7 @@ def score_snapshots(snapshots: DataFrame, anomaly_score: float = ANOMALY_SCORE)
         sizes[trait] = F.coalesce(F.abs(f"{trait}_z"), F.lit(0.0))
     score = F.sqrt(sum(size * size for size in sizes.values()))
     largest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in sizes.items())
+        *(F.struct(size.alias("size"), F.lit(name).alias("trait")) for name, size in sizes.items())
     )
     complete = is_usable_snapshot().eqNullSafe(True)
     return (
@@ -81,5 +81,6 @@ def _with_traits(snapshots: DataFrame) -> DataFrame:
         "pace_trait": F.log("hour_quotes"),
         "delay_trait": F.asinh(delay_hours),
     }
-    series_hours = Lookup(hours, [*SERIES, "hour"])
+    # The hour already splits a busy series, so no salt is needed.
+    series_hours = Lookup(hours, [*SERIES, "hour"], salts=1)
     return series_hours.attach(timed, ["time", "price"], "left").withColumns(traits)

@@ -48,7 +48,8 @@ def forecast_direction(bars: DataFrame, cutoff: datetime, model_path: str) -> Fo
             "share_flat": F.avg((move == 0).cast("double")).over(trailing(_LOOKBACK)),
         }
     )
-    history = indicators.with_macd(indicators.with_rsi(indicators.with_moving_averages(history, [20])))
+    history = indicators.with_moving_averages(history, [20])
+    history = indicators.with_macd(indicators.with_rsi(history))
 
     def in_deviations(change: Column) -> Column:
         scaled = F.coalesce(F.try_divide(change, "volatility"), F.lit(0.0))
@@ -94,7 +95,8 @@ def forecast_range(bars: DataFrame, cutoff: datetime, model_path: str) -> Foreca
     labelled = training.withColumn("label", F.log(F.col("next_range_pct") + _RANGE_FLOOR_PCT))
     if model := fit_and_store(LinearRegression(), labelled, model_path):
         predicted = F.greatest(F.exp("prediction") - _RANGE_FLOOR_PCT, F.lit(0.0))
-        scored = model.transform(with_feature_vector(held_out)).withColumn("predicted_pct", predicted)
+        scored = model.transform(with_feature_vector(held_out))
+        scored = scored.withColumn("predicted_pct", predicted)
     else:
         scored = held_out.withColumn("predicted_pct", F.col("range_pct"))
     rows = materialize(scored.drop("features", "prediction"), "scores")
@@ -109,6 +111,7 @@ def forecast_range(bars: DataFrame, cutoff: datetime, model_path: str) -> Foreca
 
 def _split(examples: DataFrame, shown: list[str], cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The examples whose label was known at the cutoff, and those of later bars."""
-    stored = materialize(examples.select(*SERIES, "time", *shown, "next_time", "features"), "examples")
+    needed = examples.select(*SERIES, "time", *shown, "next_time", "features")
+    stored = materialize(needed, "examples")
     training = stored.where(F.col("next_time") <= time_literal(cutoff))
     return training, stored.where(F.col("time") > time_literal(cutoff)).drop("next_time")

@@ -3,7 +3,10 @@
 Ranks put the five ratios on one scale and keep extreme values from forming groups of their own.
 """
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +45,8 @@ def assign_peer_groups(
         ["cluster"],
     )
     Table(ratios.sparkSession, profile_path, GROUP_PROFILE).overwrite(profiles.rows)
-    return profiles.attach(clustered.drop(*RANKS), ["symbol"]).select("symbol", *RATIOS, "peer_group")
+    numbered = profiles.attach(clustered.drop(*RANKS), ["symbol"])
+    return numbered.select("symbol", *RATIOS, "peer_group")
 
 
 def _percentile_ranks(companies: DataFrame) -> DataFrame:
@@ -61,10 +65,13 @@ def _cluster(points: DataFrame, groups: int, restarts: int) -> DataFrame:
     if points.select(*RANKS).distinct().limit(groups + 1).count() <= groups:
         return points.withColumn("cluster", F.concat_ws(" ", *RANKS))
     vectors = with_feature_vector(points.withColumn("features", F.array(*RANKS)))
-    with cached(vectors.select("features")) as training:
-        fits = [
-            KMeans(k=groups, seed=seed, maxIter=200, predictionCol="cluster").fit(training)
-            for seed in range(restarts)
-        ]
+    estimator = KMeans(k=groups, maxIter=200, predictionCol="cluster")
+    with cached(vectors.select("features")) as training, ThreadPoolExecutor(restarts) as pool:
+
+        @inheritable_thread_target(points.sparkSession)
+        def fit_from(seed: int) -> KMeansModel:
+            return estimator.fit(training, {estimator.seed: seed})
+
+        fits = list(pool.map(fit_from, range(restarts)))
     best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
     return best.transform(vectors).drop("features")

@@ -65,8 +65,9 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             returns[present] = series["log_return"].flatten().to_numpy(zero_copy_only=False)
             chances, variances = fit_regimes(returns.T)
             offsets = np.append(0, lengths.cumsum())
+            per_series = pa.ListArray.from_arrays(offsets, chances.T[present])
             yield (
-                series.append_column("p_turbulent", pa.ListArray.from_arrays(offsets, chances.T[present]))
+                series.append_column("p_turbulent", per_series)
                 .append_column("calm", pa.array(np.sqrt(variances[0])))
                 .append_column("turbulent", pa.array(np.sqrt(variances[1])))
             )

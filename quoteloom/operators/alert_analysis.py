@@ -128,7 +128,8 @@ def _prices_after(moments: DataFrame, ticks: DataFrame, horizon_s: int) -> DataF
 
 def _stored_matches(ticks: DataFrame, rules: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     matches = RuleBook(rules).match_ticks(ticks)
-    return materialize(matches.select(*COOLDOWN_KEY, "received_at", *MATCH_ORDER, *extra), "matches")
+    needed = matches.select(*COOLDOWN_KEY, "received_at", *MATCH_ORDER, *extra)
+    return materialize(needed, "matches")
 
 
 def _firings(matches: DataFrame, settings: AlertSettings | None) -> DataFrame:

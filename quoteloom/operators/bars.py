@@ -9,6 +9,7 @@ from quoteloom.functions.columns import named
 from quoteloom.functions.numbers import finite, is_finite, is_positive, pct_change
 from quoteloom.functions.prices import ohlc, trading_totals, vwap
 from quoteloom.functions.times import day_of, midnight
+from quoteloom.operators.ordering import spread_by
 from quoteloom.schemas import OHLCV, SERIES
 
 
@@ -36,10 +37,10 @@ def bar_defect() -> Column:
 def distinct_bars(bars: DataFrame, usable: Column, values: Sequence[str] = OHLCV) -> DataFrame:
     """One row per series and time among the ``usable`` bars, with the named value columns.
 
-    Copies collapse before the shuffle. Afterwards a series has at most one row per day, which is
-    what makes windows over a whole series safe.
+    Copies collapse before they are shuffled. Afterwards a series has at most one row per day, which
+    makes it safe to bring each series into one partition.
     """
-    return bars.where(usable).select(*SERIES, "time", *values).distinct()
+    return spread_by(bars.where(usable).select(*SERIES, "time", *values).distinct(), SERIES)
 
 
 def priced_bars(bars: DataFrame, values: Sequence[str] = OHLCV) -> DataFrame:

@@ -160,7 +160,7 @@ class SimilarityIndex:
         return spokes.unionByName(others.select("id_a", "id_b"))
 
     def _crowds_among(self, members: DataFrame) -> Lookup:
-        """The buckets whose unsettled members need several ``parts``, each with a ``hub`` member."""
+        """The buckets whose unsettled members need several ``parts``, each with a ``hub``."""
         buckets = members.where("NOT settled").groupBy("bucket")
         crowds = buckets.agg(
             F.ceil(F.count("*") / self._crowded_bucket).alias("parts"),

@@ -46,7 +46,8 @@ def with_cooldown_clock(events: DataFrame, keys: Sequence[str], time: str) -> Da
     doubles = {name for name, kind in events.dtypes if kind == "double"}
     # Adding zero turns -0.0 into 0.0, which is the same key but a different text.
     parts = [(F.col(key) + 0.0 if key in doubles else F.col(key)).cast("string") for key in keys]
-    return events.withColumns({"key_text": F.to_json(F.array(*parts)), "at_micros": epoch_micros(time)})
+    clock = {"key_text": F.to_json(F.array(*parts)), "at_micros": epoch_micros(time)}
+    return events.withColumns(clock)
 
 
 def apply_cooldown(
@@ -102,7 +103,8 @@ def _independent_blocks(hot: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     block_length = F.greatest(F.col("_cooldown") * _COOLDOWNS_PER_BLOCK, F.lit(MICROS_PER_SECOND))
     # Only the first event of an instant can fire, so the clock bounds the size of a block.
     instants = first_per_key(hot, ["key_text", "at_micros"], tie_break or ["at_micros"])
-    blocks = materialize(instants.withColumn("_block", floor_divide("at_micros", block_length)), "blocks")
+    block = floor_divide("at_micros", block_length)
+    blocks = materialize(instants.withColumn("_block", block), "blocks")
     openings = (
         blocks.select("key_text", "_block", "at_micros", "_cooldown")
         .groupBy("key_text", "_block")

@@ -37,7 +37,7 @@ class Basis(NamedTuple):
 
 
 def market_factors(bars: DataFrame, max_directions: int = MAX_DIRECTIONS) -> DataFrame:
-    """Each series' ``loading`` on its class's factor, and the share the factor has ``explained``."""
+    """Each series' ``loading`` on its class's factor, and the share that is ``explained``."""
     vectors = return_vectors(bars)
     factors = _fit(vectors, max_directions)
 

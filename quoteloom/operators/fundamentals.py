@@ -51,7 +51,8 @@ def newest_ratios(sheet_rows: DataFrame) -> DataFrame:
 
 def ratios_by_year(sheet_rows: DataFrame) -> DataFrame:
     """Each company's newest usable sheet as one record per year, with the change in ``roe``."""
-    newest = first_per_key(_sheets(sheet_rows).where("width > 0"), ["symbol"], [F.desc("fetched_on")])
+    usable = _sheets(sheet_rows).where("width > 0")
+    newest = first_per_key(usable, ["symbol"], [F.desc("fetched_on")])
     year = F.col("fiscal_year")
     this_year, last_year = F.array_position("years", year), F.array_position("years", year - 1)
     years = F.explode(F.array_distinct(F.array_compact("years")))

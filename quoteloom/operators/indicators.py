@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from quoteloom.functions import indicators as formulas
 from quoteloom.functions.indicators import BAND_SPAN, RSI_SPAN, SMA_SPANS, warmed_up
 from quoteloom.functions.numbers import floor_divide, is_finite
-from quoteloom.operators.bars import distinct_bars
-from quoteloom.operators.ordering import with_row_numbers
+from quoteloom.operators.bars import distinct_bars, intraday_bars
+from quoteloom.operators.ordering import spread_by, with_row_numbers
 from quoteloom.operators.smoothing import with_decayed_sums
 from quoteloom.schemas import ARRIVAL_ORDER, SERIES
 from quoteloom.scratch import materialize
@@ -102,6 +102,12 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return with_macd(with_rsi(with_bollinger_bands(averaged, keys), keys), keys)
 
 
+def intraday_history(snapshots: DataFrame, minutes: int = 5) -> DataFrame:
+    """Short bars of the positive snapshot prices with their indicators, running across days."""
+    bars = intraday_bars(snapshots.where("price > 0"), minutes)
+    return with_indicators(spread_by(bars, SERIES).withColumn("time", F.col("bar_start")))
+
+
 def wilder_indicators(bars: DataFrame) -> DataFrame:
     """The recursively smoothed ``wilder_rsi14`` and ``atr14`` of every bar with a sound range."""
     high, low, close, bar_no = (F.col(name) for name in ("high", "low", "close", "bar_no"))
@@ -141,7 +147,8 @@ def tick_macd(ticks: DataFrame, stretch_rows: int = 32 * MACD_MEMORY_ROWS) -> Da
     if stretch_rows < MACD_MEMORY_ROWS:
         raise ValueError(f"stretch_rows must be at least {MACD_MEMORY_ROWS}")
     # Stored first, because choosing sort ranges would parse the messages a second time.
-    priced = materialize(ticks.where("price > 0").select("symbol", *ARRIVAL_ORDER, "price"), "ticks")
+    priced = ticks.where("price > 0").select("symbol", *ARRIVAL_ORDER, "price")
+    priced = materialize(priced, "ticks")
     own = floor_divide("time", stretch_rows)
     warms_up = floor_divide(F.col("time") + MACD_MEMORY_ROWS, stretch_rows)
     stretches = with_row_numbers(priced, ["symbol"], ARRIVAL_ORDER, "time").select(
@@ -153,7 +160,7 @@ def tick_macd(ticks: DataFrame, stretch_rows: int = 32 * MACD_MEMORY_ROWS) -> Da
     )
     keys = ["symbol", "stretch"]
     return (
-        with_macd(numbered(stretches, keys), keys)
+        with_macd(numbered(spread_by(stretches, keys), keys), keys)
         .where(F.col("stretch") == own)
         .select("message_id", "symbol", F.col("close").alias("price"), "macd", "macd_signal")
     )

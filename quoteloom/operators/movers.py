@@ -60,7 +60,8 @@ def volume_spikes(bars: DataFrame, lookback: int = 20, min_ratio: float = 3.0) -
     """Bars that traded at least ``min_ratio`` times the mean of the ``lookback`` bars before."""
     order = timeline()
     usual = F.when(
-        F.row_number().over(order) > lookback, F.avg("volume").over(order.rowsBetween(-lookback, -1))
+        F.row_number().over(order) > lookback,
+        F.avg("volume").over(order.rowsBetween(-lookback, -1)),
     )
     return (
         distinct_bars(bars, finite("volume") >= 0, ["open", "close", "volume"])

@@ -10,6 +10,18 @@ from quoteloom.operators.joins import Lookup
 from quoteloom.scratch import materialize
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` at the session's full shuffle width, for the windows that follow.
+
+    Left to itself Spark merges partitions by their size in bytes, which idles most cores when
+    narrow rows take a lot of computing.
+    """
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    width = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(width, spark.sparkContext.defaultParallelism), *keys)
+
+
 def top_ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -4,9 +4,10 @@ A rule's *test* is its field, operator and threshold. Rules with the same test s
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.comparisons import COMPARISONS, compare
@@ -94,14 +95,15 @@ def warn_of_rejected(checked: DataFrame) -> None:
         log.warning("ignoring %d rules (%s), the first is rule %d", count, status, first)
 
 
-def validate_rules(rules: DataFrame) -> DataFrame:
+def validate_rules(rule_sets: Mapping[str, DataFrame]) -> DataFrame:
     """Each rule's ``status`` and the first earlier rule of its ``rule_set`` it ``shares_with``.
 
     Two rules share a cooldown if their tests are equal and their symbols and sources overlap.
     Instead of comparing pairs, the least id is taken per test, symbol and source, also with either
     left open (null). A rule then looks up the at most four entries that overlap it.
     """
-    checked = with_status(rules)
+    labelled = (rules.withColumn("rule_set", F.lit(name)) for name, rules in rule_sets.items())
+    checked = with_status(reduce(DataFrame.unionByName, labelled))
     warn_of_rejected(checked)
     valid = checked.where("status = 'valid'")
     entry = ["rule_set", *TEST, "symbol", "source"]

@@ -72,8 +72,9 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(kind == "no_symbol", "no_symbol")
         .when(F.col("payload")["price"].isNotNull() & F.col("price").isNull(), "bad_price")
     )
-    judged = parse_messages(messages).select(*MESSAGE.names, reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    # A filter would be pushed down as a second copy of every expression that leads to the reason.
+    given = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
+    return parse_messages(messages).withColumn("reason", reason).select(*MESSAGE.names, given)
 
 
 def asset_class_of(source: Column) -> Column:

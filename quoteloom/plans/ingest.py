@@ -74,7 +74,9 @@ def ingest_snapshots(
         }
         for report in reports
     ]
-    warehouse.ledger.append(local_frame(warehouse.spark, entries, warehouse.ledger.schema).coalesce(1))
+    # One file, so that the markers of a run appear together.
+    markers = local_frame(warehouse.spark, entries, warehouse.ledger.schema).coalesce(1)
+    warehouse.ledger.append(markers)
     for report in sorted(reports):
         log.log(
             logging.WARNING if report.bars_dropped else logging.INFO,

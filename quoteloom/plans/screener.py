@@ -52,16 +52,19 @@ def run_screener(
         )
 
 
-def backfill_screens(sheet_rows: DataFrame, screens: Sequence[Screen], warehouse: Warehouse) -> None:
+def backfill_screens(
+    sheet_rows: DataFrame, screens: Sequence[Screen], warehouse: Warehouse
+) -> None:
     """Replace every week that has a download with the matches of all ``screens``.
 
     A week's last download would overwrite the others, so only its sheets are read.
     """
-    downloads = sorted(row.fetched_on for row in sheet_rows.select("fetched_on").distinct().collect())
+    downloads = sorted(day for (day,) in sheet_rows.select("fetched_on").distinct().collect())
     final = list({tuple(week_folder(day).values()): day for day in downloads}.values())
     for screen in screens:
         screen.warn_of_skipped()
-    matches = apply_screens(usable_ratios(sheet_rows.where(F.col("fetched_on").isin(final))), screens)
+    ratios = usable_ratios(sheet_rows.where(F.col("fetched_on").isin(final)))
+    matches = apply_screens(ratios, screens)
     warehouse.named_screens.replace_folders(
         matches.withColumns(week_folder_columns("fetched_on")),
         scope=[week_folder(day) for day in final],

@@ -80,7 +80,7 @@ def wall_clock_alert_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     settings = BurstSettings(window_size_s=2, slide_size_s=1)
     jobs = {
-        "price_alert": PriceAlertJob(spark, scratch_path(spark, "price-alerts"), data.alert_rules()),
+        "price_alert": PriceAlertJob(spark, scratch_path(spark, "alerts"), data.alert_rules()),
         "volatility_burst": BurstJob(spark, scratch_path(spark, "bursts"), settings),
     }
     feed = Replay(spark, scratch_path(spark, "replay"))
@@ -107,15 +107,14 @@ def band_breach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-day alerts: the rules applied to each series' latest bar and indicators."""
     data = MarketData(spark, data_dir)
-    return RuleBook(data.alert_rules()).match_indicators(latest_indicators(priced_bars(data.bars())))
+    latest = latest_indicators(priced_bars(data.bars()))
+    return RuleBook(data.alert_rules()).match_indicators(latest)
 
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of both books with their status and the earlier rule whose cooldown they share."""
     data = MarketData(spark, data_dir)
-    alert_rules = data.alert_rules().withColumn("rule_set", F.lit("alert_rules"))
-    watch_rules = data.watch_rules().withColumn("rule_set", F.lit("watch_rules"))
-    return validate_rules(alert_rules.unionByName(watch_rules))
+    return validate_rules({"alert_rules": data.alert_rules(), "watch_rules": data.watch_rules()})
 
 
 def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import day_folder
 from quoteloom.operators import indicators, signals
-from quoteloom.operators.bars import intraday_bars, priced_bars
+from quoteloom.operators.bars import priced_bars
 from quoteloom.operators.ticks import parse_ticks
 from quoteloom.plans import technical
 from quoteloom.schemas import BANDS, INDICATORS, MACD, MOVING_AVERAGES, SERIES
@@ -96,10 +96,8 @@ def wilder_rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average, RSI and MACD on five-minute closes of the positive snapshot prices."""
-    bars = intraday_bars(MarketData(spark, data_dir).snapshots().where("price > 0"))
-    history = indicators.with_indicators(bars.withColumnRenamed("bar_start", "time"))
-    shown = ["close", "sma20", "rsi14", "macd", "macd_signal"]
-    return history.selectExpr(*SERIES, "time AS bar_start", *shown)
+    history = indicators.intraday_history(MarketData(spark, data_dir).snapshots())
+    return history.select(*SERIES, "bar_start", "close", "sma20", "rsi14", "macd", "macd_signal")
 
 
 def tick_macd_bounded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def bad_price_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' daily median and 5th to 95th percentile price, which stray quotes cannot move."""
+    """Each series' daily median and 5th to 95th percentile price, unmoved by stray quotes."""
     return feed_quality.price_quantiles(MarketData(spark, data_dir).snapshots())
 
 

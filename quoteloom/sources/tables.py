@@ -153,7 +153,7 @@ class Table:
         rows = rows.select(self.schema.names)
         if self.small_folders:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.folders)
-        return rows.hint("rebalance", *self.folders) if self.folders else rows
+        return _rebalanced(rows, self.folders) if self.folders else rows
 
     def _write(self, rows: DataFrame, mode: str, only_touched: bool = False) -> None:
         extent = "dynamic" if only_touched else "static"
@@ -199,12 +199,18 @@ class AtomicTable:
         """Insert or replace rows, one per ``key``."""
         with cached(rows.select(self.schema.names)) as incoming:
             untouched = join_null_safe(self.read(), incoming, key, "left_anti")
-            self.replace(untouched.unionByName(incoming).hint("rebalance"))
+            self.replace(_rebalanced(untouched.unionByName(incoming)))
 
     def _slot(self, version: int) -> Table:
         return Table(self.spark, f"{self.path}/slot-{version % 2}", self.schema)
 
 
+def _rebalanced(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Size the partitions for writing, unless adaptive execution is off, as in stateful streams."""
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", *columns) if adaptive else rows
+
+
 def _plain_levels(scope: Scope) -> Scope:
     """The scope widened to the folder levels whose values need no escaping in a path."""
     levels = [

@@ -70,7 +70,8 @@ class BurstJob(StreamJob):
         bursts = (
             price_windows(ticks, "clock", self._settings, *more_aggregates)
             .where(is_burst(self._settings))
-            .withColumns({f"window_{end}": from_instant(f"window.{end}") for end in ("start", "end")})
+            .withColumn("window_start", from_instant("window.start"))
+            .withColumn("window_end", from_instant("window.end"))
             .drop("window", "low", "high")
         )
         cooldown = StreamCooldown(["symbol"], "window_start", self._settings.cooldown_ms)
@@ -104,7 +105,7 @@ class EventTimeBurstJob(BurstJob):
             parse_and_count(source)
             .withColumn("timely", (skew <= seconds(self._max_skew_s)).eqNullSafe(True))
             .observe("mistimed ticks", dropped)
-            .select("symbol", F.when(timely, F.col("price")).alias("price"), to_instant(clock).alias("clock"))
+            .withColumns({"price": F.when(timely, F.col("price")), "clock": to_instant(clock)})
             .withWatermark("clock", f"{wait_s} seconds")
         )
         return self._sink.writer(self._fired_bursts(ticks))
@@ -143,7 +144,8 @@ class ConfirmedBurstJob(BurstJob):
         )
         # Without nulls the ids stay exact integers on their way through pandas.
         firsts = [
-            F.coalesce(F.min("alert")[name], F.lit(0)).alias(f"first_{name}") for name in MATCH_ORDER
+            F.coalesce(F.min("alert")[name], F.lit(0)).alias(f"first_{name}")
+            for name in MATCH_ORDER
         ]
         bursts = self._fired_bursts(both, F.count("alert").alias("price_alerts"), *firsts)
         return self._sink.writer(_rounded(bursts.where("price_alerts > 0")))
@@ -153,4 +155,5 @@ def _rounded(bursts: DataFrame) -> DataFrame:
     # A mean of decimal prices can lie exactly between two results. Removing the noise of the sum
     # first makes such a tie go the same way in whatever order the prices were added.
     mean = F.round(F.round("mean_price", _NOISE_FREE_DECIMALS), _REPORTED_DECIMALS)
-    return bursts.withColumns({"std_dev": F.round("std_dev", _REPORTED_DECIMALS), "mean_price": mean})
+    deviation = F.round("std_dev", _REPORTED_DECIMALS)
+    return bursts.withColumns({"std_dev": deviation, "mean_price": mean})

@@ -32,7 +32,7 @@ ShardState = tuple[Sequence[str], Sequence[int]]
 
 @dataclass(frozen=True)
 class StreamCooldown:
-    """Lets an event pass unless its ``keys`` fired less than ``cooldown_ms`` before its ``time``."""
+    """Lets an event pass unless its ``keys`` fired under ``cooldown_ms`` before its ``time``."""
 
     keys: Sequence[str]
     time: str
@@ -75,11 +75,13 @@ class StreamCooldown:
 
         still_cooling = events["at_micros"] - events["key_text"].map(last_fired) < cooldown
         due = events[~still_cooling].sort_values(["key_text", "at_micros", *self.tie_break])
-        fired = due.iloc[firing_positions(due["key_text"].to_numpy(), due["at_micros"].to_numpy(), cooldown)]
+        keys, times = due["key_text"].to_numpy(), due["at_micros"].to_numpy()
+        fired = due.iloc[firing_positions(keys, times, cooldown)]
 
         last_fired.update(zip(fired["key_text"], fired["at_micros"].tolist()))
         recent = {key: at for key, at in last_fired.items() if at >= forget_before}
-        return fired.drop(columns=["shard", "key_text", "at_micros"]), (list(recent), list(recent.values()))
+        remembered = (list(recent), list(recent.values()))
+        return fired.drop(columns=["shard", "key_text", "at_micros"]), remembered
 
     def _sharded(self, events: DataFrame) -> GroupedData:
         clocked = with_cooldown_clock(events, self.keys, self.time)
@@ -96,6 +98,7 @@ class _CooldownProcessor(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        fired, remembered = self._cooldown.decide(rows, self._state.get())
+        stored = self._state.get() if self._state.exists() else None
+        fired, remembered = self._cooldown.decide(rows, stored)
         self._state.update(remembered)
         yield fired

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quoteloom.functions.numbers import is_finite
 from quoteloom.operators import summaries
-from quoteloom.operators.bars import priced_bars
-from quoteloom.schemas import INDICATOR_STATE, OHLCV, SERIES
+from quoteloom.schemas import INDICATOR_STATE, SERIES
 from quoteloom.sources.tables import AtomicTable
 from quoteloom.streaming.job import StreamJob
 
@@ -35,7 +35,8 @@ class IndicatorJob(StreamJob):
         mark = F.max("time").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
         # The stored marks have no written_at, which puts each before its series' new bars.
         accepted = (
-            priced_bars(bars, [*OHLCV, "written_at"])
+            bars.where(is_finite("close"))
+            .distinct()
             .unionByName(stored.select(*SERIES, "time"), allowMissingColumns=True)
             .withColumn("mark", mark)
             .where("written_at IS NOT NULL AND (mark IS NULL OR time > mark)")

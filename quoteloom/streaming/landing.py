@@ -92,10 +92,12 @@ class DeduplicationJob(StreamJob):
         is_new = F.expr("tick IS NOT NULL AND (previous_at IS NULL OR after_pause)")
         with cached(with_pauses(cells, self._recent.read(), "digest", self._memory_s)) as linked:
             self._kept.write(linked.where(is_new).select("tick.*"), batch_id)
-            dropped, now = linked.agg(F.sum("copies") - F.count_if(is_new), F.max("last_at")).first()
+            totals = linked.agg(F.sum("copies") - F.count_if(is_new), F.max("last_at"))
+            dropped, now = totals.first()
             recent = linked.where("is_latest")
             if now is not None:
-                recent = recent.where(F.col("last_at") >= time_literal(now) - seconds(self._memory_s))
+                oldest = time_literal(now) - seconds(self._memory_s)
+                recent = recent.where(F.col("last_at") >= oldest)
             self._recent.replace(recent)
         log.info("batch %d: dropped %d redelivered ticks", batch_id, dropped or 0)
 

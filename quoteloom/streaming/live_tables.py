@@ -13,7 +13,18 @@ from quoteloom.functions.prices import ohlc
 from quoteloom.functions.times import day_of, from_instant, seconds, to_instant
 from quoteloom.operators.movers import top_movers
 from quoteloom.operators.ticks import parse_messages, parse_ticks
-from quoteloom.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INT, LONG, OHLCV, TEXT, TIME, record, uniform
+from quoteloom.schemas import (
+    ARRIVAL_ORDER,
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    OHLCV,
+    TEXT,
+    TIME,
+    record,
+    uniform,
+)
 from quoteloom.settings import DigestSettings
 from quoteloom.sources.tables import AtomicTable, Table
 from quoteloom.streaming.job import StreamJob

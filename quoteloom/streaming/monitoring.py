@@ -24,6 +24,7 @@ HEALTH = record(
     uniform(("messages", *_KIND_COUNTS.values(), "unpriced", "untimed", "late"), LONG),
 )
 SILENCE = record(symbol=TEXT, last_seen_at=TIME, resumed_at=TIME)
+_LAST_SEEN = record(symbol=TEXT, last_at=TIME)
 
 
 def parse_and_count(messages: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ class SilenceJob(StreamJob):
         self._quiet_s = quiet_s
         self._silences = Table(spark, f"{folder}/silences", record(SILENCE, day=DATE), ("day",))
         # Messages other than ticks are kept under a null symbol, since they tell the time too.
-        self._last_seen = AtomicTable(spark, f"{folder}/last_seen", record(symbol=TEXT, last_at=TIME))
+        self._last_seen = AtomicTable(spark, f"{folder}/last_seen", _LAST_SEEN)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         arrivals = parse_messages(source).select("symbol", "received_at")
@@ -101,7 +102,8 @@ class SilenceJob(StreamJob):
             )
             overdue = latest.where(F.col("last_at") + seconds(self._quiet_s) < _newest(linked))
             begun = overdue.selectExpr("symbol", "last_at AS last_seen_at")
-            silences = ended.unionByName(begun, allowMissingColumns=True).where("symbol IS NOT NULL")
+            pauses = ended.unionByName(begun, allowMissingColumns=True)
+            silences = pauses.where("symbol IS NOT NULL")
             self._silences.upsert(
                 silences.withColumn("day", day_of("last_seen_at")), ["symbol", "last_seen_at"]
             )

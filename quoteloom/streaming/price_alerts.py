@@ -88,7 +88,8 @@ class BandBreachJob(StreamJob):
         bands = first_per_key(latest_indicators, ["symbol"], longest_first)
         self._bands = Lookup(bands.select("symbol", "bb_upper", "bb_lower"), ["symbol"])
         cooldown_ms = (settings or AlertSettings()).cooldown_ms
-        self._cooldown = StreamCooldown(["symbol", "side"], "received_at", cooldown_ms, ["message_id"])
+        keys = ["symbol", "side"]
+        self._cooldown = StreamCooldown(keys, "received_at", cooldown_ms, ["message_id"])
         self._sink = AlertSink(spark, f"{folder}/alerts", BAND_BREACH, band_breach_text(), outlet)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:

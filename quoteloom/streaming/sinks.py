@@ -47,7 +47,8 @@ class AlertSink:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, text: Column, outlet: Outlet
     ) -> None:
-        self._log = BatchLog(spark, path, record(schema, alert_text=TEXT, status=TEXT, emitted_at=TIME))
+        logged = record(schema, alert_text=TEXT, status=TEXT, emitted_at=TIME)
+        self._log = BatchLog(spark, path, logged)
         self._text = text
         self._outlet = outlet
         if outlet.receiver is None:

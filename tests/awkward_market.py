@@ -41,8 +41,9 @@ BROKEN_MESSAGES = [
     '[{"event_type":"price.snapshot","symbol":"AAA"}]',
     "{'event_type':'price.snapshot','symbol':'AAA'}",
 ]
-ODD_PAYLOAD_VALUES = [None, 0, "100.5", " 1e2 ", "+.5", "n/a", "NaN", "1,2", "1d", "", True, {}, [1]]
+ODD_VALUES = [None, 0, "100.5", " 1e2 ", "+.5", "n/a", "NaN", "1,2", "1d", "", True, {}, [1]]
 ODD_CELLS = [None, "", "-", "NaN", "inf", "1,204.5", " 7.5 ", "1.5e+01", "0x10", "3f", "2."]
+OPERATORS = ["<", "<=", "==", ">=", ">"]
 LABELS = ["P/E", "P/B", "ROE (%)", "Debt/Equity", "Current Ratio"]
 
 
@@ -112,7 +113,7 @@ def _bars(random: Random) -> list[Record]:
                 "volume": float(random.choice([0, 10, 10, 10, 20, 20, 90])),
             }
             if index >= 14:
-                values = {key: _sometimes(random, v, ODD_NUMBERS, 0.02) for key, v in values.items()}
+                values = {k: _sometimes(random, v, ODD_NUMBERS, 0.02) for k, v in values.items()}
             delay = _sometimes(random, 1, [0, 3, 9], 0.2)
             rows.append(
                 dict(zip(("symbol", "exchange", "asset_class"), series))
@@ -156,7 +157,7 @@ def _tick_text(random: Random, received_at: datetime) -> str:
         "pct_change": random.choice([-5, -2.675, -0.001, 0, 0.125, 3, 5.5]),
         "volume": random.randrange(5) / 4,
     }
-    payload = {key: _sometimes(random, value, ODD_PAYLOAD_VALUES) for key, value in payload.items()}
+    payload = {key: _sometimes(random, value, ODD_VALUES) for key, value in payload.items()}
     payload |= _sometimes(random, {}, [{"symbol": "OTHER"}, {"spread": 3}, {"book": {"price": 1}}])
     source = random.choice(["vnstock", "vnstock.A", "ccxt.b"])
     body = {
@@ -206,7 +207,7 @@ def _rules(random: Random, count: int) -> list[Record]:
             "source": random.choice(["*", "*", None, "stock", "crypto", "unknown", "Stock"]),
             "symbol": random.choice(["*"] * 6 + SYMBOLS),
             "field": field,
-            "operator": _sometimes(random, random.choice(["<", "<=", "==", ">=", ">"]), ["!=", "> "]),
+            "operator": _sometimes(random, random.choice(OPERATORS), ["!=", "> "]),
             "threshold": random.choice(levels[field]),
             "message": _sometimes(random, f"100% of {{rule}} {rule_id}", ["😀" * 420], 0.1),
         }

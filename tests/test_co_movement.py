@@ -19,7 +19,7 @@ from tests.helpers import bar, sql_rows, write_tables
 
 @pytest.fixture(scope="module")
 def herded_market(tmp_path_factory):
-    """A third of the series are near copies of one, a third hover at the threshold around another."""
+    """A third of the series are near copies, and another third hover around the threshold."""
     random = np.random.default_rng(11)
     herd, sector = random.normal(size=(2, 120))
     influences = [herd * 20] * 40 + [sector * 1.8] * 40 + [sector * 0] * 40
@@ -48,7 +48,7 @@ def unit_vectors(market):
         for series, values in returns.items()
         if len(values) >= 100 and any(values.values())
     }
-    return {series: vectors[series] / np.linalg.norm(vectors[series]) for series in ordered(vectors)}
+    return {each: vectors[each] / np.linalg.norm(vectors[each]) for each in ordered(vectors)}
 
 
 def ordered(series):
@@ -122,7 +122,8 @@ def test_components_of_a_chain_a_star_and_scattered_pairs(spark, max_task_edges)
     random = Random(2)
     edges = [(node, node + 1) for node in range(150)] + [(-1, node) for node in range(200, 300)]
     edges += [tuple(random.sample(range(400, 600), 2)) for _ in range(90)]
-    frame = local_frame(spark, [{"id_a": a, "id_b": b} for a, b in edges], record(id_a=LONG, id_b=LONG))
+    rows = [{"id_a": a, "id_b": b} for a, b in edges]
+    frame = local_frame(spark, rows, record(id_a=LONG, id_b=LONG))
     groups = defaultdict(set)
     for node, component in connected_components(frame, max_task_edges).collect():
         groups[component].add(node)

@@ -66,7 +66,7 @@ def test_splitting_hot_keys_changes_nothing(spark, hot_key_events):
     seconds = {"dense": 3000, "sparse": 200_000, "flood": 3, None: 9000}
     keys = random.choices(list(seconds), weights=[5, 3, 3, 1], k=4000)
     events = sorted(((key, random.randrange(seconds[key])) for key in keys), key=lambda e: e[1])
-    rows = [{"id": index, "key": key, "time": at(second)} for index, (key, second) in enumerate(events)]
+    rows = [{"id": n, "key": key, "time": at(second)} for n, (key, second) in enumerate(events)]
     random.shuffle(rows)
     cooldowns = [0, 7, 60, 1000]
     trials = local_frame(spark, rows, record(id=LONG, key=TEXT, time=TIME))

@@ -13,7 +13,7 @@ from quoteloom.schemas import SNAPSHOT
 from quoteloom.sources.tables import local_frame
 from tests.helpers import assert_same_rows, rows_of, snapshot, sql_rows
 
-SERIES_DAY_SQL = ", ".join(SERIES_DAY)
+FINITE_PRICES = f"SELECT {', '.join(SERIES_DAY)}, price FROM price_snapshots WHERE isfinite(price)"
 
 
 @pytest.fixture(params=["sample_market", "awkward_market"])
@@ -44,8 +44,7 @@ def clip_by_loop(prices):
 
 
 def test_daily_price_quantiles(spark, market):
-    query = f"SELECT {SERIES_DAY_SQL}, price FROM price_snapshots WHERE isfinite(price)"
-    groups = groups_of(sql_rows(query, market))
+    groups = groups_of(sql_rows(FINITE_PRICES, market))
     for row in snapshots.daily_price_quantiles(spark, market).collect():
         prices = groups.pop(row[:4])
         assert row.snapshots == len(prices)
@@ -67,7 +66,8 @@ def test_feed_delay_quantiles(spark, market):
 
 
 def test_suggested_thresholds(spark, market):
-    query = f"SELECT asset_class, pct_change FROM ({sql.statement('ticks')}) WHERE pct_change NOTNULL"
+    ticks = sql.statement("ticks")
+    query = f"SELECT asset_class, pct_change FROM ({ticks}) WHERE pct_change IS NOT NULL"
     groups = groups_of(sql_rows(query, market))
     for row in alerts.alert_threshold_calibration(spark, market).collect():
         changes = groups.pop(row[:1])
@@ -103,14 +103,16 @@ def test_sketches_hold_their_bounds_on_a_group_too_large_to_be_exact(spark):
         "'stock' AS asset_class",
         f"double(id * 7919 % {count}) AS price",
     )
-    assert [row.symbols for row in symbol_coverage(quotes).collect()] == pytest.approx([count] * 3, rel=0.05)
+    estimates = [row.symbols for row in symbol_coverage(quotes).collect()]
+    assert estimates == pytest.approx([count] * 3, rel=0.05)
     (row,) = price_quantiles(quotes.withColumn("symbol", quotes.exchange)).collect()
     assert_quantiles(np.arange(count), {0.05: row.p05, 0.5: row.p50, 0.95: row.p95}, 0.01)
 
 
 def test_clipping(spark, market):
-    query = f"SELECT {SERIES_DAY_SQL}, price FROM price_snapshots WHERE isfinite(price) AND price > 0"
-    expected = [key + clip_by_loop(prices) for key, prices in groups_of(sql_rows(query, market)).items()]
+    query = f"{FINITE_PRICES} AND price > 0"
+    days = groups_of(sql_rows(query, market))
+    expected = [key + clip_by_loop(prices) for key, prices in days.items()]
     assert_same_rows(snapshots.bad_price_clipping(spark, market).collect(), expected)
 
 

@@ -33,7 +33,8 @@ def test_percent_change_needs_a_finite_base_other_than_zero(spark):
 
 def test_floor_divide_is_exact_and_rounds_down(spark):
     values = [-1001, -1, 0, 999, 2**62 + 1]
-    assert evaluate(spark, numbers.floor_divide("x", 1000), LONG, values) == [v // 1000 for v in values]
+    expected = [value // 1000 for value in values]
+    assert evaluate(spark, numbers.floor_divide("x", 1000), LONG, values) == expected
 
 
 @pytest.mark.parametrize(
@@ -74,7 +75,8 @@ def test_week_folders_pair_the_calendar_year_with_the_iso_week(spark):
     days = [date(2026, 12, 31), date(2027, 1, 1), date(2027, 1, 4)]
     expected = [("2026", "53"), ("2027", "53"), ("2027", "01")]
     assert [tuple(times.week_folder(day).values()) for day in days] == expected
-    assert evaluate(spark, F.struct(*times.week_folder_columns("x").values()), DATE, days) == expected
+    folders = F.struct(*times.week_folder_columns("x").values())
+    assert evaluate(spark, folders, DATE, days) == expected
 
 
 def test_fixed_point_rounds_the_exact_binary_value(spark):

@@ -92,7 +92,8 @@ def test_continuing_a_summary_equals_summarizing_everything(spark):
     bars = bars_of(spark, WALK[:230]).withColumn("split", splits)
     bars = bars.withColumn("symbol", F.col("split").cast("string"))
     early = F.datediff("time", F.lit(DAY)) < F.col("split")
-    older, newer = (summaries.summarize(summaries.with_age(bars.where(part))) for part in (early, ~early))
+    older = summaries.summarize(summaries.with_age(bars.where(early)))
+    newer = summaries.summarize(summaries.with_age(bars.where(~early)))
     merged = summaries.continue_summaries(summaries.pair_summaries(older, newer))
     expected = pd.concat([by_pandas(WALK[:230]).tail(1)] * 7)
     assert_close(summaries.with_latest_indicators(merged), "symbol", expected)

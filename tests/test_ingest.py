@@ -111,7 +111,7 @@ def test_late_snapshots_add_restate_and_remove_bars(source, warehouse):
     assert ingest.rerun_late_days(source, warehouse).isEmpty()
 
 
-@pytest.mark.parametrize(("file_format", "zoned"), [("parquet", False), ("json", False), ("orc", True)])
+@pytest.mark.parametrize("file_format, zoned", [("parquet", False), ("json", False), ("orc", True)])
 def test_raw_folders_yield_one_day_with_symbols_from_the_rows(spark, tmp_path, file_format, zoned):
     def folder(day):
         dated = "year={year}/month={month}/day={day}".format(**day_folder(at(days=day)))
@@ -151,7 +151,8 @@ def test_every_distinct_bar_is_either_valid_or_quarantined(spark, warehouse):
     good = [bar(0, 5.0), bar(0, 5.0), bar(1, 0.0, volume=0.0), bar(2, 5.0, open=None)]
     assert maintenance.quarantine_bars(local_frame(spark, good, STORED_BAR), warehouse) == 0
 
-    bad = [bar(3, 5.0, high=4.0), bar(4, 5.0, open=6.0), bar(5, 5.0, open=4.0), bar(6, 5.0, volume=-1.0)]
+    defects = [{"high": 4.0}, {"open": 6.0}, {"open": 4.0}, {"volume": -1.0}]
+    bad = [bar(day, 5.0, **defect) for day, defect in enumerate(defects, start=3)]
     assert maintenance.quarantine_bars(local_frame(spark, good + bad, STORED_BAR), warehouse) == 4
     reasons = [reason for _, reason in rows_of(warehouse.quarantined_bars.read(), "time", "reason")]
     assert reasons == ["range", "high", "low", "volume"]

@@ -63,7 +63,9 @@ def test_every_held_out_row_gets_its_label_and_a_finite_prediction(spark, awkwar
 
 
 @pytest.mark.parametrize("forecast", [next_bar.forecast_direction, next_bar.forecast_range])
-def test_bar_forecasts_beat_their_baseline_without_looking_ahead(spark, sample_market, tmp_path, forecast):
+def test_bar_forecasts_beat_their_baseline_without_looking_ahead(
+    spark, sample_market, tmp_path, forecast
+):
     data = MarketData(spark, sample_market)
     cutoff = data.last_bar_time() - timedelta(days=60)
     result = forecast(data.bars(), cutoff, str(tmp_path / "model"))
@@ -84,7 +86,7 @@ def test_bar_forecasts_beat_their_baseline_without_looking_ahead(spark, sample_m
     shocked = data.bars().withColumns({name: F.col(name) * shock for name in ("high", "close")})
     again = forecast(shocked, cutoff, str(tmp_path / "again"))
     shown = (*SERIES, "time", result.rows.columns[-1])
-    assert_same_rows(rows_of(again.rows.where(~later), *shown), rows_of(result.rows.where(~later), *shown))
+    assert_same_rows(*(rows_of(each.rows.where(~later), *shown) for each in (again, result)))
 
 
 def test_burst_warnings_rank_well_without_looking_ahead(spark, sample_market, tmp_path):
@@ -113,7 +115,7 @@ def test_forecasts_cope_with_no_or_uniform_training_rows(spark, tmp_path, foreca
 def test_peer_groups_are_tight_stable_and_stored(spark, sample_market, tmp_path):
     ratios, path = screens.latest_fundamentals(spark, sample_market), str(tmp_path / "groups")
     rows = to_pandas(assign_peer_groups(ratios, path))
-    assert sorted(rows.symbol) == sorted(row.symbol for row in ratios.dropna(subset=RATIOS).collect())
+    assert sorted(rows.symbol) == sorted(to_pandas(ratios.dropna(subset=RATIOS)).symbol)
     assert list(rows.sort_values("symbol").peer_group.unique()) == [1, 2, 3, 4, 5]
 
     points = (rows[list(RATIOS)].rank(method="min") - 1) / len(rows)
@@ -160,7 +162,9 @@ def test_planted_regimes_are_recovered(spark):
 def test_planted_anomalies_are_found_and_explained(spark):
     random = np.random.default_rng(9)
     usual = [
-        snapshot(second, random.normal(level, level / 200), symbol=name, volume=random.uniform(50, 150))
+        snapshot(
+            second, random.normal(level, level / 200), symbol=name, volume=random.uniform(50, 150)
+        )
         for name, level in (("AAA", 100), ("DEAR", 1000))
         for second in range(0, 6 * 3600, 30)
     ]

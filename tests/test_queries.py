@@ -51,7 +51,8 @@ def outcomes(request, spark, sample_market, awkward_market, tmp_path_factory) ->
         else:
             assert result.collect() == []
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    own_items = (item for item in request.session.items if item.parent is request.node)
+    selected = [item.callspec.params for item in own_items]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["market"], case["name"]): pool.submit(check, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -50,7 +50,7 @@ def test_messages_are_parsed_once(spark, sample_market, query):
     assert plan_of(query(spark, sample_market)).count("from_json") == 1
 
 
-@pytest.mark.parametrize(("limit", "join"), [("10000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
+@pytest.mark.parametrize("limit, join", [("10000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_limit_and_never_piles_up(spark, skewed, limit, join):
     settings = {BROADCAST_LIMIT_SETTING: limit, "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):

@@ -89,7 +89,8 @@ def test_the_chat_receiver_posts_markdown():
     with patch("quoteloom.streaming.delivery.urlopen") as urlopen:
         receiver("*hello*")
     request = urlopen.call_args.args[0]
-    assert json.loads(request.data) == {"chat_id": "room", "text": "*hello*", "parse_mode": "Markdown"}
+    expected = {"chat_id": "room", "text": "*hello*", "parse_mode": "Markdown"}
+    assert json.loads(request.data) == expected
     assert "token" not in repr(receiver)
 
 
@@ -105,7 +106,8 @@ def test_a_heartbeat_closes_a_window_and_a_late_tick_cannot_reopen_it(spark, fol
     with running([job], replay.stream()) as queries:
         for messages, bursts in steps:
             replay.publish(local_frame(spark, messages, MESSAGE), queries)
-            assert rows_of(job.read(), "window_start", "price_count", "std_dev", "mean_price") == bursts
+            stored = rows_of(job.read(), "window_start", "price_count", "std_dev", "mean_price")
+            assert stored == bursts
     assert job.read().first().emitted_at is not None
 
 
@@ -119,7 +121,7 @@ def test_mistimed_ticks_are_dropped_and_counted(spark, folder, caplog):
     assert "mistimed ticks: {'dropped': 2}" in caplog.text
 
 
-def test_a_silence_is_reported_while_it_lasts_and_closed_when_the_symbol_resumes(spark, folder, replay):
+def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, folder, replay):
     job = SilenceJob(spark, folder)
     send(replay, job, tick(1, 0, 1), message(2, 1800, None))
     assert rows_of(job.read()) == []
@@ -129,7 +131,7 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_the_symbol_resumes
     assert rows_of(job.read()) == [("AAA", at(0), at(5000), 5000)]
 
 
-def test_copies_are_recognised_across_a_crash_between_output_and_state(spark, folder, replay, caplog):
+def test_copies_are_recognised_across_a_crash_before_the_state(spark, folder, replay, caplog):
     caplog.set_level(logging.INFO, "quoteloom")
     job, text = DeduplicationJob(spark, folder), tick(0, 0, 1)["value"]
     send(replay, job, message(1, 0, text), message(2, 500, text))
@@ -177,12 +179,14 @@ def test_both_alert_jobs_fire_on_the_wall_clock(spark, tmp_path):
     ticks = [tick(index, 3600 * index, 10 * index) for index in range(5)]
     market = write_tables(tmp_path, tick_messages=ticks, alert_rules=[rule(1, ">", 5.0)])
     alerts = wall_clock_alert_streams(spark, market)
-    assert rows_of(alerts, "kind", "symbol") == [("price_alert", "AAA"), ("volatility_burst", "AAA")]
+    assert rows_of(alerts, "kind") == [("price_alert",), ("volatility_burst",)]
+    assert rows_of(alerts, "symbol") == [("AAA",)] * 2
 
 
 def test_clock_pulses_close_windows_while_a_followed_folder_is_quiet(spark, folder, tmp_path):
     dropped = str(tmp_path / "dropped")
-    local_frame(spark, [tick(index, 0, index) for index in range(5)], MESSAGE).write.parquet(dropped)
+    ticks = [tick(index, 0, index) for index in range(5)]
+    local_frame(spark, ticks, MESSAGE).write.parquet(dropped)
     source = feed.on_wall_clock(feed.with_clock_pulses(feed.folder_messages(spark, dropped)))
     job = BurstJob(spark, folder, BurstSettings(window_size_s=1, slide_size_s=1))
     with running([job], source, processingTime="1 second") as (query,):

@@ -75,7 +75,8 @@ def test_every_rule_that_applies_matches(spark, caplog):
         rule(8, ">", None),
         rule(9, ">", 5.0, field="absent"),
     ]
-    messages = [tick(1, 0, 6), tick(2, 0, None, "*", source="ccxt", payload={"price": "6", "depth": 2})]
+    coin = tick(2, 0, None, "*", source="ccxt", payload={"price": "6", "depth": 2})
+    messages = [tick(1, 0, 6), coin]
     book = RuleBook(local_frame(spark, rules, RULE))
     matches = book.match_ticks(parse_ticks(local_frame(spark, messages, MESSAGE)))
     expected = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 4), (2, 5)]
