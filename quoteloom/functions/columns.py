@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """The value behind a generator, which keeps the optimizer from copying it into filters."""
+    return F.explode(F.array(value))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns aliased to their keys, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from quoteloom.functions.columns import computed_once
 from quoteloom.functions.numbers import parse_number
 from quoteloom.functions.times import parse_iso_time
 from quoteloom.schemas import BOOLEAN, MESSAGE, TEXT, record
@@ -20,7 +21,12 @@ ENVELOPE = record(
     event_type=TEXT, symbol=TEXT, source=TEXT, timestamp=TEXT, payload=MapType(TEXT, TEXT)
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FRAME = record(body=ENVELOPE, complete=BOOLEAN, suspect=TEXT)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "suspect",
+}
 _LIKE_OTHER_JSON = r'^([\[{"]|(-?[0-9][0-9.E-]*|true|false)\z)'
 
 
@@ -31,15 +37,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``symbol``, a ``payload`` and the numbers ``price``, ``pct_change`` and ``volume``; their other
     columns are ``source``, ``asset_class``, ``timestamp`` (as sent) and ``event_time``.
     """
-    # The JSON reader stops after one value and keeps what it read before an error. A field placed
-    # behind the message is only reached if the message is one complete value.
-    framed = F.concat(F.lit('{"body":'), "value", F.lit(',"complete":true}'))
-    frame = F.from_json(framed, record(body=ENVELOPE, complete=BOOLEAN), _STRICT_JSON)
-    # Behind a generator the optimizer cannot copy the parser into every later filter.
-    read = messages.select("*", F.inline(F.array(frame)))
-
-    is_object = F.col("complete").isNotNull() & F.col("body").isNotNull()
-    is_quote = is_object & (F.col("body.event_type") == PRICE_EVENT)
+    is_object = F.col("body").isNotNull()
+    is_quote = F.col("body.event_type") == PRICE_EVENT
     is_tick = F.col("symbol").isNotNull()
     kind = F.when(is_tick, "tick").when(is_quote, "no_symbol").when(is_object, "other_event")
     texts = {
@@ -54,8 +53,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "payload": F.when(is_tick, F.col("body.payload")),
     }
     numbers = {name: parse_number(F.col("payload")[name]) for name in PAYLOAD_NUMBERS}
-    typed = read.withColumns(texts).withColumns(derived).withColumns(numbers)
-    return typed.drop("body", "complete")
+    typed = _with_body(messages).withColumns(texts).withColumns(derived).withColumns(numbers)
+    return typed.drop("body")
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
@@ -83,6 +82,23 @@ def asset_class_of(source: Column) -> Column:
     return F.coalesce(*known, F.lit(UNKNOWN_ASSET_CLASS))
 
 
+def _with_body(messages: DataFrame) -> DataFrame:
+    """Add ``body``: the :data:`ENVELOPE` if the message is exactly one JSON object, else null.
+
+    Spark's reader ignores whatever follows a value, so the message is framed with a field that is
+    only reached if nothing does. The reader also carries on after an error. That is wanted for a
+    payload of the wrong type but not for broken syntax, so suspects are parsed once more, strictly.
+    """
+    framed = F.concat(F.lit('{"body":'), "value", F.lit(',"complete":true}'))
+    well_formed = F.col("frame.suspect").isNull() | F.try_parse_json("frame.suspect").isNotNull()
+    body = F.when(F.col("frame.complete") & well_formed, F.col("frame.body"))
+    return (
+        messages.withColumn("frame", computed_once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        .withColumn("body", computed_once(body))
+        .drop("frame")
+    )
+
+
 def _text_field(name: str) -> Column:
     """An envelope field if it was sent as a string, else null.
 

@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from quoteloom.operators.rules import RuleBook
-from quoteloom.operators.ticks import dead_letters, parse_ticks
+from quoteloom.operators.ticks import dead_letters, parse_messages, parse_ticks
 from quoteloom.schemas import MESSAGE, RULE
 from quoteloom.sources.feed import messages_from_records
 from quoteloom.sources.rules import read_rule_file
@@ -48,6 +48,24 @@ def test_dead_letters_get_the_first_reason_that_applies(spark):
     assert found == {value: reason for value, reason in reasons.items() if reason}
 
 
+@pytest.mark.parametrize("payload", [{"price": -1.5e-7, "book": {"a": [True, None]}}, [1], "text"])
+def test_exactly_the_valid_json_objects_are_readable(spark, payload):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Every way to cut a made-up message off, or to lose or garble one of its characters.
+    whole = tick(0, 0, None, "霧/鈴", payload=payload, extra={"b": 1})["value"]
+    texts = {whole[:cut] for cut in range(len(whole))}
+    for garbled in ("", *'"{}[]:,x\\'):
+        texts |= {whole[:cut] + garbled + whole[cut + 1 :] for cut in range(len(whole))}
+    parsed = parse_messages(local_frame(spark, [message(0, 0, text) for text in texts], MESSAGE))
+    readable = {value for value, kind in rows_of(parsed, "value", "kind") if kind != "unreadable"}
+    assert readable == set(filter(is_object, texts))
+
+
 def test_broker_records_become_messages_with_distinct_ordered_ids(spark):
     records = spark.range(12).selectExpr(
         "if(id % 2 = 0, 'quotes.stock', 'quotes.crypto') AS topic",
