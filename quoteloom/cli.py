@@ -24,12 +24,14 @@ from quoteloom.settings import (
     ScreenerSettings,
 )
 from quoteloom.sources import feed
+from quoteloom.sources.bars import folder_bars
 from quoteloom.sources.rules import configured_screen, read_rule_file
 from quoteloom.sources.snapshots import SnapshotFolders, SnapshotSource, SnapshotTable
 from quoteloom.sources.tables import Table
 from quoteloom.sources.warehouse import Warehouse
 from quoteloom.streaming import bursts, landing, live_tables, monitoring, price_alerts
 from quoteloom.streaming.delivery import ChatReceiver
+from quoteloom.streaming.indicators import IndicatorJob
 from quoteloom.streaming.job import StreamJob, follow, running
 from quoteloom.streaming.replay import replay_messages
 from quoteloom.streaming.sinks import Outlet
@@ -128,9 +130,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     jobs = [_stream_job(spark, name, args) for name in names]
     if args.replay:
         replay_messages(Table(spark, args.replay, schemas.MESSAGE).required().read(), *jobs)
-        return
-    with running(jobs, _live_messages(spark, args), processingTime=args.every) as queries:
-        follow(queries)
+    else:
+        _run_live(jobs, _live_messages(spark, args), args)
+
+
+def _follow_bars(spark: SparkSession, args: Namespace) -> None:
+    """Keep each series' indicators current from a folder into which new bars are dropped."""
+    job = IndicatorJob(spark, f"{args.warehouse}/streams/indicators")
+    _run_live([job], folder_bars(spark, args.folder), args)
 
 
 def _check_rules(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +164,12 @@ def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotSource:
     return SnapshotTable(Table(spark, args.snapshots, schemas.SNAPSHOT).required())
 
 
+def _run_live(jobs: Sequence[StreamJob], source: DataFrame, args: Namespace) -> None:
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    with running(jobs, source, **trigger) as queries:
+        follow(queries)
+
+
 def _live_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
         messages = feed.broker_messages(spark, args.brokers, args.topics)
@@ -217,7 +230,9 @@ def _parser() -> ArgumentParser:
     nightly = (_raw_options, _warehouse_option, _date_option, _settings_option, _recompute_option)
     options = command("end-of-day", _end_of_day, *nightly)
     options.add_argument("--jobs", nargs="+", choices=end_of_day.JOBS, default=end_of_day.JOBS)
-    command("stream", _stream, _warehouse_option, _stream_options)
+    command("stream", _stream, _warehouse_option, _stream_options, _trigger_options)
+    options = command("follow-bars", _follow_bars, _warehouse_option, _trigger_options)
+    options.add_argument("folder", metavar="FOLDER")
     command("check-rules", _check_rules).add_argument("files", nargs="+", metavar="FILE")
     options = command("query", _query)
     options.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -251,6 +266,11 @@ def _raw_options(options: ArgumentParser) -> None:
     options.add_argument("--zoned-times", action="store_true", help="raw times are instants")
 
 
+def _trigger_options(options: ArgumentParser) -> None:
+    options.add_argument("--every", default="5 seconds", help="interval between micro-batches")
+    options.add_argument("--once", action="store_true", help="process what is waiting, then stop")
+
+
 def _stream_options(options: ArgumentParser) -> None:
     names = [*_ALERT_JOBS, *_TABLE_JOBS]
     options.add_argument("jobs", nargs="+", choices=names, metavar="JOB", help=", ".join(names))
@@ -260,7 +280,6 @@ def _stream_options(options: ArgumentParser) -> None:
     source.add_argument("--replay", help="archived message table; the jobs end with it")
     options.add_argument("--topics", nargs="+", default=feed.TOPICS, help="Kafka topics")
     options.add_argument("--wall-clock", action="store_true", help="time by this machine's clock")
-    options.add_argument("--every", default="5 seconds", help="pause between micro-batches")
     options.add_argument("--rules", help="JSON list of alert rules")
     options.add_argument("--alert-settings", help="JSON file with the price alerts' settings")
     options.add_argument("--burst-settings", help="JSON file with the burst settings")

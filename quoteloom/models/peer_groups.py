@@ -7,18 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.models.training import with_feature_vector
 from quoteloom.operators.joins import Lookup
 from quoteloom.operators.ordering import with_row_numbers
-from quoteloom.schemas import DOUBLE, INT, LONG, RATIOS, record, uniform
+from quoteloom.schemas import RATIOS
 from quoteloom.scratch import cached, materialize
-from quoteloom.sources.tables import Table
 
 RANKS = tuple(f"{ratio}_rank" for ratio in RATIOS)
-GROUP_PROFILE = record(record(peer_group=INT, size=LONG), uniform(RANKS, DOUBLE))
 
 
 def assign_peer_groups(
@@ -26,25 +24,14 @@ def assign_peer_groups(
 ) -> DataFrame:
     """The companies that have all ratios, each with a ``peer_group`` numbered by least symbol.
 
-    Every group's size and mean ranks are stored at ``profile_path``. K-means can end in a poor
-    optimum, so the best of ``restarts`` fits is kept.
+    Every group's size and mean ranks are stored in the new folder ``profile_path``. K-means can end
+    in a poor optimum, so the best of ``restarts`` fits is kept.
     """
     companies = materialize(ratios.select("symbol", *RATIOS).dropna(), "companies")
     points = materialize(companies.join(_percentile_ranks(companies), "symbol"), "points")
     clustered = _cluster(points, groups, restarts)
-    # This window holds one row per group.
-    number = F.row_number().over(Window.orderBy("least_symbol"))
-    profiles = Lookup(
-        clustered.groupBy("cluster")
-        .agg(
-            F.min("symbol").alias("least_symbol"),
-            F.count("*").alias("size"),
-            *(F.avg(rank).alias(rank) for rank in RANKS),
-        )
-        .withColumn("peer_group", number),
-        ["cluster"],
-    )
-    Table(ratios.sparkSession, profile_path, GROUP_PROFILE).overwrite(profiles.rows)
+    profiles = Lookup(_numbered_profiles(clustered), ["cluster"])
+    profiles.rows.select("peer_group", "size", *RANKS).write.parquet(profile_path)
     numbered = profiles.attach(clustered.drop(*RANKS), ["symbol"])
     return numbered.select("symbol", *RATIOS, "peer_group")
 
@@ -60,6 +47,18 @@ def _percentile_ranks(companies: DataFrame) -> DataFrame:
     return ranked.toDF("symbol", *RANKS)
 
 
+def _numbered_profiles(clustered: DataFrame) -> DataFrame:
+    """The size and mean ranks of the few clusters, numbered in order of their least symbol."""
+    clusters = clustered.groupBy("cluster").agg(
+        F.min("symbol").alias("least_symbol"),
+        F.count("*").alias("size"),
+        *(F.avg(rank).alias(rank) for rank in RANKS),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("least_symbol", "cluster", "size", *RANKS)))
+    numbered = clusters.agg(in_order.alias("profiles")).select(F.posexplode("profiles"))
+    return numbered.selectExpr("pos + 1 AS peer_group", "col.*")
+
+
 def _cluster(points: DataFrame, groups: int, restarts: int) -> DataFrame:
     """Add an arbitrary ``cluster`` label; with too few distinct points each is its own cluster."""
     if points.select(*RANKS).distinct().limit(groups + 1).count() <= groups:

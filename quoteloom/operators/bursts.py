@@ -47,6 +47,12 @@ def arrival_windows(
     return windows.selectExpr("symbol", *bounds, *windows.columns[2:])
 
 
+def burst_alerts(ticks: DataFrame, settings: BurstSettings = BurstSettings()) -> DataFrame:
+    """The bursts that the live job would have reported for these ticks."""
+    bursts = materialize(arrival_windows(ticks, settings).where(is_burst(settings)), "bursts")
+    return apply_cooldown(bursts, ["symbol"], "window_start", settings.cooldown_ms)
+
+
 def episodes(ticks: DataFrame, settings: BurstSettings = BurstSettings()) -> DataFrame:
     """A symbol's overlapping or touching bursts merged, with each price counted once."""
     # Every price lies in the first slide of exactly one window, so a running total of those

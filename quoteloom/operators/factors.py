@@ -17,8 +17,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.joins import Lookup
 from quoteloom.operators.returns import return_vectors, vector_entries
 from quoteloom.schemas import DOUBLE, LONG, SERIES, SERIES_KEY, record
+from quoteloom.scratch import materialize
 
 MAX_DIRECTIONS = 512
 MAX_PASSES = 200
@@ -47,13 +49,13 @@ def market_factors(bars: DataFrame, max_directions: int = MAX_DIRECTIONS) -> Dat
             yield series.select([*SERIES, "returns"]).append_column("loading", loadings)
 
     loadings = vectors.mapInArrow(score, record(SERIES_KEY, returns=LONG, loading=DOUBLE))
+    loadings = materialize(loadings, "loadings")
     classes = loadings.groupBy("asset_class").agg(
         F.when(F.sum("loading") < 0, -1).otherwise(1).alias("orientation"),
         F.avg(F.expr("loading * loading")).alias("explained"),
     )
-    return loadings.join(classes, "asset_class").selectExpr(
-        *SERIES, "returns", "loading * orientation AS loading", "explained"
-    )
+    oriented = Lookup(classes, ["asset_class"]).attach(loadings, ["symbol"])
+    return oriented.selectExpr(*SERIES, "returns", "loading * orientation AS loading", "explained")
 
 
 def _fit(vectors: DataFrame, max_directions: int) -> dict[str, Basis]:

@@ -63,11 +63,12 @@ def with_moving_averages(
     return summed.withColumns(averages).drop("_stride_sum")
 
 
-def with_bollinger_bands(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add ``bb_mid``, ``bb_upper`` and ``bb_lower`` to bars that have their ``sma20``."""
+def with_averages_and_bands(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add the standard moving averages and the Bollinger bands around ``sma20``."""
     deviation = F.stddev_pop("close").over(trailing(BAND_SPAN, keys))
     bands = formulas.bollinger_bands(F.col(f"sma{BAND_SPAN}"), F.col("_deviation"), F.col("bar_no"))
-    return bars.withColumn("_deviation", deviation).withColumns(bands).drop("_deviation")
+    averaged = with_moving_averages(bars.withColumn("_deviation", deviation), keys=keys)
+    return averaged.withColumns(bands).drop("_deviation")
 
 
 def with_rsi(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -98,8 +99,8 @@ def with_macd(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Number the bars and add moving averages, Bollinger bands, RSI and MACD."""
-    averaged = with_moving_averages(numbered(bars, keys), keys=keys)
-    return with_macd(with_rsi(with_bollinger_bands(averaged, keys), keys), keys)
+    # In this order Spark evaluates all sliding frames in a single pass.
+    return with_macd(with_averages_and_bands(with_rsi(numbered(bars, keys), keys), keys), keys)
 
 
 def intraday_history(snapshots: DataFrame, minutes: int = 5) -> DataFrame:

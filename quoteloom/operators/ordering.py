@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.columns import ColumnOrName
 from quoteloom.operators.joins import Lookup
 from quoteloom.scratch import materialize
+from quoteloom.session import shuffle_width
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,8 +19,8 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    width = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(width, spark.sparkContext.defaultParallelism), *keys)
+    width = max(int(initial or 0), shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(width, *keys)
 
 
 def top_ranked(

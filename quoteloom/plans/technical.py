@@ -15,7 +15,7 @@ from quoteloom.functions.indicators import LONGEST_SPAN
 from quoteloom.functions.times import day_folder, day_folder_columns, time_literal, utc_now
 from quoteloom.operators import summaries
 from quoteloom.operators.bars import priced_bars
-from quoteloom.operators.joins import Lookup
+from quoteloom.operators.joins import Lookup, join_null_safe
 from quoteloom.schemas import SERIES
 from quoteloom.scratch import cached
 from quoteloom.sources.bars import BarStore
@@ -63,6 +63,22 @@ def next_checkpoint(bars: BarStore, checkpoint: AtomicTable) -> DataFrame:
     return _recent(summaries.with_age(working_set(bars, checkpoint)))
 
 
+def overlooked_bars(bars: BarStore, checkpoint: AtomicTable) -> DataFrame:
+    """Per series, the recent bars that no incremental run will pick up: late or restated ones.
+
+    While there are any, the nightly indicators of that series differ from a full recompute.
+    """
+    kept = checkpoint.read()
+    high_water_mark = kept.agg(F.max("time")).scalar()
+    due = priced_bars(bars.read().where(F.col("time") <= high_water_mark), ["close"])
+    missed = join_null_safe(_recent(summaries.with_age(due)), kept, due.columns, "left_anti")
+    return missed.groupBy(*SERIES).agg(
+        F.count("*").alias("overlooked_bars"),
+        F.min("time").alias("oldest_time"),
+        F.max("time").alias("newest_time"),
+    )
+
+
 def update_exactly(bars: BarStore, warehouse: Warehouse, as_of: datetime | None = None) -> None:
     """Take the bars written since the last run and up to ``as_of`` into the indicator state.
 

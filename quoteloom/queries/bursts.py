@@ -44,6 +44,11 @@ def confirmed_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().select("symbol", "window_start_ms", "std_dev", *confirmation)
 
 
+def burst_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's bursts for the whole log in one batch, to rebuild a lost alert history."""
+    return bursts.burst_alerts(parse_ticks(MarketData(spark, data_dir).messages()))
+
+
 def sliding_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics for every sliding five-minute window of every symbol, bursting or not."""
     return bursts.arrival_windows(parse_ticks(MarketData(spark, data_dir).messages()))

@@ -52,6 +52,14 @@ def technical_checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFram
     return checkpoint.read()
 
 
+def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series whose late bars a week-old checkpoint lacks, so that they need a recompute."""
+    data, checkpoint = MarketData(spark, data_dir), Warehouse.temporary(spark).checkpoint
+    last_week = data.bar_store().as_of(data.last_bar_time() - _WEEK)
+    checkpoint.replace(technical.next_checkpoint(last_week, checkpoint))
+    return technical.overlooked_bars(data.bar_store(), checkpoint)
+
+
 def technical_late_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update week-old indicator state so that it equals a full recompute, late bars included."""
     data, warehouse = MarketData(spark, data_dir), Warehouse.temporary(spark)
@@ -72,8 +80,7 @@ def indicator_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its 20, 50 and 200-bar moving averages and its Bollinger bands."""
-    averaged = indicators.with_moving_averages(_numbered_closes(spark, data_dir))
-    banded = indicators.with_bollinger_bands(averaged)
+    banded = indicators.with_averages_and_bands(_numbered_closes(spark, data_dir))
     return banded.select(*SERIES, "time", "bar_no", "close", *MOVING_AVERAGES, *BANDS)
 
 

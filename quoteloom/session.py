@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -22,6 +23,18 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot adapt their number while a job runs.
+
+    That is the configured number. Without one, a local session gets one partition per core, as
+    Spark's default of 200 is meant for a cluster.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and restore the caller's values afterwards."""

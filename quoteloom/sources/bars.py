@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import day_folder, time_literal
@@ -11,6 +11,11 @@ from quoteloom.schemas import DAY_FOLDERS, STORED_BAR
 from quoteloom.sources.tables import Table
 
 
+def folder_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder into which Parquet files of new bars are dropped."""
+    return spark.readStream.schema(STORED_BAR).parquet(folder)
+
+
 @dataclass(frozen=True)
 class BarStore:
     """Daily bars, optionally as they stood at ``written_until``."""

@@ -12,8 +12,8 @@ TOPICS = ("quotes.stock", "quotes.crypto")
 HEARTBEAT = '{"event_type":"feed.heartbeat"}'
 
 # Upper bounds on one micro-batch, and so on what one symbol can bring to one stateful task.
-MAX_BATCH_MESSAGES = 5_000_000
-MAX_BATCH_BYTES = 128 * 1024 * 1024
+MAX_BATCH_MESSAGES = 2_000_000
+MAX_BATCH_BYTES = 64 * 1024 * 1024
 
 _PARTITION_SLOTS = 1 << 16
 

@@ -2,7 +2,6 @@
 
 import logging
 import threading
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -11,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quoteloom.session import session_settings
+from quoteloom.session import SHUFFLE_PARTITIONS, session_settings, shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,6 @@ _STATE_STORE = {
 # A query copies the session's settings as it starts, so starts must not overlap.
 _STARTING = threading.Lock()
 
-_POLL_S = 0.05
 _REPORT_EVERY_S = 10
 
 
@@ -53,7 +51,8 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on ``source``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _STARTING, session_settings(self.spark, _STATE_STORE):
+        settings = _STATE_STORE | {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
+        with _STARTING, session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -73,18 +72,14 @@ def running(
 def follow(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end or one fails, logging the metrics that they observe."""
     reported = {query.id: -1 for query in queries}
-    report_due = time.monotonic() + _REPORT_EVERY_S
-    while True:
-        active = any(query.isActive for query in queries)
+    active = list(queries)
+    while active:
+        active[0].awaitTermination(_REPORT_EVERY_S)
+        active = [query for query in queries if query.isActive]
         for query in queries:
             if failure := query.exception():
                 raise failure
-        if not active or time.monotonic() >= report_due:
-            reported = {query.id: _log_metrics(query, reported[query.id]) for query in queries}
-            report_due = time.monotonic() + _REPORT_EVERY_S
-        if not active:
-            return
-        time.sleep(_POLL_S)
+            reported[query.id] = _log_progress(query, reported[query.id])
 
 
 def drain(jobs: Sequence[StreamJob], source: DataFrame) -> None:
@@ -93,10 +88,14 @@ def drain(jobs: Sequence[StreamJob], source: DataFrame) -> None:
         follow(queries)
 
 
-def _log_metrics(query: StreamingQuery, last_batch: int) -> int:
+def _log_progress(query: StreamingQuery, last_batch: int) -> int:
+    """Log the micro-batches after ``last_batch`` and return the newest."""
     for progress in query.recentProgress:
-        if progress.batchId > last_batch and progress.numInputRows:
-            last_batch = progress.batchId
-            for name, counts in progress.observedMetrics.items():
-                log.info("batch %d, %s: %s", last_batch, name, counts.asDict())
+        if progress.batchId <= last_batch or not progress.numInputRows:
+            continue
+        last_batch = progress.batchId
+        for name, counts in progress.observedMetrics.items():
+            log.info("batch %d, %s: %s", last_batch, name, counts.asDict())
+        if late := sum(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+            log.warning("batch %d: %d updates came after their window had closed", last_batch, late)
     return last_batch

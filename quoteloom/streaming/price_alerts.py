@@ -56,8 +56,8 @@ class PriceAlertJob(StreamJob):
         revision: int = 1,
     ) -> None:
         super().__init__(spark, folder)
-        self._rules = RuleBook(rules, first_of_equals=rule_cooldown(settings).cooldown_ms > 0)
         self._cooldown = rule_cooldown(settings)
+        self._rules = RuleBook(rules, first_of_equals=self._cooldown.cooldown_ms > 0)
         self._revision = revision
         self._sink = AlertSink(spark, f"{folder}/alerts", PRICE_ALERT, price_alert_text(), outlet)
 

@@ -5,7 +5,10 @@ import pytest
 
 from quoteloom.cli import main
 from quoteloom.queries.catalog import all_queries
-from tests.helpers import DAY, message, rows_of, sheet, snapshot, tick, write_tables
+from quoteloom.schemas import STORED_BAR
+from quoteloom.sources.tables import local_frame
+from quoteloom.streaming.indicators import IndicatorJob
+from tests.helpers import DAY, bar, message, rows_of, sheet, snapshot, tick, write_tables
 
 CONFIG = Path(__file__).parents[1] / "config"
 
@@ -57,6 +60,14 @@ def test_a_stream_prints_alerts_and_keeps_dead_letters(spark, data, tmp_path, ca
     assert rows_of(dead_letters, "reason") == [("empty",)]
 
 
+def test_following_bars_reads_each_file_once(spark, tmp_path):
+    for day in range(2):
+        local_frame(spark, [bar(day, 5.0)], STORED_BAR).write.parquet(f"{tmp_path}/bars", "append")
+        run(f"follow-bars {tmp_path}/bars --once", tmp_path)
+    stored = IndicatorJob(spark, f"{tmp_path}/warehouse/streams/indicators").read()
+    assert rows_of(stored, "bar_count") == [(2,)]
+
+
 def test_price_alerts_need_rules(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("stream price-alerts --follow anywhere", tmp_path)
