@@ -46,7 +46,7 @@ _TABLE_JOBS = {
     "feed-health": monitoring.FeedHealthJob,
     "silences": monitoring.SilenceJob,
 }
-_RULE_JOBS = ("price-alerts", "confirmed-bursts")
+_RULE_JOBS = ("price-alerts", "watch-alerts", "confirmed-bursts")
 _ALERT_JOBS = (*_RULE_JOBS, "bursts", "event-time-bursts", "band-breaches")
 
 
@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream" and not args.rules and set(args.jobs) & set(_RULE_JOBS):
-        parser.error(f"{' and '.join(_RULE_JOBS)} need --rules")
+        parser.error(f"{', '.join(_RULE_JOBS)} need --rules")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -195,6 +195,8 @@ def _stream_job(spark: SparkSession, name: str, args: Namespace) -> StreamJob:
     rules = read_rule_file(spark, args.rules)
     if name == "confirmed-bursts":
         return bursts.ConfirmedBurstJob(spark, folder, rules, burst, alert, outlet)
+    if name == "watch-alerts":
+        return price_alerts.WatchListJob(spark, folder, rules, alert, outlet)
     return price_alerts.PriceAlertJob(spark, folder, rules, alert, outlet)
 
 

@@ -28,6 +28,7 @@ MAX_PASSES = 200
 # All trial directions together hold at most this many numbers (64 MB); every task gets them.
 _MAX_BASIS_CELLS = 8_000_000
 _MAX_MATRIX_CELLS = 4_000_000
+_ITERATED_DIRECTIONS = 16
 _MAX_RESIDUAL = 1e-9
 
 
@@ -44,8 +45,8 @@ def market_factors(bars: DataFrame, max_directions: int = MAX_DIRECTIONS) -> Dat
     factors = _fit(vectors, max_directions)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, series, matrix in _matrices(batches, factors):
-            loadings = pa.array(matrix @ factors[name].directions[:, 0])
+        for name, series, places, matrix in _matrices(batches, factors):
+            loadings = pa.array(matrix @ factors[name].directions[places, 0])
             yield series.select([*SERIES, "returns"]).append_column("loading", loadings)
 
     loadings = vectors.mapInArrow(score, record(SERIES_KEY, returns=LONG, loading=DOUBLE))
@@ -83,7 +84,8 @@ def _random_bases(vectors: DataFrame, max_directions: int) -> dict[str, Basis]:
         raise ValueError(f"the asset classes have over {_MAX_BASIS_CELLS} trading days together")
     random, bases = np.random.default_rng(0), {}
     for name, days in calendar.groupby("asset_class")["day"]:
-        width = min(len(days), max_directions, _MAX_BASIS_CELLS // len(calendar))
+        wanted = len(days) if len(days) <= max_directions else _ITERATED_DIRECTIONS
+        width = min(wanted, max_directions, _MAX_BASIS_CELLS // len(calendar))
         directions = np.linalg.qr(random.standard_normal((len(days), width))).Q
         bases[name] = Basis(np.sort(days.to_numpy()), directions)
     return bases
@@ -93,25 +95,29 @@ def _gram_products(vectors: DataFrame, bases: dict[str, Basis]) -> dict[str, np.
     """``X'X`` times each class's directions, summed within tasks and then per day."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for name, _, matrix in _matrices(batches, bases):
-            sums[name] = sums.get(name, 0) + matrix.T @ (matrix @ bases[name].directions)
+        sums = {name: np.zeros_like(basis.directions) for name, basis in bases.items()}
+        for name, _, places, matrix in _matrices(batches, bases):
+            sums[name][places] += matrix.T @ (matrix @ bases[name].directions[places])
         for name, product in sums.items():
-            days = bases[name].days
-            yield pa.record_batch({"name": [name] * len(days), "day": days, "row": list(product)})
+            if (touched := product.any(axis=1)).any():
+                days, rows = bases[name].days[touched], list(product[touched])
+                yield pa.record_batch({"name": [name] * len(days), "day": days, "row": rows})
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("row")))).alias("row")
     parts = vectors.select("asset_class", "days", "weights").mapInArrow(
         multiply, "name string, day int, row array<double>"
     )
-    rows = parts.groupBy("name", "day").agg(total).toArrow().to_pandas().sort_values("day")
-    return {name: np.stack(product) for name, product in rows.groupby("name")["row"]}
+    rows = parts.groupBy("name", "day").agg(total).toArrow().to_pandas()
+    products = {name: np.zeros_like(basis.directions) for name, basis in bases.items()}
+    for name, touched in rows.groupby("name"):
+        products[name][np.searchsorted(bases[name].days, touched["day"])] = np.stack(touched["row"])
+    return products
 
 
 def _matrices(
     batches: Iterator[pa.RecordBatch], bases: dict[str, Basis]
-) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray]]:
-    """The vectors as dense matrices of bounded size, each with its class and its rows."""
+) -> Iterator[tuple[str, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Dense matrices of bounded size: class, series, their days' calendar places, cells."""
     for batch in batches:
         for name, (calendar, _) in bases.items():
             members = batch.filter(pc.equal(batch["asset_class"], name))
@@ -119,6 +125,7 @@ def _matrices(
             for start in range(0, members.num_rows, step):
                 series = members.slice(start, step)
                 rows, days, weights = vector_entries(series["days"], series["weights"])
-                matrix = np.zeros((series.num_rows, len(calendar)))
-                matrix[rows, np.searchsorted(calendar, days)] = weights
-                yield name, series, matrix
+                present, columns = np.unique(days, return_inverse=True)
+                matrix = np.zeros((series.num_rows, len(present)))
+                matrix[rows, columns] = weights
+                yield name, series, np.searchsorted(calendar, present), matrix

@@ -33,6 +33,12 @@ def with_status(rules: DataFrame) -> DataFrame:
     return rules.withColumns({"source": F.coalesce("source", F.lit(ANY)), "status": status})
 
 
+def payload_values(ticks: DataFrame) -> DataFrame:
+    """Each tick once per payload ``field``, with its number, or null, as ``matched_value``."""
+    entries = ticks.select("*", F.explode("payload").alias("field", "matched_value"))
+    return entries.withColumn("matched_value", parse_number("matched_value")).drop("payload")
+
+
 class RuleBook:
     """The valid rules of a rule table, indexed by symbol and field.
 
@@ -55,24 +61,23 @@ class RuleBook:
             salts=F.when(F.col("rule_symbol") == ANY, cores).otherwise(DEFAULT_SALTS),
         )
 
-    def match_values(self, values: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Each row of symbol, asset_class, field and matched_value once per rule that it meets."""
+    def applicable(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Each row of symbol, asset_class and field once per rule that watches it."""
         addressed_as = F.explode(F.array_distinct(F.array("symbol", F.lit(ANY))))
         return (
-            self._index.attach(values.withColumn("rule_symbol", addressed_as), spread_by)
+            self._index.attach(rows.withColumn("rule_symbol", addressed_as), spread_by)
             .where(F.col("rule_source").isin(F.lit(ANY), F.col("asset_class")))
-            .where(compare(F.col("matched_value"), F.col("operator"), F.col("threshold")))
             .drop("rule_symbol", "rule_source")
         )
 
+    def match_values(self, values: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Like :meth:`applicable`, for the rules that a row's ``matched_value`` meets."""
+        meets = compare(F.col("matched_value"), F.col("operator"), F.col("threshold"))
+        return self.applicable(values, spread_by).where(meets)
+
     def match_ticks(self, ticks: DataFrame) -> DataFrame:
         """Each tick once per rule that a number in its payload meets."""
-        values = (
-            ticks.select("*", F.explode("payload").alias("field", "matched_value"))
-            .withColumn("matched_value", parse_number("matched_value"))
-            .drop("payload")
-        )
-        return self.match_values(values, ["message_id"])
+        return self.match_values(payload_values(ticks), ["message_id"])
 
     def match_indicators(self, latest: DataFrame) -> DataFrame:
         """Each series once per rule that its latest bar or one of its indicators meets."""

@@ -21,7 +21,7 @@ from quoteloom.streaming.bursts import BurstJob
 from quoteloom.streaming.delivery import DryRunReceiver
 from quoteloom.streaming.job import running
 from quoteloom.streaming.landing import DeadLetterJob
-from quoteloom.streaming.price_alerts import BAND_BREACH, BandBreachJob, PriceAlertJob
+from quoteloom.streaming.price_alerts import BAND_BREACH, BandBreachJob, PriceAlertJob, WatchListJob
 from quoteloom.streaming.replay import Replay, replay_messages
 from quoteloom.streaming.sinks import Outlet
 
@@ -38,9 +38,9 @@ def price_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_rule_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the live job raises with the large book of single-symbol rules."""
+    """The live alerts from a book of single-symbol rules that grows with the market."""
     data = MarketData(spark, data_dir)
-    job = PriceAlertJob(spark, scratch_path(spark, "watch-alerts"), data.watch_rules())
+    job = WatchListJob(spark, scratch_path(spark, "watch-alerts"), data.watch_rules())
     replay_messages(data.message_log(), job)
     return job.read().select(*MATCH_COLUMNS)
 

@@ -24,7 +24,7 @@ from quoteloom.schemas import LONG, TEXT, record
 SHARDS = 128
 
 # How long a finished cooldown is remembered, in case a broker partition lags behind the others.
-_GRACE_MICROS = 3600 * MICROS_PER_SECOND
+GRACE_MICROS = 3600 * MICROS_PER_SECOND
 _STATE = record(keys=ArrayType(TEXT), fired_at=ArrayType(LONG))
 
 ShardState = tuple[Sequence[str], Sequence[int]]
@@ -71,7 +71,7 @@ class StreamCooldown:
         cooldown = self.cooldown_ms * MICROS_PER_MILLI
         last_fired = dict(zip(*state)) if state else {}
         events = pd.concat(chunks, ignore_index=True)
-        forget_before = events["at_micros"].max() - cooldown - _GRACE_MICROS
+        forget_before = events["at_micros"].max() - cooldown - GRACE_MICROS
 
         still_cooling = events["at_micros"] - events["key_text"].map(last_fired) < cooldown
         due = events[~still_cooling].sort_values(["key_text", "at_micros", *self.tie_break])

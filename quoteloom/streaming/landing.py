@@ -13,7 +13,7 @@ from quoteloom.schemas import DATE, DOUBLE, LONG, MESSAGE, TEXT, TIME, record
 from quoteloom.scratch import cached
 from quoteloom.sources.tables import AtomicTable, Table
 from quoteloom.streaming.job import StreamJob
-from quoteloom.streaming.sinks import BatchLog
+from quoteloom.streaming.sinks import BatchLog, carrying_state
 
 log = logging.getLogger(__name__)
 
@@ -77,15 +77,12 @@ class DeduplicationJob(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         ticks = parse_ticks(source).select(*UNIQUE_TICK.names, F.sha2("value", 256).alias("digest"))
-        return ticks.writeStream.foreachBatch(self._advance)
+        return carrying_state(ticks, self._recent, self._advance)
 
     def read(self) -> DataFrame:
         return self._kept.read()
 
     def _advance(self, ticks: DataFrame, batch_id: int) -> None:
-        # Each batch ends with a new version, so this one is complete if that version exists.
-        if self._recent.version() >= batch_id:
-            return
         first_copy = F.min(F.struct("received_at", "message_id", "symbol", "price")).alias("tick")
         copies = F.count("*").alias("copies")
         cells = activity_cells(ticks, "digest", self._memory_s, first_copy, copies)

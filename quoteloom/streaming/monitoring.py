@@ -11,6 +11,7 @@ from quoteloom.schemas import DATE, LONG, TEXT, TIME, record, uniform
 from quoteloom.scratch import cached
 from quoteloom.sources.tables import AtomicTable, Table
 from quoteloom.streaming.job import StreamJob
+from quoteloom.streaming.sinks import carrying_state
 
 # The name under which each kind of message is counted.
 _KIND_COUNTS = {
@@ -82,7 +83,7 @@ class SilenceJob(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         arrivals = parse_messages(source).select("symbol", "received_at")
-        return arrivals.writeStream.foreachBatch(self._advance)
+        return carrying_state(arrivals, self._last_seen, self._advance)
 
     def read(self) -> DataFrame:
         """The silences with their length; an open one lasts up to the newest message."""
@@ -91,9 +92,6 @@ class SilenceJob(StreamJob):
         return self._silences.read().select(*SILENCE.names, length)
 
     def _advance(self, arrivals: DataFrame, batch_id: int) -> None:
-        # Each batch ends with a new version, so this one is complete if that version exists.
-        if self._last_seen.version() >= batch_id:
-            return
         cells = activity_cells(arrivals, "symbol", self._quiet_s)
         with cached(with_pauses(cells, self._last_seen.read(), "symbol", self._quiet_s)) as linked:
             latest = linked.where("is_latest")

@@ -1,5 +1,7 @@
 """Live alerts on single ticks: by rule, and by last night's Bollinger bands."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,14 +10,17 @@ from quoteloom.functions.alert_text import band_breach_text, price_alert_text
 from quoteloom.functions.numbers import exceeds
 from quoteloom.operators.joins import Lookup
 from quoteloom.operators.ordering import first_per_key
-from quoteloom.operators.rules import COOLDOWN_KEY, MATCH_COLUMNS, MATCH_ORDER, RuleBook
+from quoteloom.operators.rules import COOLDOWN_KEY, MATCH_ORDER, RuleBook, payload_values
 from quoteloom.operators.ticks import parse_ticks
-from quoteloom.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
+from quoteloom.operators.watch_list import due_rules, fire_rules
+from quoteloom.schemas import ARRIVAL_ORDER, DOUBLE, INT, LONG, TEXT, TIME, record
+from quoteloom.scratch import cached
 from quoteloom.settings import AlertSettings
-from quoteloom.streaming.cooldown import StreamCooldown
+from quoteloom.sources.tables import AtomicTable
+from quoteloom.streaming.cooldown import GRACE_MICROS, StreamCooldown
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.monitoring import parse_and_count
-from quoteloom.streaming.sinks import AlertSink, Outlet
+from quoteloom.streaming.sinks import AlertSink, Outlet, carrying_state
 
 PRICE_ALERT = record(
     message_id=LONG,
@@ -23,14 +28,19 @@ PRICE_ALERT = record(
     symbol=TEXT,
     received_at=TIME,
     field=TEXT,
+    operator=TEXT,
+    threshold=DOUBLE,
     matched_value=DOUBLE,
     message=TEXT,
-    revision=INT,
 )
 BAND_BREACH = record(
     message_id=LONG, symbol=TEXT, received_at=TIME, side=TEXT, price=DOUBLE, band=DOUBLE
 )
 
+_LAST_FIRED = record(symbol=TEXT, field=TEXT, operator=TEXT, threshold=DOUBLE, fired_at=TIME)
+# What an alert's text quotes from its tick.
+_QUOTED = ("timestamp", "price", "pct_change")
+
 
 def rule_cooldown(settings: AlertSettings | None = None) -> StreamCooldown:
     """The cooldown per symbol and test; among matches of one instant the first rule wins."""
@@ -59,18 +69,61 @@ class PriceAlertJob(StreamJob):
         self._cooldown = rule_cooldown(settings)
         self._rules = RuleBook(rules, first_of_equals=self._cooldown.cooldown_ms > 0)
         self._revision = revision
+        schema = record(PRICE_ALERT, revision=INT)
+        self._sink = AlertSink(spark, f"{folder}/alerts", schema, price_alert_text(), outlet)
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        matches = self._rules.match_ticks(parse_and_count(source))
+        fired = self._cooldown.apply(matches.select(*PRICE_ALERT.names, *_QUOTED))
+        return self._sink.writer(fired.withColumn("revision", F.lit(self._revision)))
+
+    def read(self) -> DataFrame:
+        return self._sink.read()
+
+
+class WatchListJob(StreamJob):
+    """Raises the same alerts as :class:`PriceAlertJob`, for books with many rules per symbol.
+
+    Its cost follows the ticks and the alerts instead of the matches, at the price of a few more
+    stages per micro-batch. The rules have to meet their cooldowns before they meet the ticks, so
+    the recent firings are kept in a table rather than in the state store.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: DataFrame,
+        settings: AlertSettings | None = None,
+        outlet: Outlet = Outlet(),
+    ) -> None:
+        super().__init__(spark, folder)
+        self._cooldown_ms = (settings or AlertSettings()).cooldown_ms
+        self._rules = RuleBook(rules, first_of_equals=True)
+        self._last_fired = AtomicTable(spark, f"{folder}/last_fired", _LAST_FIRED)
         self._sink = AlertSink(spark, f"{folder}/alerts", PRICE_ALERT, price_alert_text(), outlet)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        matches = self._rules.match_ticks(parse_and_count(source)).select(
-            *MATCH_COLUMNS, "operator", "threshold", "timestamp", "price", "pct_change"
+        values = payload_values(parse_and_count(source)).select(
+            *ARRIVAL_ORDER, "symbol", "asset_class", "field", "matched_value", *_QUOTED
         )
-        fired = self._cooldown.apply(matches)
-        return self._sink.writer(fired.withColumn("revision", F.lit(self._revision)))
+        return carrying_state(values, self._last_fired, self._advance)
 
     def read(self) -> DataFrame:
         return self._sink.read()
 
+    def _advance(self, values: DataFrame, batch_id: int) -> None:
+        last_fired = self._last_fired.read()
+        due = due_rules(values, self._rules, last_fired, self._cooldown_ms)
+        with cached(values), cached(due):
+            self._sink.write(fire_rules(values, due, self._cooldown_ms), batch_id)
+        fired_now = self._sink.read(batch_id).selectExpr(*COOLDOWN_KEY, "received_at AS fired_at")
+        firings = last_fired.unionByName(fired_now)
+        newest = firings.agg(F.max("fired_at")).scalar()
+        memory = F.lit(timedelta(milliseconds=self._cooldown_ms, microseconds=GRACE_MICROS))
+        recent = firings.where(F.col("fired_at") >= newest - memory).groupBy(*COOLDOWN_KEY)
+        self._last_fired.replace(recent.agg(F.max("fired_at").alias("fired_at")))
+
 
 class BandBreachJob(StreamJob):
     """Raises an alert when a price leaves the Bollinger bands of its symbol's longest series."""

@@ -1,6 +1,7 @@
 """Sinks that store a micro-batch once, however often Spark replays it."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,12 +11,31 @@ from pyspark.sql.types import StructType
 
 from quoteloom.functions.times import time_literal, utc_now
 from quoteloom.schemas import LONG, TEXT, TIME, record
-from quoteloom.sources.tables import Table
+from quoteloom.sources.tables import AtomicTable, Table
 from quoteloom.streaming.delivery import Receiver, delivery_status
 
 log = logging.getLogger(__name__)
 
 
+def carrying_state(
+    stream: DataFrame, state: AtomicTable, advance: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Call ``advance`` for each micro-batch that ``state`` does not reflect yet.
+
+    ``advance`` stores its output repeatably and replaces ``state`` once, as its last step. Versions
+    then equal batch ids, so a replayed batch either starts from the same state or is skipped.
+    """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        version = state.version()
+        if version == batch_id - 1:
+            advance(rows, batch_id)
+        elif version != batch_id:
+            raise RuntimeError(f"{state.path} is at batch {version}, the stream at {batch_id}")
+
+    return stream.writeStream.foreachBatch(on_batch)
+
+
 class BatchLog:
     """An append-only table with a folder per micro-batch, which a replay of the batch replaces."""
 
@@ -75,6 +95,6 @@ class AlertSink:
             for alert in self._log.read(batch_id).select("alert_text").toLocalIterator():
                 print(alert.alert_text, end="\n\n")
 
-    def read(self) -> DataFrame:
-        """All alerts so far."""
-        return self._log.read()
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All alerts so far, or those of one micro-batch."""
+        return self._log.read(batch_id)

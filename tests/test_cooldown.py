@@ -10,11 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quoteloom.operators.cooldown import apply_cooldown, firing_positions
+from quoteloom.operators.rules import COOLDOWN_KEY, MATCH_COLUMNS, RuleBook, payload_values
+from quoteloom.operators.ticks import parse_ticks
+from quoteloom.operators.watch_list import due_rules, fire_rules
 from quoteloom.schemas import LONG, TEXT, TIME, record
 from quoteloom.session import session_settings
+from quoteloom.sources.market_data import MarketData
 from quoteloom.sources.tables import local_frame
 from quoteloom.streaming.cooldown import StreamCooldown
-from tests.helpers import at, rows_of
+from tests.helpers import assert_matches_sql, at, rows_of
 
 EVENTS = st.lists(st.tuples(st.sampled_from("abc"), st.integers(-20, 40)))
 
@@ -78,3 +82,12 @@ def test_splitting_hot_keys_changes_nothing(spark, hot_key_events):
         )
         expected = [(pause, index) for pause in cooldowns for index in by_loop(events, pause)]
         assert rows_of(fired, "pause", "id") == expected
+
+
+def test_dealing_a_symbols_rules_out_over_tasks_changes_nothing(spark, awkward_market):
+    data = MarketData(spark, awkward_market)
+    values, rules = payload_values(parse_ticks(data.message_log())), data.watch_rules()
+    never_fired = rules.limit(0).select(*COOLDOWN_KEY, F.localtimestamp().alias("fired_at"))
+    due = due_rules(values, RuleBook(rules), never_fired, 300_000)
+    fired = fire_rules(values, due, 300_000, rules_per_part=2).select(*MATCH_COLUMNS)
+    assert_matches_sql(fired, "watch_rule_alert_stream", awkward_market)

@@ -20,7 +20,7 @@ from quoteloom.streaming.job import drain, running
 from quoteloom.streaming.landing import DeduplicationJob, TickLandingJob
 from quoteloom.streaming.live_tables import HourlyMoverJob, LatestQuoteJob, LiveBarJob
 from quoteloom.streaming.monitoring import FeedHealthJob, SilenceJob
-from quoteloom.streaming.price_alerts import PriceAlertJob
+from quoteloom.streaming.price_alerts import PriceAlertJob, WatchListJob
 from quoteloom.streaming.replay import BAR_ARRIVAL_ORDER, Replay, replay_messages
 from quoteloom.streaming.sinks import Outlet
 from tests.helpers import at, bar, message, rows_of, rule, tick, write_tables
@@ -51,9 +51,10 @@ def redo_last_batch(replay, job):
     assert (commits / str(last)).exists()
 
 
-def test_cooldowns_outlive_stops_and_redone_batches(spark, folder, replay, capsys):
+@pytest.mark.parametrize("job_class", [PriceAlertJob, WatchListJob])
+def test_cooldowns_outlive_stops_and_redone_batches(spark, folder, replay, capsys, job_class):
     rules = local_frame(spark, [rule(2, ">", 5.0), rule(1, ">", 5.0, symbol="AAA")], RULE)
-    job = PriceAlertJob(spark, folder, rules, outlet=Outlet(echo=True))
+    job = job_class(spark, folder, rules, outlet=Outlet(echo=True))
     send(replay, job, tick(2, 0, 6), tick(1, 0, 6), tick(3, 0, 6, "BBB"))
     assert capsys.readouterr().out.count("Price Alert") == 2
     send(replay, job, tick(4, 299.999999, 6), tick(5, 300, 6), tick(6, 599, 6))
