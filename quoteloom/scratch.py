@@ -31,6 +31,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_own_folders[root]}/{name}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new scratch folder that lasts only as long as the block."""
+    path = scratch_path(spark, name)
+    system, location = filesystem.locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        _remove_own_folder(system, location)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, cutting the lineage."""
     spark = rows.sparkSession

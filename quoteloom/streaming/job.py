@@ -39,6 +39,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -50,7 +51,7 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on ``source``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(source).option("checkpointLocation", self.checkpoint)
         settings = _STATE_STORE | {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
         with _STARTING, session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -15,7 +15,7 @@ from quoteloom import filesystem
 from quoteloom.functions.numbers import floor_divide
 from quoteloom.functions.times import time_literal
 from quoteloom.schemas import ARRIVAL_ORDER, MESSAGE, STORED_BAR
-from quoteloom.scratch import scratch_path
+from quoteloom.scratch import scratch_folder
 from quoteloom.sources.feed import MAX_BATCH_MESSAGES, heartbeats
 from quoteloom.streaming.job import StreamJob, drain
 
@@ -76,14 +76,22 @@ class Replay:
 
 
 def replay_messages(log: DataFrame, *jobs: StreamJob) -> None:
-    """Run the jobs over a whole message log, and close the windows that are open at its end."""
-    spark = log.sparkSession
+    """Run new jobs over a whole message log, and close the windows that are open at its end."""
     if any(job.waits_for_clock for job in jobs):
-        log = log.unionByName(heartbeats(spark.range(1), time_literal(_END_OF_TIME)))
-    Replay(spark, scratch_path(spark, "replay")).feed(log, jobs)
+        log = log.unionByName(heartbeats(log.sparkSession.range(1), time_literal(_END_OF_TIME)))
+    _replay_all(log, MESSAGE, ARRIVAL_ORDER, jobs)
 
 
 def replay_bars(bars: DataFrame, *jobs: StreamJob) -> None:
-    """Run the jobs over a bar history in the order in which it was written."""
-    spark = bars.sparkSession
-    Replay(spark, scratch_path(spark, "replay"), STORED_BAR, BAR_ARRIVAL_ORDER).feed(bars, jobs)
+    """Run new jobs over a bar history in the order in which it was written."""
+    _replay_all(bars, STORED_BAR, BAR_ARRIVAL_ORDER, jobs)
+
+
+def _replay_all(
+    archive: DataFrame, schema: StructType, order: tuple[str, ...], jobs: Sequence[StreamJob]
+) -> None:
+    # A job that has run before would count rows twice, or have its clock moved on for good.
+    if used := [job.folder for job in jobs if filesystem.exists(job.spark, job.checkpoint)]:
+        raise FileExistsError(f"a replay needs new job folders, but these are in use: {used}")
+    with scratch_folder(archive.sparkSession, "replay") as folder:
+        Replay(archive.sparkSession, folder, schema, order).feed(archive, jobs)

@@ -23,10 +23,11 @@ CASES = [
 ]
 
 # No result may depend on these: a zone with daylight saving, salted joins instead of broadcasts,
-# tiny Arrow batches, and streams that are cut into several parts and restarted after each.
+# other partitions, tiny Arrow batches, and streams that are restarted after each of several parts.
 ADVERSE_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    "spark.sql.shuffle.partitions": "3",
     BROADCAST_LIMIT_SETTING: "0",
     BATCH_ROWS_SETTING: "1000",
 }
@@ -42,7 +43,7 @@ def outcomes(request, spark, sample_market, awkward_market, tmp_path_factory) ->
 
     def check(market: str, name: str) -> None:
         session = spark.newSession()
-        for key, value in ADVERSE_SETTINGS.items() if market == "awkward" else ():
+        for key, value in ADVERSE_SETTINGS.items() if market != "sample" else ():
             session.conf.set(key, value)
         result = QUERIES[name](session, folders[market])
         assert not any(join in plan_of(result) for join in ("Cartesian", "NestedLoop"))

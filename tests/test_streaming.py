@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from quoteloom.queries.alerts import wall_clock_alert_streams
 from quoteloom.schemas import MESSAGE, RULE, STORED_BAR
+from quoteloom.session import SHUFFLE_PARTITIONS, session_settings
 from quoteloom.settings import BurstSettings
 from quoteloom.sources import feed
 from quoteloom.sources.tables import AtomicTable, local_frame
 from quoteloom.streaming.bursts import BurstJob, EventTimeBurstJob
 from quoteloom.streaming.delivery import ChatReceiver, DryRunReceiver
 from quoteloom.streaming.indicators import IndicatorJob
-from quoteloom.streaming.job import drain, running
+from quoteloom.streaming.job import drain, follow, running
 from quoteloom.streaming.landing import DeduplicationJob, TickLandingJob
 from quoteloom.streaming.live_tables import HourlyMoverJob, LatestQuoteJob, LiveBarJob
 from quoteloom.streaming.monitoring import FeedHealthJob, SilenceJob
@@ -26,6 +27,12 @@ from quoteloom.streaming.sinks import Outlet
 from tests.helpers import at, bar, message, rows_of, rule, tick, write_tables
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -43,7 +50,7 @@ def send(replay, job, *rows):
 
 def redo_last_batch(replay, job):
     """Act as if the job had crashed after storing its last batch but before committing it."""
-    commits = Path(job.folder, "checkpoint/commits")
+    commits = Path(job.checkpoint, "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -95,7 +102,7 @@ def test_the_chat_receiver_posts_markdown():
     assert "token" not in repr(receiver)
 
 
-def test_a_heartbeat_closes_a_window_and_a_late_tick_cannot_reopen_it(spark, folder, replay):
+def test_a_heartbeat_closes_a_window_that_late_ticks_cannot_reopen(spark, folder, replay, caplog):
     job = BurstJob(spark, folder)
     ticks = [tick(index, index, price) for index, price in enumerate([2, 4, 4, 4, 5, 5, 7, 9])]
     steps = [
@@ -110,6 +117,8 @@ def test_a_heartbeat_closes_a_window_and_a_late_tick_cannot_reopen_it(spark, fol
             stored = rows_of(job.read(), "window_start", "price_count", "std_dev", "mean_price")
             assert stored == bursts
     assert job.read().first().emitted_at is not None
+    follow(queries)
+    assert "came after their window had closed" in caplog.text
 
 
 def test_mistimed_ticks_are_dropped_and_counted(spark, folder, caplog):
@@ -166,6 +175,14 @@ def test_a_redone_batch_changes_no_table(spark, folder, replay, job_class):
     assert stored and rows_of(job.read()) == stored
 
 
+def test_a_replay_refuses_a_job_that_has_run_before(spark, folder):
+    job, log = TickLandingJob(spark, folder), local_frame(spark, [tick(1, 0, 1)], MESSAGE)
+    replay_messages(log, job)
+    with pytest.raises(FileExistsError):
+        replay_messages(log, job)
+    assert job.read().count() == 1
+
+
 def test_each_series_has_its_own_progress_mark(spark, folder, tmp_path):
     replay = Replay(spark, str(tmp_path / "bars"), STORED_BAR, BAR_ARRIVAL_ORDER)
     job = IndicatorJob(spark, folder)
