@@ -13,7 +13,7 @@ from quoteloom.functions.times import utc_now
 from quoteloom.operators.bars import priced_bars
 from quoteloom.operators.rules import validate_rules
 from quoteloom.operators.summaries import latest_indicators
-from quoteloom.plans import digest, end_of_day, ingest, screener, technical
+from quoteloom.plans import digest, end_of_day, ingest, maintenance, screener, technical
 from quoteloom.queries.catalog import all_queries
 from quoteloom.session import build_session
 from quoteloom.settings import (
@@ -82,6 +82,30 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     ingest.catch_up(_snapshots(spark, args), Warehouse(spark, args.warehouse), args.run_id)
 
 
+def _rerun_late(spark: SparkSession, args: Namespace) -> None:
+    """Ingest again the finished days that got late snapshots, and count the changed bars."""
+    changes = ingest.rerun_late_days(_snapshots(spark, args), Warehouse(spark, args.warehouse))
+    for day, change, bars in sorted(changes.groupBy("folder_date", "change").count().collect()):
+        print(f"{day}: {bars} {change}")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of the raw snapshots without redelivered rows."""
+    maintenance.compact_snapshots(_snapshots(spark, args).read(), Warehouse(spark, args.warehouse))
+
+
+def _merge_bars(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table of finished bars, such as older history, into the bar store."""
+    load = Table(spark, args.table, schemas.STORED_BAR).required().read()
+    maintenance.merge_bars(load, Warehouse(spark, args.warehouse))
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Copy the bar store into a table of valid bars and one of impossible bars."""
+    warehouse = Warehouse(spark, args.warehouse)
+    maintenance.quarantine_bars(warehouse.bars.read(), warehouse)
+
+
 def _technical(spark: SparkSession, args: Namespace) -> None:
     """Update the latest indicators from the checkpoint and the newer bars."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -223,6 +247,10 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, _raw_options, _warehouse_option)
     options = command("catch-up", _catch_up, _raw_options, _warehouse_option)
     options.add_argument("--run-id", default=str(utc_now().date()), help="label in the ledger")
+    command("rerun-late", _rerun_late, _raw_options, _warehouse_option)
+    command("compact", _compact, _raw_options, _warehouse_option)
+    command("merge-bars", _merge_bars, _warehouse_option).add_argument("table", metavar="TABLE")
+    command("quarantine", _quarantine, _warehouse_option)
     command("technical", _technical, _warehouse_option, _date_option, _recompute_option)
     command("indicator-state", _indicator_state, _warehouse_option)
     options = command("digest", _digest, _warehouse_option, _date_option, _settings_option)

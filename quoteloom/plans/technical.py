@@ -2,7 +2,7 @@
 
 :func:`run_technical` is the nightly job. It rolls a checkpoint of recent bars forward and never
 looks back, so a late bar waits for the next full recompute. :func:`update_exactly` follows the time
-at which bars were written instead, and always equals a full recompute.
+at which bars were written instead, so late and restated bars count as in a full recompute.
 """
 
 import logging

@@ -1,6 +1,7 @@
 """Live message streams, all in the shape of :data:`quoteloom.schemas.MESSAGE`."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from quoteloom.schemas import MESSAGE
 TOPICS = ("quotes.stock", "quotes.crypto")
 HEARTBEAT = '{"event_type":"feed.heartbeat"}'
 
+# The time of the heartbeat that ends a replay by closing every window.
+END_OF_TIME = datetime(9000, 1, 1)
+
 # Upper bounds on one micro-batch, and so on what one symbol can bring to one stateful task.
 MAX_BATCH_MESSAGES = 2_000_000
 MAX_BATCH_BYTES = 64 * 1024 * 1024
@@ -53,9 +57,9 @@ def folder_messages(spark: SparkSession, folder: str, file_format: str = "parque
 
 
 def heartbeats(pulses: DataFrame, received_at: Column) -> DataFrame:
-    """One message without content per row of ``pulses``; it only tells jobs what time it is."""
+    """One message without id or content per row of ``pulses``; it only tells jobs the time."""
     return pulses.select(
-        F.lit(-1).cast("long").alias("message_id"),
+        F.lit(None).cast("long").alias("message_id"),
         F.lit("clock").alias("topic"),
         received_at.alias("received_at"),
         F.lit(HEARTBEAT).alias("value"),

@@ -14,8 +14,10 @@ from quoteloom.session import SHUFFLE_PARTITIONS, session_settings, shuffle_widt
 
 log = logging.getLogger(__name__)
 
-# RocksDB keeps state off the heap, and a changelog spares it an upload of files in every batch.
-_STATE_STORE = {
+_STREAM_SETTINGS = {
+    # Watermarked times pass through pandas as local times, which daylight saving makes ambiguous.
+    "spark.sql.session.timeZone": "UTC",
+    # RocksDB keeps state off the heap, and a changelog spares it an upload of files in every batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -52,7 +54,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on ``source``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.writer(source).option("checkpointLocation", self.checkpoint)
-        settings = _STATE_STORE | {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
+        settings = _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
         with _STARTING, session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

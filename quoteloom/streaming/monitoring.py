@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quoteloom.functions.times import day_of, from_instant, seconds, to_instant
+from quoteloom.functions.times import day_of, from_instant, seconds, time_literal, to_instant
 from quoteloom.operators.spells import activity_cells, with_pauses
 from quoteloom.operators.ticks import parse_messages
 from quoteloom.schemas import DATE, LONG, TEXT, TIME, record, uniform
 from quoteloom.scratch import cached
+from quoteloom.sources.feed import END_OF_TIME
 from quoteloom.sources.tables import AtomicTable, Table
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.sinks import carrying_state
@@ -44,8 +45,9 @@ class FeedHealthJob(StreamJob):
     def writer(self, source: DataFrame) -> DataStreamWriter:
         is_tick = F.col("symbol").isNotNull()
         is_late = F.col("received_at") > F.col("event_time") + seconds(self._late_after_s)
+        # Heartbeats that this package adds have no id and are not part of the feed.
         counts = (
-            parse_messages(source)
+            parse_messages(source.where("message_id IS NOT NULL"))
             .withColumn("clock", to_instant("received_at"))
             .withWatermark("clock", "1 hour")
             .groupBy("topic", F.window("clock", "1 minute"))
@@ -82,7 +84,8 @@ class SilenceJob(StreamJob):
         self._last_seen = AtomicTable(spark, f"{folder}/last_seen", _LAST_SEEN)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        arrivals = parse_messages(source).select("symbol", "received_at")
+        timed = source.where(F.col("received_at") != time_literal(END_OF_TIME))
+        arrivals = parse_messages(timed).select("symbol", "received_at")
         return carrying_state(arrivals, self._last_seen, self._advance)
 
     def read(self) -> DataFrame:

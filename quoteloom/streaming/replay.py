@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +15,12 @@ from quoteloom.functions.numbers import floor_divide
 from quoteloom.functions.times import time_literal
 from quoteloom.schemas import ARRIVAL_ORDER, MESSAGE, STORED_BAR
 from quoteloom.scratch import scratch_folder
-from quoteloom.sources.feed import MAX_BATCH_MESSAGES, heartbeats
+from quoteloom.sources.feed import END_OF_TIME, MAX_BATCH_MESSAGES, heartbeats
 from quoteloom.streaming.job import StreamJob, drain
 
 BATCH_ROWS_SETTING = "spark.quoteloom.replay.batchRows"
 BAR_ARRIVAL_ORDER = ("written_at", "time", "symbol")
 
-_END_OF_TIME = datetime(9000, 1, 1)
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -78,7 +75,7 @@ class Replay:
 def replay_messages(log: DataFrame, *jobs: StreamJob) -> None:
     """Run new jobs over a whole message log, and close the windows that are open at its end."""
     if any(job.waits_for_clock for job in jobs):
-        log = log.unionByName(heartbeats(log.sparkSession.range(1), time_literal(_END_OF_TIME)))
+        log = log.unionByName(heartbeats(log.sparkSession.range(1), time_literal(END_OF_TIME)))
     _replay_all(log, MESSAGE, ARRIVAL_ORDER, jobs)
 
 

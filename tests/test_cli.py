@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from quoteloom.cli import main
+from quoteloom.functions.times import utc_now
 from quoteloom.queries.catalog import all_queries
 from quoteloom.schemas import STORED_BAR
 from quoteloom.sources.tables import local_frame
@@ -21,6 +22,7 @@ def data(tmp_path):
     return write_tables(
         tmp_path,
         price_snapshots=[snapshot(price, price, day) for day in (0, 1) for price in (10.0, 11.0)],
+        bar_history=[bar(-1, 9.0, volume=-1.0)],
         ratio_sheets=sheet("SOUND", *ratios) + sheet("UNKNOWN", *ratios[:1]),
         tick_messages=[tick(1, 0, 0), message(2, 1, "")],
     )
@@ -51,6 +53,22 @@ def test_two_nights_of_batch_jobs(data, tmp_path, warehouse):
     assert rows_of(warehouse.screener.read(), "symbol") == [("SOUND",)]
 
 
+def test_maintenance_commands(spark, data, tmp_path, warehouse, capsys):
+    source = f"--snapshots {warehouse.compacted_snapshots.path}"
+    run(f"compact --snapshots {data}/price_snapshots.parquet", tmp_path)
+    run(f"backfill {source}", tmp_path)
+    late = snapshot(99, 12.0, stored_at=utc_now(), copies=1)
+    compacted = warehouse.compacted_snapshots
+    compacted.append(local_frame(spark, [late], compacted.schema))
+    run(f"rerun-late {source}", tmp_path)
+    assert capsys.readouterr().out == f"{DAY}: 1 restated\n"
+
+    run(f"merge-bars {data}/bar_history.parquet", tmp_path)
+    run("quarantine", tmp_path)
+    assert warehouse.valid_bars.read().count() == 2
+    assert rows_of(warehouse.quarantined_bars.read(), "reason") == [("volume",)]
+
+
 def test_a_stream_prints_alerts_and_keeps_dead_letters(spark, data, tmp_path, capsys, monkeypatch):
     monkeypatch.delenv("ALERT_CHAT_URL", raising=False)
     source = f"--replay {data}/tick_messages.parquet"

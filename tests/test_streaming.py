@@ -183,6 +183,17 @@ def test_a_replay_refuses_a_job_that_has_run_before(spark, folder):
     assert job.read().count() == 1
 
 
+def test_the_end_of_a_replay_closes_windows_but_is_no_message(spark, folder):
+    movers, health, silences = jobs = [
+        job_class(spark, f"{folder}/{job_class.__name__}")
+        for job_class in (HourlyMoverJob, FeedHealthJob, SilenceJob)
+    ]
+    replay_messages(local_frame(spark, [tick(1, 0, None, payload={"volume": 2})], MESSAGE), *jobs)
+    assert rows_of(movers.read(), "volume") == [(2,)]
+    assert rows_of(health.read(), "messages") == [(1,)]
+    assert rows_of(silences.read()) == []
+
+
 def test_each_series_has_its_own_progress_mark(spark, folder, tmp_path):
     replay = Replay(spark, str(tmp_path / "bars"), STORED_BAR, BAR_ARRIVAL_ORDER)
     job = IndicatorJob(spark, folder)
