@@ -1,8 +1,15 @@
 """Listing and marker files on whatever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import compress
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_REQUESTS = 32
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -16,16 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of ``paths`` that exist, asked for in parallel because object stores answer slowly."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(compress(paths, pool.map(partial(exists, spark), paths)))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
     system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches ``pattern``."""
-    system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The entries of a folder that start with ``prefix``; unlike a glob, this accepts colons."""
+    system, location = locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else ()
+    paths = (status.getPath().toString() for status in statuses)
+    return [path for path in paths if path.rpartition("/")[2].startswith(prefix)]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -12,7 +12,7 @@ from quoteloom import filesystem, schemas
 from quoteloom.functions.times import day_folder, from_instant
 from quoteloom.sources.tables import Table, empty_frame
 
-RAW_LAYOUT = "asset_class=*/symbol=*/year={year}/month={month}/day={day}"
+_DAY_PATH = "year={year}/month={month}/day={day}"
 
 
 class SnapshotSource(Protocol):
@@ -36,7 +36,7 @@ class SnapshotTable:
 
 @dataclass(frozen=True)
 class SnapshotFolders:
-    """Snapshot files in :data:`RAW_LAYOUT` folders, in any format that Spark can read.
+    """Snapshot files of any format, in ``asset_class=/symbol=/year=/month=/day=`` folders.
 
     Folder names spell symbols loosely (``BTC-USDT`` for ``BTC/USDT``), and Spark lets a folder
     name override a column. Partition discovery is therefore off: the symbol comes from the rows,
@@ -52,14 +52,11 @@ class SnapshotFolders:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The snapshots filed under ``days``, or all of them; other days' files are not listed."""
-        every_day = dict.fromkeys(schemas.DAY_FOLDERS, "*")
-        folders = [every_day] if days is None else [day_folder(day) for day in days]
-        patterns = [f"{self.root}/{RAW_LAYOUT.format(**folder)}" for folder in folders]
-        patterns = [pattern for pattern in patterns if filesystem.has_match(self.spark, pattern)]
-        if not patterns:
+        folders = self._folders(days)
+        if not folders:
             return empty_frame(self.spark, schemas.SNAPSHOT)
         schema = schemas.ZONED_RAW_SNAPSHOT if self.zoned_times else schemas.RAW_SNAPSHOT
-        rows = self.spark.read.load(patterns, self.file_format, schema, recursiveFileLookup=True)
+        rows = self.spark.read.load(folders, self.file_format, schema, recursiveFileLookup=True)
         asset_class, *day = (
             F.regexp_extract("_metadata.file_path", f".*/{level}=([^/]*)/", 1)
             for level in ("asset_class", *schemas.DAY_FOLDERS)
@@ -72,3 +69,15 @@ class SnapshotFolders:
                 "stored_at": from_instant("_metadata.file_modification_time"),
             }
         ).select(schemas.SNAPSHOT.names)
+
+    def _folders(self, days: Sequence[date] | None) -> list[str]:
+        classes = filesystem.children(self.spark, self.root, "asset_class=")
+        if days is None:
+            return classes
+        candidates = [
+            f"{symbol}/{_DAY_PATH.format(**day_folder(day))}"
+            for asset_class in classes
+            for symbol in filesystem.children(self.spark, asset_class, "symbol=")
+            for day in days
+        ]
+        return filesystem.existing(self.spark, candidates)

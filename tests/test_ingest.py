@@ -115,18 +115,19 @@ def test_late_snapshots_add_restate_and_remove_bars(source, warehouse):
 def test_raw_folders_yield_one_day_with_symbols_from_the_rows(spark, tmp_path, file_format, zoned):
     def folder(day):
         dated = "year={year}/month={month}/day={day}".format(**day_folder(at(days=day)))
-        return tmp_path / "asset_class=crypto/symbol=BTC-USDT" / dated
+        return tmp_path / "asset_class=crypto/symbol=BTC-USDT:霧 " / dated
 
-    quotes = local_frame(spark, [snapshot(5, 7.0, symbol="BTC/USDT")], RAW_SNAPSHOT)
+    quotes = local_frame(spark, [snapshot(5, 7.0, symbol="BTC/USDT:霧 ")], RAW_SNAPSHOT)
     quotes = quotes.withColumn("time", to_instant("time")) if zoned else quotes
     quotes.write.save(str(folder(0)), file_format)
+    source = SnapshotFolders(spark, str(tmp_path), file_format, zoned)
+    assert rows_of(source.read(), "folder_date", "price") == [(DAY, 7)]
+
     # A corrupt file made up for the test: opening the next day's folder would fail.
     folder(1).mkdir()
     (folder(1) / "part-0").write_text("not a data file")
-
-    source = SnapshotFolders(spark, str(tmp_path), file_format, zoned)
     assert rows_of(source.read([DAY]), "symbol", "asset_class", "folder_date", "time") == [
-        ("BTC/USDT", "crypto", DAY, at(5))
+        ("BTC/USDT:霧 ", "crypto", DAY, at(5))
     ]
     assert source.read([at(days=2).date()]).isEmpty()
 
