@@ -1,14 +1,13 @@
 """Connected components of a graph that is given as a table of edges."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.scratch import materialize
+from quoteloom.scratch import ScratchTables, materialize
 
 MAX_TASK_EDGES = 1_000_000
 
@@ -19,21 +18,34 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     The graph is contracted step by step: every node joins the neighbour with the least hash, which
     shrinks it by a constant factor. Once at most ``max_task_edges`` are left, one task finishes.
     """
-    edges = materialize(edges.select("id_a", "id_b"), "edges")
-    contractions = []
-    for step in count():
-        if edges.count() <= max_task_edges:
-            break
-        leaders = materialize(_leaders(edges, step), "leaders")
-        contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders), "edges")
-
-    labels = materialize(edges.coalesce(1).mapInPandas(_label, "id long, component long"), "labels")
-    for leaders in reversed(contractions):
-        inherited = leaders.join(labels.withColumnRenamed("id", "leader"), "leader", "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(inherited.select("id", component), "labels")
-    return labels
+    with ScratchTables(edges.sparkSession) as tables:
+        edges = tables.store(edges.select("id_a", "id_b"), "edges")
+        contractions = []
+        while edges.count() > max_task_edges:
+            leaders = tables.store(_leaders(edges, len(contractions)), "leaders")
+            contractions.append(leaders)
+            larger, edges = edges, tables.store(_contract(edges, leaders), "edges")
+            tables.release(larger)
+
+        labels = edges.coalesce(1).mapInPandas(_label, "id long, component long")
+        for leaders in reversed(contractions):
+            known = tables.store(labels.withColumnRenamed("id", "leader"), "labels")
+            component = F.coalesce("component", "leader").alias("component")
+            labels = leaders.join(known, "leader", "left").select("id", component)
+        return materialize(labels, "labels")
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and the edges ``(a, b)``, the least node that each one reaches.
+
+    Larger roots are hooked under smaller ones and the trees flattened, until no edge is left.
+    """
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -56,13 +68,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a small graph by hooking larger roots under smaller ones and flattening the trees."""
     ends = np.concatenate([np.empty((0, 2), np.int64), *(edges.to_numpy() for edges in batches)])
     nodes, places = np.unique(ends, return_inverse=True)
-    a, b = places.reshape(-1, 2).T
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = least_connected(*places.reshape(-1, 2).T, len(nodes))
     yield pd.DataFrame({"id": nodes, "component": nodes[root]})

@@ -8,6 +8,7 @@ import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from typing import Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import filesystem
 
+# Parquet would buffer a hundred rows before it looks at their size, however large they are.
+_WRITER_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+
 _own_folders: dict[str, str] = {}
 
 
@@ -45,10 +49,33 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, cutting the lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, name))
+
+
+class ScratchTables:
+    """Scratch tables that last until they are released, at most as long as a ``with`` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._paths)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute ``rows`` once into a new table and return that table."""
+        path = scratch_path(self._spark, name)
+        table = _stored(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing reads any more."""
+        for table in tables:
+            _remove_own_folder(*filesystem.locate(self._spark, self._paths.pop(table)))
 
 
 @contextmanager
@@ -61,6 +88,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_WRITER_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
