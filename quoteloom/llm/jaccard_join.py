@@ -151,13 +151,12 @@ def _split(members: DataFrame, settings: JoinSettings) -> DataFrame:
     drawn = top_ranked(
         members.where("home"), ["region"], [F.xxhash64("node", "region")], 2 * MAX_PIVOTS
     )
-    samples = drawn.select(
-        F.col("region").alias("sampled_region"),
-        *("rank", "shingles", F.explode(_up_to(slices)).alias("slice")),
-    )
+    # Both sides descend from the members; fresh column ids let Spark tell them apart.
+    samples = drawn.select("region", "rank", "shingles", F.explode(_up_to(slices)))
+    samples = samples.toDF("region", "rank", "shingles", "slice")
     return (
         parts.groupBy("region", "slice")
-        .cogroup(samples.groupBy("sampled_region", "slice"))
+        .cogroup(samples.groupBy("region", "slice"))
         .applyInArrow(assign, f"{_MEMBER_COLUMNS}, cell long")
         .withColumn("region", F.xxhash64("region", "cell"))
         .drop("cell")
