@@ -1,44 +1,99 @@
 """Encoding texts in segments that a tokenizer treats independently, each segment only once."""
 
-import re
-from array import array
 from collections.abc import Callable, Sequence
-from itertools import chain, filterfalse
+from itertools import chain, islice, pairwise
 
-# About 150 MB of words and their ids.
-MAX_CACHED_SEGMENTS = 1_000_000
-_MAX_CACHED_LENGTH = 32
+import numpy as np
+import pyarrow as pa
 
-WHOLE_TEXT = re.compile(".+", re.DOTALL)
+# About 170 MB of words and their ids.
+MAX_CACHED_SEGMENTS = 1_300_000
+_MAX_CACHED_BYTES = 32
+_SEGMENTS_PER_CALL = 64
+
+# Takes UTF-8 bytes and marks some of those before which no token can reach across.
+CutFinder = Callable[[np.ndarray], np.ndarray]
 
 
 class SegmentCache:
     """Remembers the ids of the segments that it met first, which include all frequent ones.
 
-    ``segment`` must match all of a text, piece by piece, and cut only where no token can span the
-    cut. The ids are then those of the whole text, whatever is cached.
+    The ids are those of the whole texts, whatever is cached. ``token_bytes`` says how many bytes of
+    text each id stands for.
     """
 
     def __init__(
         self,
-        segment: re.Pattern[str],
+        find_cuts: CutFinder,
         encode: Callable[[list[str]], Sequence[list[int]]],
+        token_bytes: Sequence[int],
         capacity: int = MAX_CACHED_SEGMENTS,
     ) -> None:
-        self._segment = segment
+        self._find_cuts = find_cuts
         self._encode = encode
+        self._token_bytes = np.array(token_bytes)
         self._capacity = capacity
-        self._ids: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as 32-bit integers."""
-        known = self._ids
-        segments = [self._segment.findall(text) for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(segments))))
-        known.update(zip(new, (array("I", ids).tobytes() for ids in self._encode(new))))
-        encoded = [b"".join(map(known.__getitem__, parts)) for parts in segments]
-        is_full = len(known) > self._capacity
-        for segment in new:
-            if is_full or len(segment) > _MAX_CACHED_LENGTH:
-                del known[segment]
-        return encoded
+        self._ids: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        content, text_bounds = _content_of(texts)
+        is_bound = self._cuts(content, text_bounds)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        segments = _pieces(content, bounds).dictionary_encode()
+        ids, id_bounds = _content_of(self._look_up(segments.dictionary).take(segments.indices))
+        offsets = id_bounds[np.searchsorted(bounds, text_bounds)] // 4
+        return pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The cuts in adjoining texts, without any that the following text may have suggested."""
+        cuts = np.append(self._find_cuts(content), False)
+        cuts[bounds - 1] = False
+        return cuts
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        segments = distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._ids.get, segments), object, len(segments))
+        if len(new := np.flatnonzero(np.equal(ids, None))):
+            ids[new] = self._encode_new(distinct.take(new)).to_numpy(zero_copy_only=False)
+            short = (it for it in zip(segments[new], ids[new]) if len(it[0]) <= _MAX_CACHED_BYTES)
+            self._ids.update(islice(short, self._capacity - len(self._ids)))
+        return pa.array(ids, pa.large_binary())
+
+    def _encode_new(self, segments: pa.Array) -> pa.Array:
+        """Each text costs a tokenizer more than its words do, so segments are joined at cuts.
+
+        The ids are dealt out again by their lengths. Where those do not add up, as with unknown
+        characters, the segments are encoded one by one.
+        """
+        content, bounds = _content_of(segments)
+        is_break = ~self._cuts(content, bounds)[bounds]
+        is_break[::_SEGMENTS_PER_CALL] = True
+        ids, _ = self._encode_pieces(content, bounds[is_break])
+        token_bounds = np.append(0, np.cumsum(self._token_bytes[ids]))
+        id_bounds = np.searchsorted(token_bounds, bounds)
+        if token_bounds[-1] != len(content) or (token_bounds[id_bounds] != bounds).any():
+            ids, id_bounds = self._encode_pieces(content, bounds)
+        return _pieces(ids.view(np.uint8), 4 * id_bounds)
+
+    def _encode_pieces(
+        self, content: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        text = content.tobytes()
+        encoded = self._encode([text[a:b].decode() for a, b in pairwise(bounds.tolist())])
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, np.cumsum([0, *map(len, encoded)])
+
+
+def _content_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in one array, and the bounds of each value in it."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _pieces(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

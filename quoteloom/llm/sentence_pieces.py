@@ -13,28 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quoteloom.llm.batches import MEGABYTE, Batches, by_size, id_lists, once_per_worker
+from quoteloom.llm.batches import MEGABYTE, Batches, by_size, once_per_worker
 from quoteloom.llm.piece_model import MARKER, build_tokenizer, parse_model, piece_surfaces
-from quoteloom.llm.segment_cache import WHOLE_TEXT, SegmentCache
+from quoteloom.llm.segment_cache import CutFinder, SegmentCache
 from quoteloom.llm.text import whole_text
 
-_SPACES_AND_WORD = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+")
-_MARKER_INSIDE = re.compile(f"[^{MARKER}]{MARKER}")
+_SEGMENT_STARTS = b" .,;:!?"
+_BATCH_BYTES = 8 * MEGABYTE
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
 class PieceCodec:
     """Encodes and decodes batches with a rebuilt model.
 
-    If no piece spans two words, each distinct word is encoded once. Whatever is encoded is also
-    given to the SentencePiece library, and so is every text's normalisation, so that parity is
-    verified for all of every text.
+    Texts are cut into words wherever no piece can span the cut, and each distinct word is encoded
+    once. Whatever is encoded is also given to the SentencePiece library, and so is every text's
+    normalisation, so that parity is verified for all of every text. After a first disagreement,
+    whole texts are compared to find those that it concerns.
     """
 
     def __init__(self, serialized: bytes) -> None:
         model = parse_model(serialized)
         self._has_prefix = model.normalizer_spec.add_dummy_prefix
-        self._surfaces = pa.array(piece_surfaces(model), pa.large_binary())
+        surfaces = piece_surfaces(model)
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._tokenizer = build_tokenizer(model)
         self._normalize = self._tokenizer.normalizer.normalize_str
         self._tokenizer.normalizer = None
@@ -43,16 +45,15 @@ class PieceCodec:
         spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self._original_on_segments = SentencePieceProcessor(model_proto=model.SerializeToString())
-        spans_words = any(_MARKER_INSIDE.search(piece.piece) for piece in model.pieces)
-        self._segment = WHOLE_TEXT if spans_words else _SPACES_AND_WORD
-        self._cache = SegmentCache(self._segment, self._encode_and_verify)
-        self._disputed: set[int] = set()
+        sizes = [len(s) * (p.type != p.UNKNOWN) for s, p in zip(surfaces, model.pieces)]
+        self._cache = SegmentCache(_cuts_between_pieces(surfaces), self._encode_and_verify, sizes)
+        self._always_agreed = True
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
         """The ids of each text, and whether the SentencePiece library agrees with them."""
-        normalized = [self._normalize(text) for text in texts]
-        ids = id_lists(self._cache.encode(normalized))
-        return ids, list(map(self._has_parity, texts, normalized))
+        normalized = [self._normalize(text).replace(MARKER, " ") for text in texts]
+        ids = self._cache.encode(pa.array(normalized, pa.large_string()))
+        return ids, list(map(self._has_parity, texts, normalized, ids))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
@@ -66,16 +67,12 @@ class PieceCodec:
     def _encode_and_verify(self, segments: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        expected = self._original_on_segments.encode(segments, num_threads=1)
-        self._disputed.update(hash(s) for s, a, b in zip(segments, ids, expected) if a != b)
+        self._always_agreed &= ids == self._original_on_segments.encode(segments, num_threads=1)
         return ids
 
-    def _has_parity(self, text: str, normalized: str) -> bool:
-        if self._original.normalize(text) != normalized.replace(" ", MARKER):
-            return False
-        return not self._disputed or self._disputed.isdisjoint(
-            map(hash, self._segment.findall(normalized))
-        )
+    def _has_parity(self, text: str, normalized: str, ids: pa.ListScalar) -> bool:
+        same_input = self._original.normalize(text) == normalized.replace(" ", MARKER)
+        return (same_input and self._always_agreed) or ids.as_py() == self._original.encode(text)
 
 
 def encode_pieces(documents: DataFrame, model_file: str, threads: int = 2) -> DataFrame:
@@ -90,7 +87,7 @@ def encode_pieces(documents: DataFrame, model_file: str, threads: int = 2) -> Da
     codec = _codec_for_tasks(documents.sparkSession, Path(model_file).read_bytes(), threads)
 
     def encode(batches: Batches) -> Batches:
-        for batch in by_size(batches, MEGABYTE):
+        for batch in by_size(batches, _BATCH_BYTES):
             texts = batch["text"].to_pylist()
             ids, parity = codec().encode(texts)
             yield pa.record_batch(
@@ -138,6 +135,22 @@ def _codec_for_tasks(spark: SparkSession, model: bytes, threads: int) -> Callabl
     return once_per_worker(spark, build)
 
 
+def _cuts_between_pieces(surfaces: list[bytes]) -> CutFinder:
+    """Cut before a space or stop, unless some piece has it after the same byte as the text."""
+    may_cut = np.zeros((256, 256), bool)
+    may_cut[:, [byte for byte in _SEGMENT_STARTS if bytes([byte]) in surfaces]] = True
+    for pair in {pair for surface in surfaces for pair in pairwise(surface)}:
+        may_cut[pair] = False
+
+    def find_cuts(content: np.ndarray) -> np.ndarray:
+        cuts = may_cut.any(axis=0)[content]
+        places = np.flatnonzero(cuts)
+        cuts[places] = may_cut[content[places - 1], content[places]]
+        return cuts
+
+    return find_cuts
+
+
 def _as_text(content: bytes) -> str:
     try:
         return content.decode()

@@ -5,34 +5,22 @@ Every task attempt writes shards under new names, and the manifest, which Spark
 those of the attempts that succeeded. A lost executor therefore leaves only unlisted files.
 """
 
-import json
-import os
-import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quoteloom import filesystem
-from quoteloom.llm.batches import (
-    MEGABYTE,
-    Batches,
-    by_size,
-    first_id_of_task,
-    id_lists,
-    once_per_worker,
-)
+from quoteloom.llm.batches import MEGABYTE, Batches, first_id_of_task, id_lists, once_per_worker
+from quoteloom.llm.id_encoder import IdEncoder
 from quoteloom.llm.rows import ROW_KEY, row_key
 from quoteloom.llm.running_sums import with_running_sums
-from quoteloom.llm.segment_cache import WHOLE_TEXT, SegmentCache
 from quoteloom.llm.text import whole_text
 from quoteloom.llm.token_shards import Document, ShardFiles
 from quoteloom.scratch import materialize
@@ -41,10 +29,6 @@ from quoteloom.session import shuffle_width
 DICTIONARY_FILE = "dictionary.zdict"
 MANIFEST_FOLDER = "manifest"
 
-# The characters of the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACES_AND_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
 _SHARD_COLUMNS = (
     "shard long, file string, n_documents long, n_tokens long, first_id long, last_id long"
 )
@@ -66,32 +50,6 @@ class StoreSettings:
     shard_bytes: int = 64 * MEGABYTE
 
 
-class IdEncoder:
-    """Encodes with a tokenizer of the ``tokenizers`` library, each distinct word once if it can."""
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = end_id.to_bytes(4, "little")
-        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_bytes = 2 if largest_id < 1 << 16 else 4
-        by_words = _splits_before_spaces(json.loads(definition))
-        self._cache = SegmentCache(_SPACES_AND_WORD if by_words else WHOLE_TEXT, self._encode)
-
-    def documents(self, batches: Batches) -> Iterator[Document]:
-        """The ``doc_id`` and the ids, with the end id, of every row."""
-        for batch in by_size(batches, MEGABYTE):
-            encoded = self._cache.encode(batch["text"].to_pylist())
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-                yield doc_id, np.frombuffer(ids + self._end, "<u4")
-
-    def _encode(self, segments: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-
 @dataclass(frozen=True)
 class TokenStore:
     """A folder of token ids on a file system that both Spark and PyArrow reach."""
@@ -223,18 +181,3 @@ def _as_batch(found: Sequence[tuple[int, Document]], offset: int, packed: bool)
             "ids": ids if packed else id_lists(ids),
         }
     )
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether no token of this tokenizer can span the end of a word and the space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or re.search(f"[{_SPACE}]", token["content"])
-            for token in definition.get("added_tokens", ())
-        )
-    )

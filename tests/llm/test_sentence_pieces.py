@@ -13,7 +13,7 @@ from quoteloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_piec
 from quoteloom.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm.corpora import columns_of, frame, odd_documents, unordered
 
-FRAGMENTS = [" ", "  ", " " * 15, "\n", "\t", "the", "ing", "12", "<s>", "<0x41>", "▁", "é", "🧵"]
+FRAGMENTS = [*" \n\t.,)▁é🧵", "  ", " " * 15, "the", "ing", "12", "<s>", "<0x41>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join)
 
 

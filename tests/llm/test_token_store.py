@@ -11,14 +11,18 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quoteloom.llm import queries
-from quoteloom.llm.segment_cache import WHOLE_TEXT, SegmentCache
+from quoteloom.llm.id_encoder import IdEncoder
+from quoteloom.llm.segment_cache import SegmentCache
 from quoteloom.llm.tables import BYTE_PAIR_TOKENIZER, tokenizer_file
 from quoteloom.llm.token_shards import ShardFiles
-from quoteloom.llm.token_store import DICTIONARY_FILE, IdEncoder, StoreSettings, TokenStore
+from quoteloom.llm.token_store import DICTIONARY_FILE, StoreSettings, TokenStore
 from tests.llm.corpora import Doc, columns_of, frame, odd_documents, prose, unordered
 
 CORPUS = [*odd_documents(), *(Doc(n * 7 % 400, prose(n, 30)) for n in range(400))]
-FRAGMENTS = [*" \n\t\x1c\x85\xa0᠎ ​　", "  ", "'s", "'", "the", "9", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\x1c\x85\xa0\u180e\u2003\u200b\u3000.,!é9'",
+    *("  ", " ", "'s", "the", " of", "<|endoftext|>"),
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -42,16 +46,27 @@ def store(spark, tmp_path_factory) -> TokenStore:
 
 
 @settings(max_examples=400, deadline=None)
-@given(TEXTS)
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, encode, text):
-    [(_, ids)] = encoder.documents([pa.record_batch({"doc_id": [1], "text": [text]})])
-    assert ids.tolist() == encode(text)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_texts(encoder, encode, texts):
+    batch = pa.record_batch({"doc_id": [1] * len(texts), "text": texts})
+    assert [ids.tolist() for _, ids in encoder.documents([batch])] == list(map(encode, texts))
+
+
+def test_a_tokenizer_of_another_kind_gets_whole_texts():
+    path, texts = tokenizer_file("word_bpe_49k.json"), ["Two  WORDS, é", " ", "", prose(1, 50)]
+    encoder, tokenizer = IdEncoder(Path(path).read_text("utf-8"), 0), Tokenizer.from_file(path)
+    encoded = encoder.documents([pa.record_batch({"doc_id": [1] * len(texts), "text": texts})])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[:-1].tolist() for _, ids in encoded] == expected
 
 
 def test_a_full_cache_still_encodes_everything():
-    cache = SegmentCache(WHOLE_TEXT, lambda texts: [[len(text)] for text in texts], capacity=1)
-    for texts in (["a"], ["bb", "a", "ccc"], ["ccc", "bb"]):
-        assert [ids[0] for ids in cache.encode(texts)] == [len(text) for text in texts]
+    def as_bytes(texts):
+        return [list(text.encode()) for text in texts]
+
+    cache = SegmentCache(lambda content: content == ord(" "), as_bytes, [1] * 256, capacity=1)
+    for texts in (["a"], ["bb a", "", "a ccc"], ["ccc bb bb"], [""]):
+        assert cache.encode(pa.array(texts)).to_pylist() == as_bytes(texts)
 
 
 def test_all_documents_come_back_in_the_order_of_their_ids(store, encode):
