@@ -8,6 +8,7 @@ import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from quoteloom import filesystem
 _WRITER_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 _own_folders: dict[str, str] = {}
+_transient_tables: ContextVar["ScratchTables | None"] = ContextVar("transient", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -48,7 +50,12 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, cutting the lineage."""
+    """Compute ``rows`` once into a scratch table and return that table, cutting the lineage.
+
+    It lasts until the enclosing :func:`transient_scratch` block ends, or else the process.
+    """
+    if tables := _transient_tables.get():
+        return tables.store(rows, name)
     return _stored(rows, scratch_path(rows.sparkSession, name))
 
 
@@ -78,6 +85,17 @@ class ScratchTables:
             _remove_own_folder(*filesystem.locate(self._spark, self._paths.pop(table)))
 
 
+@contextmanager
+def transient_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables that :func:`materialize` makes inside the block when the block ends."""
+    with ScratchTables(spark) as tables:
+        enclosing = _transient_tables.set(tables)
+        try:
+            yield
+        finally:
+            _transient_tables.reset(enclosing)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block; lost partitions are recomputed from the lineage."""

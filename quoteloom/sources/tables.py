@@ -76,10 +76,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
+        self._finish_upsert()
         self._write(self._clustered(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self._finish_upsert()
         self._write(self._clustered(rows), "overwrite")
 
     def replace_folders(self, rows: DataFrame, scope: Scope = ()) -> None:
@@ -87,11 +89,12 @@ class Table:
 
         Without a scope, a rerun that yields nothing for a folder would leave its old rows behind.
         """
+        self._finish_upsert()
         old_files = {
             folder: filesystem.glob(self.spark, f"{folder}/*.parquet")
             for folder in self._folder_paths(scope)
         }
-        self._write(self._clustered(rows), "overwrite", only_touched=True)
+        self._swap_in(rows)
         file_schema = StructType([field for field in self.schema if field.name not in self.folders])
         for folder, files in old_files.items():
             if files and filesystem.exists(self.spark, files[0]):
@@ -101,9 +104,10 @@ class Table:
         """Insert or replace rows, one per ``key``, rewriting only the folders that change.
 
         A key must always fall into the same folder. Merged folders go to a journal first, so that
-        a stop while they are swapped in loses nothing: the next upsert completes the swap.
+        a stop while they are swapped in loses nothing: whichever write comes next completes the
+        swap before it changes anything, so the journal never overwrites newer rows.
         """
-        self._apply_journal()
+        self._finish_upsert()
         if not self.exists():
             self.replace_folders(rows)
             return
@@ -118,18 +122,21 @@ class Table:
             merged = join_null_safe(stored, incoming, key, "left_anti").unionByName(incoming)
             self._journal.overwrite(merged.where(_within(changed)))
         filesystem.touch(self.spark, f"{self._journal.path}/_PENDING")
-        self._apply_journal()
+        self._finish_upsert()
 
     @property
     def _journal(self) -> "Table":
         return Table(self.spark, f"{self.path}.journal", self.schema)
 
-    def _apply_journal(self) -> None:
+    def _finish_upsert(self) -> None:
         pending = f"{self._journal.path}/_PENDING"
         if filesystem.exists(self.spark, pending):
-            self.replace_folders(self._journal.read())
+            self._swap_in(self._journal.read())
             filesystem.rename(self.spark, pending, f"{self._journal.path}/_APPLIED")
 
+    def _swap_in(self, rows: DataFrame) -> None:
+        self._write(self._clustered(rows), "overwrite", only_touched=True)
+
     def _folders_of(self, rows: DataFrame) -> Scope:
         return [row.asDict() for row in rows.select(*self.folders).distinct().collect()]
 
@@ -195,17 +202,11 @@ class AtomicTable:
         version = self.stage(rows)
         filesystem.touch(self.spark, f"{self._slot(version).path}/_VERSION-{version}")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows, one per ``key``."""
-        with cached(rows.select(self.schema.names)) as incoming:
-            untouched = join_null_safe(self.read(), incoming, key, "left_anti")
-            self.replace(_rebalanced(untouched.unionByName(incoming)))
-
     def _slot(self, version: int) -> Table:
         return Table(self.spark, f"{self.path}/slot-{version % 2}", self.schema)
 
 
-def _rebalanced(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def _rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Size the partitions for writing, unless adaptive execution is off, as in stateful streams."""
     adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
     return rows.hint("rebalance", *columns) if adaptive else rows

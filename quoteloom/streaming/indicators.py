@@ -7,29 +7,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from quoteloom.functions.numbers import is_finite
 from quoteloom.operators import summaries
 from quoteloom.schemas import INDICATOR_STATE, SERIES
-from quoteloom.sources.tables import AtomicTable
 from quoteloom.streaming.job import StreamJob
+from quoteloom.streaming.sinks import KeyedTable, carrying_state
 
 
 class IndicatorJob(StreamJob):
     """Keeps one row of current indicators per series, skipping bars that arrive out of order.
 
     The stored row is also the series' state: its time is the progress mark and its summary lets
-    the averages continue. The bars of a replayed micro-batch are all behind their marks, so
-    replaying changes nothing.
+    the averages continue. A micro-batch writes only the series that it advances.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = AtomicTable(spark, f"{folder}/indicators", INDICATOR_STATE)
+        self._table = KeyedTable(spark, f"{folder}/indicators", INDICATOR_STATE, SERIES)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(lambda bars, _: self._advance(bars))
+        return carrying_state(source, self._table, self._advance)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _advance(self, bars: DataFrame) -> None:
+    def _advance(self, bars: DataFrame, batch_id: int) -> None:
         stored = self._table.read()
         arrival = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("written_at"), "time")
         mark = F.max("time").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
@@ -42,4 +41,5 @@ class IndicatorJob(StreamJob):
             .where("written_at IS NOT NULL AND (mark IS NULL OR time > mark)")
         )
         pairs = summaries.pair_summaries(stored, summaries.summarize(summaries.with_age(accepted)))
-        self._table.replace(summaries.with_latest_indicators(summaries.continue_summaries(pairs)))
+        advanced = summaries.continue_summaries(pairs.where("newer IS NOT NULL"))
+        self._table.upsert(summaries.with_latest_indicators(advanced), batch_id)

@@ -26,9 +26,9 @@ from quoteloom.schemas import (
     uniform,
 )
 from quoteloom.settings import DigestSettings
-from quoteloom.sources.tables import AtomicTable, Table
+from quoteloom.sources.tables import Table
 from quoteloom.streaming.job import StreamJob
-from quoteloom.streaming.sinks import BatchLog
+from quoteloom.streaming.sinks import BatchLog, KeyedTable
 
 LIVE_BAR = record(
     record(symbol=TEXT, asset_class=TEXT, bar_date=DATE), uniform(OHLCV, DOUBLE), ticks=LONG
@@ -79,7 +79,7 @@ class LatestQuoteJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_ahead_s: int = 60) -> None:
         super().__init__(spark, folder)
         self._max_ahead_s = max_ahead_s
-        self._table = AtomicTable(spark, f"{folder}/quotes", QUOTE)
+        self._table = KeyedTable(spark, f"{folder}/quotes", QUOTE, ["symbol"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         credible = F.col("event_time") <= F.col("received_at") + seconds(self._max_ahead_s)
@@ -91,24 +91,36 @@ class LatestQuoteJob(StreamJob):
             .agg(newest.alias("quote"), F.count("*").alias("ticks"))
             .select("symbol", "quote.*", "ticks")
         )
-        return quotes.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self._table.upsert(changed, ["symbol"])
-        )
+        return quotes.writeStream.outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id <= self._table.version():
+            # Spark commits its own state only for a batch whose rows were computed.
+            changed.write.save(format="noop", mode="overwrite")
+        self._table.upsert(changed, batch_id)
+
 
 class HourlyMoverJob(StreamJob):
-    """Stores the top gainers, losers and volume leaders of each hour once it has closed."""
+    """Stores the top gainers, losers and volume leaders of each hour once it has closed.
+
+    An hour stays open for ``lateness_s`` after its end.
+    """
 
     waits_for_clock = True
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: DigestSettings = DigestSettings()
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: DigestSettings = DigestSettings(),
+        lateness_s: int = 60,
     ) -> None:
         super().__init__(spark, folder)
         self._settings = settings
+        self._lateness_s = lateness_s
         self._log = BatchLog(spark, f"{folder}/movers", MOVER)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -116,7 +128,7 @@ class HourlyMoverJob(StreamJob):
         hours = (
             parse_messages(source)
             .withColumn("clock", to_instant("received_at"))
-            .withWatermark("clock", "1 minute")
+            .withWatermark("clock", f"{self._lateness_s} seconds")
             .groupBy("symbol", F.window("clock", "1 hour"))
             .agg(
                 F.max(change)["pct_change"].alias("pct_change"),

@@ -10,9 +10,9 @@ from quoteloom.operators.ticks import parse_messages
 from quoteloom.schemas import DATE, LONG, TEXT, TIME, record, uniform
 from quoteloom.scratch import cached
 from quoteloom.sources.feed import END_OF_TIME
-from quoteloom.sources.tables import AtomicTable, Table
+from quoteloom.sources.tables import Table
 from quoteloom.streaming.job import StreamJob
-from quoteloom.streaming.sinks import carrying_state
+from quoteloom.streaming.sinks import KeyedTable, carrying_state
 
 # The name under which each kind of message is counted.
 _KIND_COUNTS = {
@@ -35,11 +35,18 @@ def parse_and_count(messages: DataFrame) -> DataFrame:
 
 
 class FeedHealthJob(StreamJob):
-    """Publishes counts of good, foreign, broken and late messages per topic and minute."""
+    """Publishes counts of good, foreign, broken and late messages per topic and minute.
 
-    def __init__(self, spark: SparkSession, folder: str, late_after_s: int = 600) -> None:
+    A tick is late if it arrives over ``late_after_s`` after it was quoted. A minute's counts are
+    corrected for ``lateness_s`` after its end.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, late_after_s: int = 600, lateness_s: int = 3600
+    ) -> None:
         super().__init__(spark, folder)
         self._late_after_s = late_after_s
+        self._lateness_s = lateness_s
         self._table = Table(spark, f"{folder}/health", record(HEALTH, day=DATE), ("day",))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -49,7 +56,7 @@ class FeedHealthJob(StreamJob):
         counts = (
             parse_messages(source.where("message_id IS NOT NULL"))
             .withColumn("clock", to_instant("received_at"))
-            .withWatermark("clock", "1 hour")
+            .withWatermark("clock", f"{self._lateness_s} seconds")
             .groupBy("topic", F.window("clock", "1 minute"))
             .agg(
                 F.count("*").alias("messages"),
@@ -81,7 +88,7 @@ class SilenceJob(StreamJob):
         self._quiet_s = quiet_s
         self._silences = Table(spark, f"{folder}/silences", record(SILENCE, day=DATE), ("day",))
         # Messages other than ticks are kept under a null symbol, since they tell the time too.
-        self._last_seen = AtomicTable(spark, f"{folder}/last_seen", _LAST_SEEN)
+        self._last_seen = KeyedTable(spark, f"{folder}/last_seen", _LAST_SEEN, ["symbol"])
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         timed = source.where(F.col("received_at") != time_literal(END_OF_TIME))
@@ -96,19 +103,22 @@ class SilenceJob(StreamJob):
 
     def _advance(self, arrivals: DataFrame, batch_id: int) -> None:
         cells = activity_cells(arrivals, "symbol", self._quiet_s)
-        with cached(with_pauses(cells, self._last_seen.read(), "symbol", self._quiet_s)) as linked:
+        known, is_new = self._last_seen.read(), F.col("first_at").isNotNull()
+        deadline = F.col("last_at") + seconds(self._quiet_s)
+        with cached(with_pauses(cells, known, "symbol", self._quiet_s)) as linked:
             latest = linked.where("is_latest")
             ended = linked.where("after_pause").selectExpr(
                 "symbol", "previous_at AS last_seen_at", "first_at AS resumed_at"
             )
-            overdue = latest.where(F.col("last_at") + seconds(self._quiet_s) < _newest(linked))
+            unreported = is_new | (deadline >= _newest(known))
+            overdue = latest.where((deadline < _newest(linked)) & unreported)
             begun = overdue.selectExpr("symbol", "last_at AS last_seen_at")
             pauses = ended.unionByName(begun, allowMissingColumns=True)
             silences = pauses.where("symbol IS NOT NULL")
             self._silences.upsert(
                 silences.withColumn("day", day_of("last_seen_at")), ["symbol", "last_seen_at"]
             )
-            self._last_seen.replace(latest)
+            self._last_seen.upsert(latest.where(is_new), batch_id)
 
 
 def _newest(activity: DataFrame) -> Column:

@@ -1,7 +1,7 @@
 """Sinks that store a micro-batch once, however often Spark replays it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,27 +9,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quoteloom import filesystem
 from quoteloom.functions.times import time_literal, utc_now
+from quoteloom.operators.joins import join_null_safe
+from quoteloom.operators.ordering import first_per_key
 from quoteloom.schemas import LONG, TEXT, TIME, record
+from quoteloom.scratch import transient_scratch
 from quoteloom.sources.tables import AtomicTable, Table
 from quoteloom.streaming.delivery import Receiver, delivery_status
 
 log = logging.getLogger(__name__)
 
 
+class KeyedTable:
+    """One row per ``key``, which a micro-batch updates by writing only the rows that it changes.
+
+    The changes go to a ring of folders. When the ring is full they are folded into a base table,
+    so the whole table is rewritten once in ``ring`` batches and no folder is ever deleted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], ring: int = 64
+    ) -> None:
+        self.path = path
+        self._spark = spark
+        self._base = AtomicTable(spark, f"{path}/base", schema)
+        self._change = record(schema, batch_id=LONG)
+        self._key = key
+        self._ring = ring
+
+    def version(self) -> int:
+        """The last micro-batch whose changes are complete; -1 if there is none."""
+        return max(self._change_folders(), default=-1)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace rows. Every batch must call this; a repeated call changes nothing."""
+        if batch_id > self.version():
+            # Twice as many folders, so that a fold that was interrupted can wait for a later batch.
+            place = batch_id % (2 * self._ring)
+            folder = Table(self._spark, f"{self.path}/changes-{place}", self._change)
+            folder.overwrite(rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+            filesystem.touch(self._spark, f"{folder.path}/_BATCH-{batch_id}")
+        if batch_id + 1 >= self._first_unfolded() + self._ring:
+            self._base.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        base, first = self._base.read(), self._first_unfolded()
+        folders = [folder for batch, folder in self._change_folders().items() if batch >= first]
+        if not folders:
+            return base
+        changes = self._spark.read.schema(self._change).parquet(*folders)
+        latest = first_per_key(changes, self._key, [F.desc("batch_id")]).drop("batch_id")
+        return join_null_safe(base, changes, self._key, "left_anti").unionByName(latest)
+
+    def _first_unfolded(self) -> int:
+        return (self._base.version() + 1) * self._ring
+
+    def _change_folders(self) -> dict[int, str]:
+        markers = filesystem.glob(self._spark, f"{self.path}/changes-*/_BATCH-*")
+        return {int(path.rpartition("-")[2]): path.rpartition("/")[0] for path in markers}
+
+
 def carrying_state(
-    stream: DataFrame, state: AtomicTable, advance: Callable[[DataFrame, int], None]
+    stream: DataFrame, state: AtomicTable | KeyedTable, advance: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Call ``advance`` for each micro-batch that ``state`` does not reflect yet.
 
-    ``advance`` stores its output repeatably and replaces ``state`` once, as its last step. Versions
+    ``advance`` stores its output repeatably and updates ``state`` once, as its last step. Versions
     then equal batch ids, so a replayed batch either starts from the same state or is skipped.
+    Scratch tables end with their batch.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         version = state.version()
         if version == batch_id - 1:
-            advance(rows, batch_id)
+            with transient_scratch(rows.sparkSession):
+                advance(rows, batch_id)
         elif version != batch_id:
             raise RuntimeError(f"{state.path} is at batch {version}, the stream at {batch_id}")
 

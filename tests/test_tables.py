@@ -67,7 +67,7 @@ def test_upsert_rewrites_only_folders_that_change(table, frame):
 
 def test_upsert_recovers_a_folder_lost_in_the_middle_of_the_swap(table, frame):
     table.upsert(frame(("a", "01", 1, 1)), ["key"])
-    with patch.object(Table, "replace_folders", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(Table, "_swap_in", side_effect=OSError), pytest.raises(OSError):
         table.upsert(frame(("a", "01", 2, 2)), ["key"])
     shutil.rmtree(Path(table.path, "kind=a/day=01"))
 
@@ -75,6 +75,20 @@ def test_upsert_recovers_a_folder_lost_in_the_middle_of_the_swap(table, frame):
     assert rows_of(table.read(), "key") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize(
+    ("write", "left"), [("replace_folders", []), ("overwrite", []), ("append", [("01", 1, 2)])]
+)
+def test_a_stopped_upsert_never_overwrites_what_is_written_after_it(table, frame, write, left):
+    table.upsert(frame(("a", "01", 1, 1)), ["key"])
+    with patch.object(Table, "_swap_in", side_effect=OSError), pytest.raises(OSError):
+        table.upsert(frame(("a", "01", 1, 2)), ["key"])
+    getattr(table, write)(frame(("a", "01", 1, 7), ("a", "01", 2, 8)))
+
+    table.upsert(frame(("a", "02", 3, 3)), ["key"])
+    expected = [*left, ("01", 1, 7), ("01", 2, 8), ("02", 3, 3)]
+    assert rows_of(table.read(), "day", "key", "value") == expected
+
+
 def test_an_atomic_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path, frame):
     table = AtomicTable(spark, str(tmp_path), SCHEMA)
     assert (table.version(), rows_of(table.read())) == (-1, [])
