@@ -1,13 +1,15 @@
 """Parsing feed messages. Every operator here works on a stream and on an archive alike."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from quoteloom.functions.columns import computed_once
 from quoteloom.functions.numbers import parse_number
 from quoteloom.functions.times import parse_iso_time
-from quoteloom.schemas import BOOLEAN, MESSAGE, TEXT, record
+from quoteloom.schemas import BOOLEAN, MESSAGE, TEXT, record, uniform
 
 PRICE_EVENT = "price.snapshot"
 PAYLOAD_NUMBERS = ("price", "pct_change", "volume")
@@ -21,13 +23,18 @@ ENVELOPE = record(
     event_type=TEXT, symbol=TEXT, source=TEXT, timestamp=TEXT, payload=MapType(TEXT, TEXT)
 )
 
-_FRAME = record(body=ENVELOPE, complete=BOOLEAN, suspect=TEXT)
+# A key that no sender can know, with which messages are framed for parsing.
+_SEAL = f"seal{uuid4().hex}"
+# Put before the content of every string, keys included, to tell strings from other values.
+_MARK = "_"
+_MARKED_ENVELOPE = uniform([_MARK + name for name in ENVELOPE.names], TEXT)
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "suspect",
 }
-_LIKE_OTHER_JSON = r'^([\[{"]|(-?[0-9][0-9.E-]*|true|false)\z)'
+_LIKE_OTHER_JSON = r'^([\[{"]|(-?[0-9][0-9.eE+-]*|true|false)\z)'
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -35,7 +42,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``kind`` is ``tick``, ``no_symbol``, ``other_event`` or ``unreadable``. Only ticks have a
     ``symbol``, a ``payload`` and the numbers ``price``, ``pct_change`` and ``volume``; their other
-    columns are ``source``, ``asset_class``, ``timestamp`` (as sent) and ``event_time``.
+    columns are ``source``, ``asset_class``, ``timestamp`` (as sent) and ``event_time``. Of a
+    repeated key, the last value counts.
     """
     is_object = F.col("body").isNotNull()
     is_quote = F.col("body.event_type") == PRICE_EVENT
@@ -50,7 +58,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "kind": kind.otherwise("unreadable"),
         "asset_class": asset_class_of(F.col("source")),
         "event_time": parse_iso_time("body.timestamp"),
-        "payload": F.when(is_tick, F.col("body.payload")),
+        "payload": F.when(is_tick, _last_of_each_key(F.col("body.payload"))),
     }
     numbers = {name: parse_number(F.col("payload")[name]) for name in PAYLOAD_NUMBERS}
     typed = _with_body(messages).withColumns(texts).withColumns(derived).withColumns(numbers)
@@ -85,20 +93,46 @@ def asset_class_of(source: Column) -> Column:
 def _with_body(messages: DataFrame) -> DataFrame:
     """Add ``body``: the :data:`ENVELOPE` if the message is exactly one JSON object, else null.
 
-    Spark's reader ignores whatever follows a value, so the message is framed with a field that is
-    only reached if nothing does. The reader also carries on after an error. That is wanted for a
-    payload of the wrong type but not for broken syntax, so suspects are parsed once more, strictly.
+    Spark's reader carries on after an error. That is wanted for a payload of the wrong type but not
+    for broken syntax, so suspects are parsed once more in a form that no type can offend.
     """
-    framed = F.concat(F.lit('{"body":'), "value", F.lit(',"complete":true}'))
-    well_formed = F.col("frame.suspect").isNull() | F.try_parse_json("frame.suspect").isNotNull()
-    body = F.when(F.col("frame.complete") & well_formed, F.col("frame.body"))
+    body, marked = _sole_object(F.col("frame")), _marked_body()
+    payload = F.when(marked[f"{_MARK}payload"].startswith("{"), body["payload"])
+    checked = F.when(F.col("frame.suspect").isNull(), body).when(
+        marked.isNotNull(), body.withField("payload", payload)
+    )
     return (
-        messages.withColumn("frame", computed_once(F.from_json(framed, _FRAME, _STRICT_JSON)))
-        .withColumn("body", computed_once(body))
+        messages.withColumn("frame", computed_once(_framed(F.col("value"), ENVELOPE)))
+        .withColumn("body", computed_once(checked))
         .drop("frame")
     )
 
 
+def _framed(text: Column, fields: StructType) -> Column:
+    """The text parsed as the first element of a list that ends with a seal.
+
+    The reader ignores whatever follows a value. But the seal comes second only if the text is one
+    value and nothing else, and a text cannot forge the seal or reopen the list without its name.
+    """
+    frame = record(**{_SEAL: ArrayType(record(fields, **{_SEAL: BOOLEAN}))}, suspect=TEXT)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(framed, frame, _STRICT_JSON)
+
+
+def _sole_object(frame: Column) -> Column:
+    return F.when(F.get(frame[_SEAL], 1)[_SEAL], F.get(frame[_SEAL], 0))
+
+
+def _marked_body() -> Column:
+    """The envelope's fields as text, marked if they are strings; null unless the syntax is right."""
+
+    def unless_suspect(frame: Column) -> Column:
+        return F.when(frame["suspect"].isNull(), _sole_object(frame))
+
+    marked = F.regexp_replace("value", _JSON_STRING, f'"{_MARK}$1')
+    return F.transform(F.array(_framed(marked, _MARKED_ENVELOPE)), unless_suspect)[0]
+
+
 def _text_field(name: str) -> Column:
     """An envelope field if it was sent as a string, else null.
 
@@ -106,5 +140,16 @@ def _text_field(name: str) -> Column:
     else are looked up again with their types.
     """
     text = F.col("body")[name]
-    sent = F.try_variant_get(F.try_parse_json("value"), f"$.{name}", "variant")
-    return F.when(~text.rlike(_LIKE_OTHER_JSON) | (F.schema_of_variant(sent) == "STRING"), text)
+    is_string = _marked_body()[_MARK + name].startswith(_MARK)
+    return F.when(~text.rlike(_LIKE_OTHER_JSON), text).when(text.isNotNull() & is_string, text)
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    """The reader keeps every entry of a repeated key."""
+    keys = F.map_keys(entries)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - place
+
+    distinct = F.map_from_entries(F.filter(F.map_entries(entries), is_last))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), distinct).otherwise(entries)

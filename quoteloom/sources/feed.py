@@ -1,4 +1,8 @@
-"""Live message streams, all in the shape of :data:`quoteloom.schemas.MESSAGE`."""
+"""Live message streams, all in the shape of :data:`quoteloom.schemas.MESSAGE`.
+
+A backlog is taken as one micro-batch. Cutting it by size would let one topic run ahead of another,
+and the windows would close before the slower topic's ticks arrive.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -15,10 +19,6 @@ HEARTBEAT = '{"event_type":"feed.heartbeat"}'
 # The time of the heartbeat that ends a replay by closing every window.
 END_OF_TIME = datetime(9000, 1, 1)
 
-# Upper bounds on one micro-batch, and so on what one symbol can bring to one stateful task.
-MAX_BATCH_MESSAGES = 2_000_000
-MAX_BATCH_BYTES = 64 * 1024 * 1024
-
 _PARTITION_SLOTS = 1 << 16
 
 
@@ -29,14 +29,18 @@ def broker_messages(
 
     Needs the ``spark-sql-kafka`` package. A restarted job continues from its checkpoint instead.
     """
-    defaults = {
+    settings = broker_options(servers, topics) | options
+    records = spark.readStream.format("kafka").options(**settings).load()
+    return messages_from_records(records, topics)
+
+
+def broker_options(servers: str, topics: Sequence[str] = TOPICS) -> dict[str, str]:
+    """The options of the Kafka source that :func:`broker_messages` sets."""
+    return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "latest",
-        "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES),
     }
-    records = spark.readStream.format("kafka").options(**defaults | options).load()
-    return messages_from_records(records, topics)
 
 
 def messages_from_records(records: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
@@ -53,7 +57,7 @@ def messages_from_records(records: DataFrame, topics: Sequence[str] = TOPICS) ->
 
 def folder_messages(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """Follow a folder into which a collector drops message files in order of arrival."""
-    return spark.readStream.load(folder, file_format, MESSAGE, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return spark.readStream.load(folder, file_format, MESSAGE)
 
 
 def heartbeats(pulses: DataFrame, received_at: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Feeding an archived table to streaming jobs in the order in which its rows arrived."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -15,20 +15,21 @@ from quoteloom.functions.numbers import floor_divide
 from quoteloom.functions.times import time_literal
 from quoteloom.schemas import ARRIVAL_ORDER, MESSAGE, STORED_BAR
 from quoteloom.scratch import scratch_folder
-from quoteloom.sources.feed import END_OF_TIME, MAX_BATCH_MESSAGES, heartbeats
-from quoteloom.streaming.job import StreamJob, drain
+from quoteloom.sources.feed import END_OF_TIME, heartbeats
+from quoteloom.streaming.job import StreamJob, follow, running
 
 BATCH_ROWS_SETTING = "spark.quoteloom.replay.batchRows"
+BATCH_ROWS_PER_CORE = 1_000_000
 BAR_ARRIVAL_ORDER = ("written_at", "time", "symbol")
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A stream source that is filled from archives, one bounded micro-batch at a time.
+    """A stream source that is filled from archives, in order.
 
     A file stream knows no order within a micro-batch, only between batches. So an archive is cut
-    into ranges of ``order`` with about :data:`BATCH_ROWS_SETTING` rows each, and every range is
-    released only after the one before has been processed.
+    into ranges of ``order``, each of which is released once the one before has been processed. A
+    range grows with the cluster, unless :data:`BATCH_ROWS_SETTING` fixes its rows.
     """
 
     spark: SparkSession
@@ -42,33 +43,38 @@ class Replay:
         reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(f"{self.folder}/released", recursiveFileLookup=True)
 
-    def release(self, archive: DataFrame) -> Iterator[None]:
-        """Release the next range of ``archive`` at each step of the iteration."""
-        batch_rows = int(self.spark.conf.get(BATCH_ROWS_SETTING, str(MAX_BATCH_MESSAGES)))
+    def feed(self, archive: DataFrame, jobs: Sequence[StreamJob]) -> None:
+        """Start the jobs once, from their checkpoints, and stop them when ``archive`` is through."""
+        if ranges := self._stage(archive):
+            with running(jobs, self.stream()) as queries:
+                self._release(ranges, queries)
+            follow(queries)
+
+    def publish(self, archive: DataFrame, queries: Sequence[StreamingQuery]) -> None:
+        """Let queries that are already running on :meth:`stream` process ``archive``."""
+        self._release(self._stage(archive), queries)
+
+    def _stage(self, archive: DataFrame) -> list[str]:
+        """Write the ranges into folders of their own, and list those in order."""
+        cores = self.spark.sparkContext.defaultParallelism
+        batch_rows = int(self.spark.conf.get(BATCH_ROWS_SETTING, str(cores * BATCH_ROWS_PER_CORE)))
         batches = math.ceil(archive.count() / batch_rows)
-        files = self.spark.sparkContext.defaultParallelism
         if batches > 1:
-            spread = archive.repartitionByRange(batches * files, *self.order)
+            spread = archive.repartitionByRange(batches * cores, *self.order)
         else:
-            spread = archive.repartition(files, *self.order)
-        load = uuid4().hex
-        staging = f"{self.folder}/staged/{load}"
-        numbered = spread.withColumn("batch", floor_divide(F.spark_partition_id(), files))
+            spread = archive.repartition(cores, *self.order)
+        staging = f"{self.folder}/staged/{uuid4().hex}"
+        numbered = spread.withColumn("batch", floor_divide(F.spark_partition_id(), cores))
         numbered.write.partitionBy("batch").parquet(staging)
-        for batch in range(batches):
-            if filesystem.exists(self.spark, staged := f"{staging}/batch={batch}"):
-                filesystem.rename(self.spark, staged, f"{self.folder}/released/{load}-{batch}")
-                yield
+        folders = filesystem.children(self.spark, staging, "batch=")
+        return sorted(folders, key=lambda folder: int(folder.rpartition("=")[2]))
 
-    def feed(self, archive: DataFrame, jobs: Sequence[StreamJob]) -> None:
-        """Let the jobs process ``archive``; they resume from their checkpoints for each range."""
-        for _ in self.release(archive):
-            drain(jobs, self.stream())
-
-    def publish(self, archive: DataFrame, queries: Sequence[StreamingQuery]) -> None:
-        """Let queries that are already running on :meth:`stream` process ``archive``."""
-        for _ in self.release(archive):
+    def _release(self, ranges: Sequence[str], queries: Sequence[StreamingQuery]) -> None:
+        for folder in ranges:
+            filesystem.rename(self.spark, folder, f"{self.folder}/released/{uuid4().hex}")
             for query in queries:
+                # The first wait may be ended by a listing that began before the release.
+                query.processAllAvailable()
                 query.processAllAvailable()
 
 

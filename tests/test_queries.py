@@ -23,7 +23,7 @@ CASES = [
 ]
 
 # No result may depend on these: a zone with daylight saving, salted joins instead of broadcasts,
-# other partitions, tiny Arrow batches, and streams that are restarted after each of several parts.
+# other partitions, tiny Arrow batches, and streams that are cut into several micro-batches.
 ADVERSE_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",

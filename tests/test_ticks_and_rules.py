@@ -1,4 +1,5 @@
 import json
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -6,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from quoteloom.operators.rules import RuleBook
 from quoteloom.operators.ticks import dead_letters, parse_messages, parse_ticks
 from quoteloom.schemas import MESSAGE, RULE
-from quoteloom.sources.feed import messages_from_records
+from quoteloom.sources.feed import broker_options, messages_from_records
 from quoteloom.sources.rules import read_rule_file
 from quoteloom.sources.tables import local_frame
 from tests.helpers import START, message, rows_of, rule, tick
@@ -36,6 +37,11 @@ def test_dead_letters_get_the_first_reason_that_applies(spark):
         whole[:-1]: "malformed",
         whole + "}": "malformed",
         whole + whole: "malformed",
+        whole + ',"x":1': "malformed",
+        whole + ',"complete":true} junk': "malformed",
+        'null,"body":' + whole: "malformed",
+        '{"event_type":"price.snapshot","symbol":"7203","payload":{"price":1,"a":1,"a":2}}': None,
+        '{"event_type":"price.snapshot","symbol":"A","payload":5,"a":1,"a":2}': None,
         tick(0, 0, float("nan"))["value"]: "malformed",
         tick(0, 0, "n/a", symbol=600519)["value"]: "no_symbol",
         tick(0, 0, True)["value"]: "bad_price",
@@ -48,6 +54,48 @@ def test_dead_letters_get_the_first_reason_that_applies(spark):
     assert found == {value: reason for value, reason in reasons.items() if reason}
 
 
+def test_prefixes_suffixes_and_repeated_keys_are_read_as_by_the_json_module(spark):
+    def expected(text):
+        try:
+            body = json.loads(text)
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            return "unreadable", None, None
+        if body.get("event_type") != "price.snapshot":
+            return "other_event", None, None
+        if not isinstance(body.get("symbol"), str):
+            return "no_symbol", None, None
+        payload = body.get("payload")
+        return "tick", body["symbol"], payload.get("price") if isinstance(payload, dict) else None
+
+    # Messages and corruptions that are made up for the test.
+    symbols = ['"A"', '"7203"', "7203", "1e5", '"true"', "true", "null", '"{\\"}"', '{"a":1,"a":2}']
+    payloads = ['{"price":1}', '{"price":2,"a":[],"price":3}', "5", '"{}"', "[{}]", "null", "{}"]
+    members = [
+        *(f'"symbol":{symbol}' for symbol in symbols),
+        *(f'"payload":{payload}' for payload in payloads),
+        *('"event_type":"trade"', '"a":1', '"a":"\\\\"', '"suspect":"x"', '"sym\\u0062ol":"9"'),
+    ]
+    litter = [" ", ",", "{}", "[", "]", "{", "}", '"x":', "null", '"', "]}", ',"x":[', "{},", ",{}"]
+    random, texts = Random(0), set()
+    for _ in range(6000):
+        chosen = ['"event_type":"price.snapshot"', *random.choices(members, k=random.randrange(6))]
+        before, after = ("".join(random.choices(litter, k=random.randint(-3, 3))) for _ in "ba")
+        texts.add(f"{before}{{{','.join(chosen)}}}{after}")
+    parsed = parse_messages(local_frame(spark, [message(0, 0, text) for text in texts], MESSAGE))
+    found = {row[0]: row[1:] for row in rows_of(parsed, "value", "kind", "symbol", "price")}
+    assert found == {text: expected(text) for text in texts}
+
+
+def test_a_subscription_starts_at_the_newest_messages_and_leaves_a_backlog_uncut():
+    assert broker_options("broker.invalid:9092") == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "subscribe": "quotes.stock,quotes.crypto",
+        "startingOffsets": "latest",
+    }
+
+
 @pytest.mark.parametrize("payload", [{"price": -1.5e-7, "book": {"a": [True, None]}}, [1], "text"])
 def test_exactly_the_valid_json_objects_are_readable(spark, payload):
     def is_object(text):
