@@ -1,9 +1,9 @@
 """The first principal direction of each asset class's return vectors.
 
 With the vectors as rows of ``X``, the factor is the top eigenvector of ``X'X``. It is found by
-subspace iteration: Spark multiplies a block of trial directions by ``X'X``, and only that block,
-one row per trading day, comes back. While the block is as wide as the calendar is long, the first
-product is already exact.
+block Lanczos iteration: Spark multiplies a block of directions by ``X'X``, and only that block, one
+row per trading day, comes back. What the product adds to the directions so far is the next block.
+The search therefore ends, at the latest when the directions span the whole calendar.
 """
 
 from collections.abc import Iterator
@@ -22,14 +22,15 @@ from quoteloom.operators.returns import return_vectors, vector_entries
 from quoteloom.schemas import DOUBLE, LONG, SERIES, SERIES_KEY, record
 from quoteloom.scratch import materialize
 
-MAX_DIRECTIONS = 512
-MAX_PASSES = 200
+MAX_DIRECTIONS = 256
 
-# All trial directions together hold at most this many numbers (64 MB); every task gets them.
+# The blocks of one pass hold at most this many numbers (64 MB); every task gets them.
 _MAX_BASIS_CELLS = 8_000_000
 _MAX_MATRIX_CELLS = 4_000_000
-_ITERATED_DIRECTIONS = 16
-_MAX_RESIDUAL = 1e-9
+# A loading errs by at most the factor's angle, which is at most the residual over the gap between
+# the two largest eigenvalues.
+_MAX_ANGLE = 1e-6
+_ROUNDING = 1e-11
 
 
 class Basis(NamedTuple):
@@ -59,21 +60,37 @@ def market_factors(bars: DataFrame, max_directions: int = MAX_DIRECTIONS) -> Dat
     return oriented.selectExpr(*SERIES, "returns", "loading * orientation AS loading", "explained")
 
 
+class _Search:
+    """The directions tried for one class, and their products with ``X'X``."""
+
+    def __init__(self, days: int) -> None:
+        self._tried = self._products = np.empty((days, 0))
+
+    def extend(self, block: np.ndarray, product: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best direction so far, and the next block, which is empty once that is the factor."""
+        tried = self._tried = np.hstack([self._tried, block])
+        self._products = np.hstack([self._products, product])
+        values, mixtures = np.linalg.eigh(tried.T @ self._products)
+        largest, best = values[-1], mixtures[:, -1:]
+        residual = np.linalg.norm(self._products @ best - largest * (tried @ best))
+        if residual <= max(_MAX_ANGLE * np.ptp(values[-2:]), _ROUNDING * largest):
+            return tried @ best, block[:, :0]
+        new, strengths, _ = np.linalg.svd(product - tried @ (tried.T @ product), False)
+        new = new[:, strengths > _ROUNDING * largest]
+        return tried @ best, np.linalg.qr(new - tried @ (tried.T @ new)).Q
+
+
 def _fit(vectors: DataFrame, max_directions: int) -> dict[str, Basis]:
-    bases, factors = _random_bases(vectors, max_directions), {}
-    for _ in range(MAX_PASSES):
-        if not bases:
-            return factors
-        for name, product in _gram_products(vectors, bases).items():
-            days, directions = bases.pop(name)
-            values, mixtures = np.linalg.eigh(directions.T @ product)
-            best = mixtures[:, -1:]
-            residual = np.linalg.norm(product @ best / values[-1] - directions @ best)
-            if residual <= _MAX_RESIDUAL:
-                factors[name] = Basis(days, directions @ best)
-            else:
-                bases[name] = Basis(days, np.linalg.qr(product).Q)
-    raise ArithmeticError(f"no market factor found for {sorted(bases)} in {MAX_PASSES} passes")
+    blocks, factors = _random_bases(vectors, max_directions), {}
+    searches = {name: _Search(len(block.days)) for name, block in blocks.items()}
+    while blocks:
+        for name, product in _gram_products(vectors, blocks).items():
+            days, block = blocks.pop(name)
+            best, next_block = searches[name].extend(block, product)
+            factors[name] = Basis(days, best)
+            if next_block.size:
+                blocks[name] = Basis(days, next_block)
+    return factors
 
 
 def _random_bases(vectors: DataFrame, max_directions: int) -> dict[str, Basis]:
@@ -84,8 +101,7 @@ def _random_bases(vectors: DataFrame, max_directions: int) -> dict[str, Basis]:
         raise ValueError(f"the asset classes have over {_MAX_BASIS_CELLS} trading days together")
     random, bases = np.random.default_rng(0), {}
     for name, days in calendar.groupby("asset_class")["day"]:
-        wanted = len(days) if len(days) <= max_directions else _ITERATED_DIRECTIONS
-        width = min(wanted, max_directions, _MAX_BASIS_CELLS // len(calendar))
+        width = min(len(days), max_directions, _MAX_BASIS_CELLS // len(calendar))
         directions = np.linalg.qr(random.standard_normal((len(days), width))).Q
         bases[name] = Basis(np.sort(days.to_numpy()), directions)
     return bases

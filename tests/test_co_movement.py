@@ -91,6 +91,13 @@ def test_market_factor_iterates_when_the_calendar_outgrows_the_block(spark, herd
     assert_factors(factors, unit_vectors(herded_market))
 
 
+def test_market_factor_on_a_long_calendar_without_a_dominant_factor(spark, tmp_path):
+    closes = np.exp(np.random.default_rng(5).normal(0, 0.01, (300, 640)).cumsum(axis=1))
+    rows = [bar(day, close, symbol=f"S{index}") for (index, day), close in np.ndenumerate(closes)]
+    market = write_tables(tmp_path, bar_history=rows)
+    assert_factors(market_factors(MarketData(spark, market).bars()), unit_vectors(market))
+
+
 def test_pairs_are_all_true_and_nearly_complete(spark, market):
     links = true_links(unit_vectors(market))
     rows = SimilarityIndex(MarketData(spark, market).bars(), crowded_bucket=8).pairs().collect()
