@@ -2,10 +2,11 @@
 
 Four traits describe a snapshot: its price against the median of its hour, its volume, the pace of
 quoting in that hour, and how long it took to be stored. Each series' usual centre and spread of
-these traits come from quantiles, which the anomalies themselves cannot distort.
+these traits come from quantiles, which the anomalies themselves cannot distort. In a thin hour a
+wrong price would be its own median, so the day's median stands in, or else the series'.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import named
@@ -20,9 +21,13 @@ ANOMALY_SCORE = 8.0
 # The least spread assumed for each trait, so that a very steady series is not flagged for trifles.
 _LEAST_SPREAD = {"price": 0.002, "volume": 0.25, "pace": 0.5, "delay": 0.25}
 
+# The same for prices that are compared with the median of a whole day, or of the whole series.
+_DAY_DRIFT, _SERIES_DRIFT = 0.02, 0.05
+
 # The median, and one standard deviation either side of it if the trait were normal.
 _QUANTILES = [0.16, 0.5, 0.84]
 _SKETCH_ACCURACY = 200
+_LEAST_PRICES_FOR_MEDIAN = 5
 _HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
 
@@ -30,7 +35,8 @@ def score_snapshots(snapshots: DataFrame, anomaly_score: float = ANOMALY_SCORE)
     """Every snapshot with each trait's deviation ``<trait>_z`` and their joint ``score``.
 
     The score is the length of the vector of deviations and ``main_cause`` names the largest. A
-    snapshot is an anomaly from ``anomaly_score`` on, or if it lacks a time or a price.
+    snapshot is an anomaly from ``anomaly_score`` on, if it lacks a time or a price, or if its price
+    is not positive.
     """
     described = _with_traits(snapshots)
     quantiles = {
@@ -43,6 +49,8 @@ def score_snapshots(snapshots: DataFrame, anomaly_score: float = ANOMALY_SCORE)
     for trait, least_spread in _LEAST_SPREAD.items():
         usual = F.col(f"usual_{trait}")
         spread = F.greatest((usual[2] - usual[0]) / 2, F.lit(least_spread))
+        if trait == "price":
+            spread = F.greatest(spread, F.col("baseline.drift"))
         deviations[f"{trait}_z"] = (F.col(f"{trait}_trait") - usual[1]) / spread
         sizes[trait] = F.coalesce(F.abs(f"{trait}_z"), F.lit(0.0))
     score = F.sqrt(sum(size * size for size in sizes.values()))
@@ -50,14 +58,16 @@ def score_snapshots(snapshots: DataFrame, anomaly_score: float = ANOMALY_SCORE)
         *(F.struct(size.alias("size"), F.lit(name).alias("trait")) for name, size in sizes.items())
     )
     complete = is_usable_snapshot().eqNullSafe(True)
+    worthless = F.col("price") <= 0
+    cause = F.when(~complete, "incomplete").when(worthless, "price").otherwise(largest["trait"])
     return (
         profiles.attach(described, ["time", "price"])
         .select(*snapshots.columns, *named(deviations))
         .withColumns(
             {
                 "score": score,
-                "main_cause": F.when(complete, largest["trait"]).otherwise("incomplete"),
-                "is_anomaly": ~complete | (score >= anomaly_score),
+                "main_cause": cause,
+                "is_anomaly": ~complete | worthless | (score >= anomaly_score),
             }
         )
     )
@@ -70,13 +80,15 @@ def _with_traits(snapshots: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "hour")
         .agg(
             F.percentile_approx(positive("price"), 0.5, _SKETCH_ACCURACY).alias("hour_price"),
+            F.count(positive("price")).alias("hour_prices"),
             F.count("*").alias("hour_quotes"),
         )
     )
+    hours = hours.select(*SERIES, "hour", "hour_quotes", _baseline().alias("baseline"))
     delay_hours = (F.col("stored_at") - F.col("time")).cast("long") / 3600
     # The inverse hyperbolic sine acts like a logarithm but accepts zero and negative values.
     traits = {
-        "price_trait": finite("price") / F.col("hour_price") - 1,
+        "price_trait": finite("price") / F.col("baseline.price") - 1,
         "volume_trait": F.asinh(finite("volume")),
         "pace_trait": F.log("hour_quotes"),
         "delay_trait": F.asinh(delay_hours),
@@ -84,3 +96,19 @@ def _with_traits(snapshots: DataFrame) -> DataFrame:
     # The hour already splits a busy series, so no salt is needed.
     series_hours = Lookup(hours, [*SERIES, "hour"], salts=1)
     return series_hours.attach(timed, ["time", "price"], "left").withColumns(traits)
+
+
+def _baseline() -> Column:
+    """For a series' hour, the median ``price`` of the shortest period with enough prices."""
+
+    def period(price: Column, drift: float) -> Column:
+        return F.struct(price.alias("price"), F.lit(drift).alias("drift"))
+
+    day = Window.partitionBy(*SERIES, F.floor(F.col("hour") / 24))
+    of_hours = F.percentile_approx("hour_price", 0.5, _SKETCH_ACCURACY)
+    full_day = F.count("hour_price").over(day) >= _LEAST_PRICES_FOR_MEDIAN
+    return (
+        F.when(F.col("hour_prices") >= _LEAST_PRICES_FOR_MEDIAN, period(F.col("hour_price"), 0.0))
+        .when(full_day, period(of_hours.over(day), _DAY_DRIFT))
+        .otherwise(period(of_hours.over(Window.partitionBy(*SERIES)), _SERIES_DRIFT))
+    )

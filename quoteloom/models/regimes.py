@@ -9,19 +9,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quoteloom.operators.indicators import timeline
 from quoteloom.operators.returns import with_log_returns
 from quoteloom.schemas import DOUBLE, SERIES, record
 
-# A longer series is fitted in equal stretches of at most this many bars, about eight years.
-MAX_STRETCH_BARS = 2048
+# A fit ends when a step raises the logarithm of its posterior probability by less than this.
+TOLERANCE = 1e-9
 
-_FIT_STEPS = 15
-_SERIES_PER_FIT = 512
+# Bounds the bars of the series that a task fits side by side.
+_BARS_PER_FIT = 500_000
 _LEAST_VARIANCE = 1e-12
 
 # Imagined earlier observations, which keep a short series from switching on noise: regimes last
@@ -33,12 +32,9 @@ _PRIOR_BARS = 5.0
 
 def label_regimes(bars: DataFrame) -> DataFrame:
     """Each bar's ``regime``, the chance ``p_turbulent``, and that regime's daily volatility."""
-    whole_series = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = F.ceil(F.count("*").over(whole_series) / MAX_STRETCH_BARS)
     packed = (
         with_log_returns(bars)
-        .withColumn("stretch", F.ceil(F.cume_dist().over(timeline()) * stretches))
-        .groupBy(*SERIES, "stretch")
+        .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("time", "log_return"))).alias("bars"))
         .select(*SERIES, "bars.time", "bars.log_return")
     )
@@ -57,8 +53,9 @@ def label_regimes(bars: DataFrame) -> DataFrame:
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _SERIES_PER_FIT):
-            series = batch.slice(start, _SERIES_PER_FIT)
+        step = _BARS_PER_FIT // int(batch["log_return"].value_lengths().to_numpy().max()) + 1
+        for start in range(0, batch.num_rows, step):
+            series = batch.slice(start, step)
             lengths = series["log_return"].value_lengths().to_numpy()
             present = np.arange(lengths.max()) < lengths[:, None]
             returns = np.full(present.shape, np.nan)
@@ -73,41 +70,65 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fit_regimes(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit each column of ``returns`` (time by series, NaN where there is none).
+def fit_regimes(returns: np.ndarray, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
+    """Fit each column of ``returns`` (time by series, NaN where there is none) until it settles.
 
     Gives the chance of turbulence by time and series, and the variances by state and series.
     """
     seen = ~np.isnan(returns)[:, None, :]
     squares = np.ascontiguousarray(np.nan_to_num(returns) ** 2)[:, None, :]
     overall = squares.sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
-    prior = variances = _PRIOR_VARIANCE_FACTORS[:, None] * overall
-    switches = np.zeros((2, 2, returns.shape[1]))
-    for _ in range(_FIT_STEPS):
-        transitions = switches + _PRIOR_TRANSITIONS[:, :, None]
-        transitions /= transitions.sum(axis=1, keepdims=True)
-        floored = np.maximum(variances, _LEAST_VARIANCE)
-        log_density = -0.5 * (squares / floored + np.log(floored)) * seen
-        evidence = np.exp(log_density - log_density.max(axis=1, keepdims=True))
-        states, switches = _forward_backward(evidence, transitions, seen)
-        weights = states * seen
-        spread = (weights * squares).sum(axis=0) + _PRIOR_BARS * prior
-        variances = np.sort(spread / (weights.sum(axis=0) + _PRIOR_BARS), axis=0)
+    prior = _PRIOR_VARIANCE_FACTORS[:, None] * overall
+    variances, switches = prior.copy(), np.zeros((2, 2, returns.shape[1]))
+    chances, fit = np.zeros(returns.shape), np.full(returns.shape[1], -np.inf)
+    unsettled = np.arange(returns.shape[1])
+    while len(unsettled):
+        own = (part.take(unsettled, -1) for part in (squares, seen, prior, variances, switches))
+        reached, *estimates = _improve(*own)
+        chances[:, unsettled], variances[:, unsettled], switches[:, :, unsettled] = estimates
+        gain, fit[unsettled] = reached - fit[unsettled], reached
+        unsettled = unsettled[gain >= tolerance]
+    chances = np.where(variances[1] >= variances[0], chances, 1 - chances).clip(0, 1)
     # A series that never moves has nothing turbulent about it.
-    return states[:, 1] * (overall > _LEAST_VARIANCE), variances
+    return chances * (overall > _LEAST_VARIANCE), np.sort(variances, axis=0)
+
+
+def _improve(
+    squares: np.ndarray,
+    seen: np.ndarray,
+    prior: np.ndarray,
+    variances: np.ndarray,
+    switches: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """The log posterior and second state's chances of a model, and the next model's estimates."""
+    transitions = switches + _PRIOR_TRANSITIONS[:, :, None]
+    transitions /= transitions.sum(axis=1, keepdims=True)
+    floored = np.maximum(variances, _LEAST_VARIANCE)
+    log_density = -0.5 * (squares / floored + np.log(floored)) * seen
+    peak = log_density.max(axis=1, keepdims=True)
+    states, switches, log_evidence = _forward_backward(np.exp(log_density - peak), transitions, seen)
+    log_prior = (_PRIOR_TRANSITIONS[:, :, None] * np.log(transitions)).sum(axis=(0, 1))
+    log_prior -= 0.5 * _PRIOR_BARS * (prior / floored + np.log(floored)).sum(axis=0)
+    weights = states * seen
+    spread = (weights * squares).sum(axis=0) + _PRIOR_BARS * prior
+    variances = spread / (weights.sum(axis=0) + _PRIOR_BARS)
+    return log_evidence + peak.sum(axis=(0, 1)) + log_prior, states[:, 1], variances, switches
 
 
 def _forward_backward(
     evidence: np.ndarray, transitions: np.ndarray, seen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """State probabilities by time, state and series, and expected counts of each transition."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State probabilities by time, state and series, expected transitions, and log likelihoods."""
     forward, backward = evidence.copy(), evidence.copy()
+    scales = np.ones_like(evidence[:, 0])
     for time in range(1, len(evidence)):
         forward[time] *= (forward[time - 1][:, None] * transitions).sum(axis=0)
-        forward[time] /= forward[time].sum(axis=0)
+        scales[time] = forward[time].sum(axis=0)
+        forward[time] /= scales[time]
         backward[-1 - time] *= (backward[-time] * transitions).sum(axis=1)
         backward[-1 - time] /= backward[-1 - time].sum(axis=0)
     pairs = forward[:-1, :, None] * transitions * backward[1:, None]
     pairs /= pairs.sum(axis=(1, 2), keepdims=True)
     first = backward[:1] / backward[:1].sum(axis=1, keepdims=True)
-    return np.concatenate([first, pairs.sum(axis=1)]), (pairs * seen[1:, None]).sum(axis=0)
+    states = np.concatenate([first, pairs.sum(axis=1)])
+    return states, (pairs * seen[1:, None]).sum(axis=0), np.log(scales).sum(axis=0)

@@ -11,7 +11,7 @@ from quoteloom.functions.times import time_literal
 from quoteloom.models import burst_warning, next_bar
 from quoteloom.models.anomalies import score_snapshots
 from quoteloom.models.peer_groups import RANKS, assign_peer_groups
-from quoteloom.models.regimes import MAX_STRETCH_BARS, label_regimes
+from quoteloom.models.regimes import TOLERANCE, fit_regimes, label_regimes
 from quoteloom.operators.ticks import parse_ticks
 from quoteloom.queries import forecasts, screens, snapshots, sql
 from quoteloom.schemas import DOUBLE, RATIOS, SERIES, SNAPSHOT, STORED_BAR, TEXT, record, uniform
@@ -142,7 +142,7 @@ def test_equal_companies_share_a_group_and_no_group_is_empty(spark, tmp_path, di
 
 def test_planted_regimes_are_recovered(spark):
     random, planted, rows = np.random.default_rng(4), {}, []
-    for symbol, length, scale in (("long", MAX_STRETCH_BARS + 400, 0.01), ("short", 240, 0.0005)):
+    for symbol, length, scale in (("long", 3000, 0.01), ("short", 240, 0.0005)):
         planted[symbol] = np.arange(length) // 40 % 3 == 1
         closes = np.exp(random.normal(0, scale * np.where(planted[symbol], 4, 1)).cumsum())
         rows += [bar(day, close, symbol=symbol, exchange=None) for day, close in enumerate(closes)]
@@ -154,11 +154,30 @@ def test_planted_regimes_are_recovered(spark):
     by_symbol = dict(iter(labels.groupby("symbol")))
     for symbol, turbulent in planted.items():
         assert ((by_symbol[symbol].regime == "turbulent") == turbulent).mean() > 0.9
+    assert by_symbol["long"].regime_volatility.nunique() == 2
     volatility = by_symbol["long"].groupby("regime").regime_volatility.mean()
     assert volatility.to_dict() == pytest.approx({"calm": 0.01, "turbulent": 0.04}, rel=0.15)
     assert list(pd.concat([by_symbol["flat"], by_symbol["single"]]).regime) == ["calm"] * 31
 
 
+def test_regimes_depend_neither_on_further_steps_nor_on_other_series():
+    random = np.random.default_rng(6)
+    returns = random.standard_t(6, (300, 40)) * 0.01
+    returns[random.random(returns.shape) < 0.02] = np.nan
+    chances, _ = fit_regimes(returns)
+    assert ((chances > 0.5) == (fit_regimes(returns, TOLERANCE / 1000)[0] > 0.5)).all()
+    assert chances[:, :1] == pytest.approx(fit_regimes(returns[:, :1])[0], abs=1e-4)
+
+
+def test_a_wrong_price_is_found_even_if_it_is_alone_in_its_hour_or_day(spark):
+    hourly = [snapshot(3600 * hour, 100 + hour % 5 / 10) for hour in range(40)]
+    lone = [snapshot(3600 * 41, 1000.0), snapshot(3600 * 43, 0.0), snapshot(0, 10.0, day=5)]
+    never_priced = snapshot(0, 0.0, symbol="ZERO")
+    scores = score_snapshots(local_frame(spark, [*hourly, *lone, never_priced], SNAPSHOT))
+    found = rows_of(scores.where("is_anomaly"), "main_cause", "price")
+    assert found == [("price", price) for price in (0, 0, 10, 1000)]
+
+
 def test_planted_anomalies_are_found_and_explained(spark):
     random = np.random.default_rng(9)
     usual = [
