@@ -23,13 +23,15 @@ def run_screener(
     day: date | None = None,
     symbols: Sequence[str] | None = None,
 ) -> None:
-    """Screen the newest download in the ISO week of ``day`` and replace that week's matches.
+    """Screen the newest download in the week folder of ``day`` and replace that folder's matches.
 
-    ``day`` defaults to today; ``symbols`` narrows the run to a list of companies.
+    A week over New Year has a folder in either year. ``day`` defaults to today; ``symbols`` narrows
+    the run to a list of companies.
     """
     day = day or utc_now().date()
-    monday = day - timedelta(days=day.weekday())
-    week = sheet_rows.where(F.col("fetched_on").between(monday, monday + timedelta(days=6)))
+    nearby = (day + timedelta(days=offset) for offset in range(-6, 7))
+    days = [other for other in nearby if week_folder(other) == week_folder(day)]
+    week = sheet_rows.where(F.col("fetched_on").between(days[0], days[-1]))
     if symbols is not None:
         week = week.where(F.col("symbol").isin(list(symbols)))
     fetched_on = week.agg(F.max("fetched_on")).first()[0] or day
@@ -48,7 +50,7 @@ def run_screener(
             log.info("%d of %d companies are left after %s", companies, candidates, threshold)
         matches = ratios.where(usable & screen.passes())
         warehouse.screener.replace_folders(
-            matches.withColumns(week_folder_columns("fetched_on")), scope=[week_folder(fetched_on)]
+            matches.withColumns(week_folder_columns("fetched_on")), scope=[week_folder(day)]
         )
 
 

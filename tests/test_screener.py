@@ -1,5 +1,5 @@
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from quoteloom.operators.fundamentals import newest_ratios
 from quoteloom.plans import screener
@@ -61,6 +61,16 @@ def test_the_weekly_job_reports_each_step_and_replaces_its_week(spark, warehouse
     assert warehouse.screener.read().isEmpty()
 
 
+def test_each_part_of_a_week_over_new_year_is_screened_into_its_own_folder(spark, warehouse):
+    days = {"OLD": date(2026, 12, 29), "NEW": date(2027, 1, 1)}
+    rows = [row for name, day in days.items() for row in sheet(name, ("P/E", ["5"]), fetched_on=day)]
+    sheets, screen = local_frame(spark, rows, RATIO_SHEET), screen_of(pe_ratio={"value": 20})
+    for day in days.values():
+        screener.run_screener(sheets, screen, warehouse, day)
+    stored = rows_of(warehouse.screener.read(), "year", "week", "symbol")
+    assert stored == [("2026", "53", "OLD"), ("2027", "53", "NEW")]
+
+
 def test_a_later_download_without_matches_clears_its_week(spark, warehouse):
     screens, rows = [screen_of(pe_ratio={"value": 20})], []
     for days_on, price_earnings, weeks in ((-7, "5", 1), (0, "5", 2), (3, "50", 1)):
