@@ -26,7 +26,7 @@ def with_age(bars: DataFrame) -> DataFrame:
     )
 
 
-def summarize(aged_bars: DataFrame) -> DataFrame:
+def summarize(aged_bars: DataFrame, *more_aggregates: Column) -> DataFrame:
     """One summary per series from the result of :func:`with_age`."""
     age, change = F.col("age"), F.col("change")
     latest_bar = {name: F.max(F.when(age == 0, F.col(name))) for name in ("time", *OHLCV)}
@@ -41,6 +41,7 @@ def summarize(aged_bars: DataFrame) -> DataFrame:
         F.min_by("close", "time").alias("first_close"),
         F.sort_array(recent)["close"].alias("recent_closes"),
         *named(leads),
+        *more_aggregates,
     )
 
 

@@ -8,7 +8,7 @@ at which bars were written instead, so late and restated bars count as in a full
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quoteloom.functions.indicators import LONGEST_SPAN
@@ -16,7 +16,7 @@ from quoteloom.functions.times import day_folder, day_folder_columns, time_liter
 from quoteloom.operators import summaries
 from quoteloom.operators.bars import priced_bars
 from quoteloom.operators.joins import Lookup, join_null_safe
-from quoteloom.schemas import SERIES
+from quoteloom.schemas import OHLCV, SERIES
 from quoteloom.scratch import cached
 from quoteloom.sources.bars import BarStore
 from quoteloom.sources.tables import AtomicTable
@@ -34,28 +34,30 @@ def run_technical(
     stops halfway is simply repeated from the old one.
     """
     day = day or utc_now().date()
-    if full_recompute:
-        history = priced_bars(bars.read())
-    else:
-        history = working_set(bars, warehouse.checkpoint)
-    with cached(summaries.with_age(history)) as aged:
-        latest = summaries.with_latest_indicators(summaries.summarize(aged))
+    mark = None if full_recompute else _high_water_mark(warehouse.checkpoint)
+    history = _history(bars, warehouse.checkpoint, mark)
+    is_new = F.lit(True) if mark is None else F.col("time") > time_literal(mark)
+    recent = F.when(F.col("age") < LONGEST_SPAN, F.struct("time", *OHLCV))
+    summary = summaries.summarize(
+        summaries.with_age(history),
+        F.collect_list(recent).alias("recent_bars"),
+        F.count_if(is_new).alias("new_bars"),
+    )
+    with cached(summary):
+        latest = summaries.with_latest_indicators(summary)
         dated = latest.withColumns(day_folder_columns(F.lit(day)))
         warehouse.indicators.replace_folders(dated, scope=[day_folder(day)])
-        warehouse.checkpoint.replace(_recent(aged))
+        totals = Observation()
+        counted = summary.observe(totals, F.sum("new_bars").alias("new_bars"))
+        warehouse.checkpoint.replace(counted.select(*SERIES, F.inline("recent_bars")))
+    if mark is not None:
+        log.info("%d bars are newer than the checkpoint of %s", totals.get["new_bars"], mark)
     log.info("stored the indicators of %s and a new checkpoint", day)
 
 
 def working_set(bars: BarStore, checkpoint: AtomicTable) -> DataFrame:
     """The checkpoint plus the bars newer than all of it; every bar if it is missing or empty."""
-    kept = checkpoint.read()
-    high_water_mark = kept.agg(F.max("time")).first()[0]
-    if high_water_mark is None:
-        log.info("no checkpoint at %s; reading all bars", checkpoint.path)
-        return priced_bars(bars.read())
-    newer = priced_bars(bars.after(high_water_mark))
-    log.info("%d bars are newer than the checkpoint of %s", newer.count(), high_water_mark)
-    return kept.unionByName(newer)
+    return _history(bars, checkpoint, _high_water_mark(checkpoint))
 
 
 def next_checkpoint(bars: BarStore, checkpoint: AtomicTable) -> DataFrame:
@@ -114,6 +116,19 @@ def update_exactly(bars: BarStore, warehouse: Warehouse, as_of: datetime | None
         )
 
 
+def _high_water_mark(checkpoint: AtomicTable) -> datetime | None:
+    mark = checkpoint.read().agg(F.max("time")).first()[0]
+    if mark is None:
+        log.info("no checkpoint at %s; reading all bars", checkpoint.path)
+    return mark
+
+
+def _history(bars: BarStore, checkpoint: AtomicTable, mark: datetime | None) -> DataFrame:
+    if mark is None:
+        return priced_bars(bars.read())
+    return checkpoint.read().unionByName(priced_bars(bars.after(mark)))
+
+
 def _recent(aged_bars: DataFrame) -> DataFrame:
     """As many bars per series as the longest average needs."""
     return aged_bars.where(F.col("age") < LONGEST_SPAN)
