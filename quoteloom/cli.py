@@ -4,6 +4,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,12 @@ _TABLE_JOBS = {
     "unique-ticks": landing.DeduplicationJob,
     "live-bars": live_tables.LiveBarJob,
     "latest-quotes": live_tables.LatestQuoteJob,
+    "silences": monitoring.SilenceJob,
+}
+_WAITING_JOBS = {
     "hourly-movers": live_tables.HourlyMoverJob,
     "feed-health": monitoring.FeedHealthJob,
-    "silences": monitoring.SilenceJob,
+    "late-messages": landing.LateMessageJob,
 }
 _RULE_JOBS = ("price-alerts", "watch-alerts", "confirmed-bursts")
 _ALERT_JOBS = (*_RULE_JOBS, "bursts", "event-time-bursts", "band-breaches")
@@ -56,6 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "stream" and not args.rules and set(args.jobs) & set(_RULE_JOBS):
         parser.error(f"{', '.join(_RULE_JOBS)} need --rules")
+    if args.command == "screener" and not ScreenerSettings.load(args.settings).thresholds:
+        parser.error("screener needs --settings with thresholds, or every company would match")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -149,13 +155,16 @@ def _end_of_day(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run streaming jobs side by side; broken messages are always set aside as well."""
+    """Run streaming jobs side by side; broken and too late messages are set aside as well."""
     names = dict.fromkeys([*args.jobs, "dead-letters"])
     jobs = [_stream_job(spark, name, args) for name in names]
     if args.replay:
         replay_messages(Table(spark, args.replay, schemas.MESSAGE).required().read(), *jobs)
-    else:
-        _run_live(jobs, _live_messages(spark, args), args)
+        return
+    may_drop = not args.wall_clock and any(job.waits_for_clock for job in jobs)
+    if may_drop and "late-messages" not in names:
+        jobs.append(_stream_job(spark, "late-messages", args))
+    _run_live(jobs, _live_messages(spark, args), args)
 
 
 def _follow_bars(spark: SparkSession, args: Namespace) -> None:
@@ -206,9 +215,13 @@ def _stream_job(spark: SparkSession, name: str, args: Namespace) -> StreamJob:
     folder = f"{args.warehouse}/streams/{name}"
     if name in _TABLE_JOBS:
         return _TABLE_JOBS[name](spark, folder)
+    wait = {"lateness_s": args.lateness} if args.lateness else {}
+    if name in _WAITING_JOBS:
+        return _WAITING_JOBS[name](spark, folder, **wait)
     url, chat_id = os.environ.get("ALERT_CHAT_URL"), os.environ.get("ALERT_CHAT_ID")
     outlet = Outlet(ChatReceiver(url, chat_id) if url and chat_id else None, args.echo)
-    alert, burst = AlertSettings.load(args.alert_settings), BurstSettings.load(args.burst_settings)
+    alert = AlertSettings.load(args.alert_settings)
+    burst = replace(BurstSettings.load(args.burst_settings), **wait)
     if name == "bursts":
         return bursts.BurstJob(spark, folder, burst, outlet)
     if name == "event-time-bursts":
@@ -302,7 +315,7 @@ def _trigger_options(options: ArgumentParser) -> None:
 
 
 def _stream_options(options: ArgumentParser) -> None:
-    names = [*_ALERT_JOBS, *_TABLE_JOBS]
+    names = [*_ALERT_JOBS, *_TABLE_JOBS, *_WAITING_JOBS]
     options.add_argument("jobs", nargs="+", choices=names, metavar="JOB", help=", ".join(names))
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--brokers", help="Kafka bootstrap servers")
@@ -310,6 +323,7 @@ def _stream_options(options: ArgumentParser) -> None:
     source.add_argument("--replay", help="archived message table; the jobs end with it")
     options.add_argument("--topics", nargs="+", default=feed.TOPICS, help="Kafka topics")
     options.add_argument("--wall-clock", action="store_true", help="time by this machine's clock")
+    options.add_argument("--lateness", type=int, help="seconds that windows wait for messages")
     options.add_argument("--rules", help="JSON list of alert rules")
     options.add_argument("--alert-settings", help="JSON file with the price alerts' settings")
     options.add_argument("--burst-settings", help="JSON file with the burst settings")

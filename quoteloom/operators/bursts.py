@@ -6,11 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import TOLERANCE, positive
-from quoteloom.functions.times import seconds
+from quoteloom.functions.times import epoch_millis, seconds
 from quoteloom.operators.cooldown import apply_cooldown
+from quoteloom.schemas import DOUBLE, LONG, TEXT, TIME, record
 from quoteloom.scratch import materialize
 from quoteloom.settings import BurstSettings
 
+BURST = record(
+    symbol=TEXT,
+    window_start=TIME,
+    window_end=TIME,
+    window_start_ms=LONG,
+    window_end_ms=LONG,
+    price_count=LONG,
+    std_dev=DOUBLE,
+    mean_price=DOUBLE,
+)
+
+_REPORTED_DECIMALS = 6
+_NOISE_FREE_DECIMALS = 9
+
 
 def price_windows(
     ticks: DataFrame, time: str, settings: BurstSettings, *more_aggregates: Column
@@ -50,7 +65,23 @@ def arrival_windows(
 def burst_alerts(ticks: DataFrame, settings: BurstSettings = BurstSettings()) -> DataFrame:
     """The bursts that the live job would have reported for these ticks."""
     bursts = materialize(arrival_windows(ticks, settings).where(is_burst(settings)), "bursts")
-    return apply_cooldown(bursts, ["symbol"], "window_start", settings.cooldown_ms)
+    fired = apply_cooldown(bursts, ["symbol"], "window_start", settings.cooldown_ms)
+    return rounded_for_report(with_bounds_in_millis(fired)).select(BURST.names)
+
+
+def with_bounds_in_millis(windows: DataFrame) -> DataFrame:
+    """Add ``window_start_ms`` and ``window_end_ms``."""
+    bounds = ("window_start", "window_end")
+    return windows.withColumns({f"{bound}_ms": epoch_millis(bound) for bound in bounds})
+
+
+def rounded_for_report(bursts: DataFrame) -> DataFrame:
+    """The bursts with their statistics rounded as alerts state them."""
+    # A mean of decimal prices can lie exactly between two results. Removing the noise of the sum
+    # first makes such a tie go the same way in whatever order the prices were added.
+    mean = F.round(F.round("mean_price", _NOISE_FREE_DECIMALS), _REPORTED_DECIMALS)
+    deviation = F.round("std_dev", _REPORTED_DECIMALS)
+    return bursts.withColumns({"std_dev": deviation, "mean_price": mean})
 
 
 def episodes(ticks: DataFrame, settings: BurstSettings = BurstSettings()) -> DataFrame:

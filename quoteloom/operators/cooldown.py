@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import floor_divide
@@ -19,11 +19,17 @@ from quoteloom.operators.joins import Lookup
 from quoteloom.operators.ordering import first_per_key
 from quoteloom.scratch import materialize
 
+HOT_KEY_SETTING = "spark.quoteloom.cooldown.hotKeyEvents"
 HOT_KEY_EVENTS = 500_000
 _COOLDOWNS_PER_BLOCK = 8
 _LONG_AGO = -(2**62)
 
 
+def hot_key_limit(spark: SparkSession) -> int:
+    """How many events of one key a task may be given."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_EVENTS)))
+
+
 def firing_positions(keys: np.ndarray, times: np.ndarray, cooldown: np.ndarray | int) -> list[int]:
     """The positions that fire among events sorted by key and time.
 
@@ -56,13 +62,15 @@ def apply_cooldown(
     time: str,
     cooldown_ms: Column | int,
     tie_break: Sequence[str] = (),
-    hot_key_events: int = HOT_KEY_EVENTS,
+    hot_key_events: int | None = None,
 ) -> DataFrame:
     """The events that fire: those at least ``cooldown_ms`` after their key's last firing.
 
     ``cooldown_ms`` may be an expression over the keys. ``tie_break`` orders events of one instant.
     ``events`` is read more than once, so pass a stored table if it is costly to compute.
     """
+    if hot_key_events is None:
+        hot_key_events = hot_key_limit(events.sparkSession)
     cooldown = F.lit(cooldown_ms).cast("long") * MICROS_PER_MILLI
     timed = with_cooldown_clock(events.where(cooldown > 0), keys, time)
     timed = timed.withColumns({"_cooldown": cooldown, "_block": F.lit(0).cast("long")})

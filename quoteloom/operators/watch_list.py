@@ -7,14 +7,17 @@ symbol's values, and jump through them from firing to firing.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.comparisons import COMPARISONS, compare
-from quoteloom.functions.times import MICROS_PER_MILLI, epoch_micros
+from quoteloom.functions.numbers import floor_divide
+from quoteloom.functions.times import MICROS_PER_MILLI, MICROS_PER_SECOND, epoch_micros
+from quoteloom.operators.cooldown import hot_key_limit
 from quoteloom.operators.rules import COOLDOWN_KEY, RuleBook
 from quoteloom.schemas import DOUBLE, LONG, TEXT, record
 from quoteloom.session import shuffle_width
@@ -26,6 +29,20 @@ _FIRED_RULE = record(rule_id=LONG, operator=TEXT, threshold=DOUBLE, message=TEXT
 _SHARDS_PER_PARTITION = 8
 
 
+def time_slices(values: DataFrame) -> list[DataFrame]:
+    """The values in consecutive spans of time, in each of which a task can hold any symbol's.
+
+    Spans end at full seconds. All but a long backlog of a very busy symbol is a single span.
+    """
+    limit = max(hot_key_limit(values.sparkSession), 1)
+    second = floor_divide(epoch_micros("received_at"), MICROS_PER_SECOND)
+    so_far = F.sum("count").over(Window.partitionBy(*_WATCHED).orderBy("second"))
+    counts = values.groupBy(*_WATCHED, second.alias("second")).count().withColumn("so_far", so_far)
+    overflows = counts.where(F.col("so_far") % limit < F.col("count")).select("second").distinct()
+    bounds = [-(2**62), *sorted(row.second for row in overflows.collect()), 2**62]
+    return [values.where((second >= start) & (second < end)) for start, end in pairwise(bounds)]
+
+
 def due_rules(
     values: DataFrame, book: RuleBook, last_fired: DataFrame, cooldown_ms: int
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from quoteloom.streaming.landing import DeadLetterJob
 from quoteloom.streaming.replay import replay_messages
 
 _STATISTICS = ("price_count", "std_dev", "mean_price")
+_ALERT_COLUMNS = ("symbol", "window_start_ms", "window_end_ms", *_STATISTICS)
 
 
 def volatility_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def volatility_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = BurstJob(spark, scratch_path(spark, "bursts"))
     dead_letters = DeadLetterJob(spark, scratch_path(spark, "dead-letters"))
     replay_messages(MarketData(spark, data_dir).message_log(), job, dead_letters)
-    return job.read().select("symbol", "window_start_ms", "window_end_ms", *_STATISTICS)
+    return job.read().select(*_ALERT_COLUMNS)
 
 
 def burst_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def confirmed_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's bursts for the whole log in one batch, to rebuild a lost alert history."""
-    return bursts.burst_alerts(parse_ticks(MarketData(spark, data_dir).messages()))
+    ticks = parse_ticks(MarketData(spark, data_dir).messages())
+    return bursts.burst_alerts(ticks).select(*_ALERT_COLUMNS)
 
 
 def sliding_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

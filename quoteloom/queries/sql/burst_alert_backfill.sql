@@ -1,3 +1 @@
-SELECT * FROM {{sliding_price_stats}} AS stats
-SEMI JOIN {{volatility_burst_stream}} AS alert
-  ON alert.symbol = stats.symbol AND alert.window_start_ms = epoch_ms(stats.window_start)
+SELECT * FROM {{volatility_burst_stream}}

@@ -9,33 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quoteloom.functions.alert_text import burst_text
-from quoteloom.functions.times import epoch_millis, from_instant, seconds, to_instant
-from quoteloom.operators.bursts import is_burst, price_windows
+from quoteloom.functions.times import from_instant, seconds, to_instant
+from quoteloom.operators.bursts import (
+    BURST,
+    is_burst,
+    price_windows,
+    rounded_for_report,
+    with_bounds_in_millis,
+)
 from quoteloom.operators.rules import COOLDOWN_KEY, MATCH_ORDER, RuleBook
 from quoteloom.operators.ticks import parse_messages
-from quoteloom.schemas import DOUBLE, LONG, TEXT, TIME, record
+from quoteloom.schemas import LONG, record
 from quoteloom.settings import AlertSettings, BurstSettings
 from quoteloom.streaming.cooldown import StreamCooldown
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.monitoring import parse_and_count
-from quoteloom.streaming.price_alerts import rule_cooldown
 from quoteloom.streaming.sinks import AlertSink, Outlet
 
-BURST = record(
-    symbol=TEXT,
-    window_start=TIME,
-    window_end=TIME,
-    window_start_ms=LONG,
-    window_end_ms=LONG,
-    price_count=LONG,
-    std_dev=DOUBLE,
-    mean_price=DOUBLE,
-)
 CONFIRMED_BURST = record(BURST, price_alerts=LONG, first_message_id=LONG, first_rule_id=LONG)
 
-_REPORTED_DECIMALS = 6
-_NOISE_FREE_DECIMALS = 9
-
 
 class BurstJob(StreamJob):
     """Raises an alert when the prices that arrive for a symbol within a window scatter widely."""
@@ -56,7 +48,7 @@ class BurstJob(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         ticks = parse_and_count(self._on_arrival_clock(source))
-        return self._sink.writer(_rounded(self._fired_bursts(ticks)))
+        return self._sink.writer(rounded_for_report(self._fired_bursts(ticks)))
 
     def read(self) -> DataFrame:
         return self._sink.read()
@@ -75,8 +67,7 @@ class BurstJob(StreamJob):
             .drop("window", "low", "high")
         )
         cooldown = StreamCooldown(["symbol"], "window_start", self._settings.cooldown_ms)
-        in_millis = {f"{end}_ms": epoch_millis(end) for end in ("window_start", "window_end")}
-        return cooldown.apply_chained(bursts).withColumns(in_millis)
+        return with_bounds_in_millis(cooldown.apply(bursts, self.state_shards()))
 
 
 class EventTimeBurstJob(BurstJob):
@@ -131,13 +122,14 @@ class ConfirmedBurstJob(BurstJob):
     ) -> None:
         super().__init__(spark, folder, settings, outlet)
         self._rules = RuleBook(rules)
-        self._rule_cooldown = rule_cooldown(alert_settings)
+        cooldown_ms = (alert_settings or AlertSettings()).cooldown_ms
+        self._rule_cooldown = StreamCooldown(COOLDOWN_KEY, "received_at", cooldown_ms, MATCH_ORDER)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         ticks = parse_messages(self._on_arrival_clock(source))
         alert_id = ["received_at", *MATCH_ORDER]
         matches = self._rules.match_ticks(ticks).select(*COOLDOWN_KEY, *alert_id, "clock")
-        alerts = self._rule_cooldown.apply_chained(matches, event_time="clock")
+        alerts = self._rule_cooldown.apply(matches, self.state_shards(), event_time="clock")
         both = ticks.select("symbol", "clock", "price").unionByName(
             alerts.select("symbol", "clock", F.struct(*alert_id).alias("alert")),
             allowMissingColumns=True,
@@ -148,12 +140,4 @@ class ConfirmedBurstJob(BurstJob):
             for name in MATCH_ORDER
         ]
         bursts = self._fired_bursts(both, F.count("alert").alias("price_alerts"), *firsts)
-        return self._sink.writer(_rounded(bursts.where("price_alerts > 0")))
-
-
-def _rounded(bursts: DataFrame) -> DataFrame:
-    # A mean of decimal prices can lie exactly between two results. Removing the noise of the sum
-    # first makes such a tie go the same way in whatever order the prices were added.
-    mean = F.round(F.round("mean_price", _NOISE_FREE_DECIMALS), _REPORTED_DECIMALS)
-    deviation = F.round("std_dev", _REPORTED_DECIMALS)
-    return bursts.withColumns({"std_dev": deviation, "mean_price": mean})
+        return self._sink.writer(rounded_for_report(bursts.where("price_alerts > 0")))

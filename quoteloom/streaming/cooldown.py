@@ -1,27 +1,22 @@
-"""Cooldowns on a stream, with the last firing of each key in Spark's state store.
-
-Calling Python once per key would cost more than the work itself, so keys are hashed into a fixed
-number of shards and a shard's events are decided together. A shard sees one micro-batch at a
-time, whose size the sources limit, and remembers only the keys that fired recently.
-"""
+"""Cooldowns on a stream: in a table for single ticks, in Spark's state store between windows."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import TimerValues
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from quoteloom.functions.times import MICROS_PER_MILLI, MICROS_PER_SECOND
-from quoteloom.operators.cooldown import firing_positions, with_cooldown_clock
-from quoteloom.schemas import LONG, TEXT, record
-
-# Part of the state's layout: changing it needs a new checkpoint.
-SHARDS = 128
+from quoteloom.operators.cooldown import apply_cooldown, firing_positions, with_cooldown_clock
+from quoteloom.operators.joins import Lookup
+from quoteloom.schemas import LONG, TEXT, TIME, record
+from quoteloom.scratch import materialize
+from quoteloom.sources.tables import AtomicTable
 
 # How long a finished cooldown is remembered, in case a broker partition lags behind the others.
 GRACE_MICROS = 3600 * MICROS_PER_SECOND
@@ -30,37 +25,56 @@ _STATE = record(keys=ArrayType(TEXT), fired_at=ArrayType(LONG))
 ShardState = tuple[Sequence[str], Sequence[int]]
 
 
+class StoredCooldown:
+    """A cooldown by ``received_at`` over micro-batches, with the recent firings in a table.
+
+    Each micro-batch is decided like an archive, so a hot key is split by time over many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: StructType, cooldown_ms: int) -> None:
+        self.last_fired = AtomicTable(spark, path, record(keys, fired_at=TIME))
+        self.cooldown_ms = cooldown_ms
+        self._keys = keys.names
+
+    def fire(self, events: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        """The events of a micro-batch that fire."""
+        if self.cooldown_ms and self.last_fired.version() >= 0:
+            ready_at = F.col("fired_at") + F.lit(timedelta(milliseconds=self.cooldown_ms))
+            known = Lookup(self.last_fired.read(), self._keys).attach(events, tie_break, "left")
+            is_due = F.col("fired_at").isNull() | (F.col("received_at") >= ready_at)
+            events = known.where(is_due).drop("fired_at")
+        due = materialize(events, "due")
+        return apply_cooldown(due, self._keys, "received_at", self.cooldown_ms, tie_break)
+
+    def remembering(self, last_fired: DataFrame, fired: DataFrame) -> DataFrame:
+        """The rows of ``last_fired`` brought up to date, without those that are long over."""
+        firings = last_fired.unionByName(fired.selectExpr(*self._keys, "received_at AS fired_at"))
+        newest = firings.agg(F.max("fired_at")).scalar()
+        memory = F.lit(timedelta(milliseconds=self.cooldown_ms, microseconds=GRACE_MICROS))
+        recent = firings.where(F.col("fired_at") >= newest - memory)
+        return recent.groupBy(*self._keys).agg(F.max("fired_at").alias("fired_at"))
+
+
 @dataclass(frozen=True)
 class StreamCooldown:
-    """Lets an event pass unless its ``keys`` fired under ``cooldown_ms`` before its ``time``."""
+    """Lets an event pass unless its ``keys`` fired under ``cooldown_ms`` before its ``time``.
+
+    Calling Python once per key would cost more than the work itself, so keys are hashed into
+    ``shards``, whose events are decided together. Their number is part of the checkpoint.
+    """
 
     keys: Sequence[str]
     time: str
     cooldown_ms: int
     tie_break: Sequence[str] = ()
 
-    def apply(self, events: DataFrame) -> DataFrame:
-        """The events that fire, where the cooldown is the query's only stateful step."""
-
-        def on_shard(
-            _: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            fired, remembered = self.decide(chunks, state.getOption)
-            state.update(remembered)
-            yield fired
-
-        return self._sharded(events).applyInPandasWithState(
-            on_shard, events.schema, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-
-    def apply_chained(self, events: DataFrame, event_time: str = "") -> DataFrame:
-        """Like :meth:`apply`, before or after another stateful step; it is slower to start.
-
-        If one follows, name the watermarked ``event_time`` column for it.
-        """
+    def apply(self, events: DataFrame, shards: int, event_time: str = "") -> DataFrame:
+        """The events that fire. If a stateful step follows, name its watermarked ``event_time``."""
         time_mode = "EventTime" if event_time else "None"
         schema = record(**{field.name: field.dataType for field in events.schema})
-        return self._sharded(events).transformWithStateInPandas(
+        clocked = with_cooldown_clock(events, self.keys, self.time)
+        sharded = clocked.withColumn("shard", F.pmod(F.xxhash64("key_text"), shards))
+        return sharded.groupBy("shard").transformWithStateInPandas(
             _CooldownProcessor(self), schema, "append", time_mode, eventTimeColumnName=event_time
         )
 
@@ -83,10 +97,6 @@ class StreamCooldown:
         remembered = (list(recent), list(recent.values()))
         return fired.drop(columns=["shard", "key_text", "at_micros"]), remembered
 
-    def _sharded(self, events: DataFrame) -> GroupedData:
-        clocked = with_cooldown_clock(events, self.keys, self.time)
-        return clocked.withColumn("shard", F.pmod(F.xxhash64("key_text"), SHARDS)).groupBy("shard")
-
 
 class _CooldownProcessor(StatefulProcessor):
     def __init__(self, cooldown: StreamCooldown) -> None:

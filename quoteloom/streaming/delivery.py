@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pandas as pd
@@ -14,6 +15,8 @@ from quoteloom.schemas import TEXT
 
 log = logging.getLogger(__name__)
 
+_MAX_REASON_BYTES = 2048
+
 # Called on the executors with one alert text; it reports a failure by raising.
 Receiver = Callable[[str], None]
 
@@ -50,7 +53,12 @@ class ChatReceiver:
     def __call__(self, text: str) -> None:
         body = json.dumps({"chat_id": self.chat_id, "text": text, "parse_mode": "Markdown"})
         request = Request(self.url, body.encode(), {"Content-Type": "application/json"})
-        urlopen(request, timeout=self.timeout_s).close()
+        try:
+            urlopen(request, timeout=self.timeout_s).close()
+        except HTTPError as refusal:
+            with refusal:
+                reason = refusal.read(_MAX_REASON_BYTES).decode(errors="replace")
+            raise ConnectionError(f"the chat service answered {refusal.code}: {reason}") from None
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quoteloom import filesystem
 from quoteloom.session import SHUFFLE_PARTITIONS, session_settings, shuffle_width
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ _STREAM_SETTINGS = {
 _STARTING = threading.Lock()
 
 _REPORT_EVERY_S = 10
+_SHARDS_PER_PARTITION = 4
 
 
 class StreamJob(ABC):
@@ -51,6 +53,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def state_shards(self) -> int:
+        """Into how many groups keyed state is hashed; the cluster of the first start decides."""
+        if markers := filesystem.children(self.spark, self.folder, "_SHARDS-"):
+            return int(markers[0].rpartition("-")[2])
+        shards = shuffle_width(self.spark) * _SHARDS_PER_PARTITION
+        filesystem.touch(self.spark, f"{self.folder}/_SHARDS-{shards}")
+        return shards
+
     def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on ``source``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.writer(source).option("checkpointLocation", self.checkpoint)

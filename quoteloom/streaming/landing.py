@@ -61,6 +61,31 @@ class DeadLetterJob(StreamJob):
         return self._table.read()
 
 
+class LateMessageJob(StreamJob):
+    """Keeps the messages that turn up when the feed is already over ``lateness_s`` past them.
+
+    Jobs that wait no longer than that may have closed their windows without these messages.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lateness_s: int = 1) -> None:
+        super().__init__(spark, folder)
+        self._lateness_s = lateness_s
+        self._late = BatchLog(spark, f"{folder}/messages", MESSAGE)
+        self._clock = AtomicTable(spark, f"{folder}/clock", record(received_at=TIME))
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return carrying_state(source, self._clock, self._advance)
+
+    def read(self) -> DataFrame:
+        return self._late.read()
+
+    def _advance(self, messages: DataFrame, batch_id: int) -> None:
+        clock, newest = self._clock.read(), F.max("received_at").alias("received_at")
+        closed_until = clock.agg(newest).scalar() - seconds(self._lateness_s)
+        self._late.write(messages.where(F.col("received_at") < closed_until), batch_id)
+        self._clock.replace(clock.unionByName(messages.select("received_at")).agg(newest))
+
+
 class DeduplicationJob(StreamJob):
     """Appends ticks at once, unless the same text arrived at most ``memory_s`` before.
 

@@ -1,23 +1,23 @@
 """Live alerts on single ticks: by rule, and by last night's Bollinger bands."""
 
-from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quoteloom.functions.alert_text import band_breach_text, price_alert_text
 from quoteloom.functions.numbers import exceeds
 from quoteloom.operators.joins import Lookup
 from quoteloom.operators.ordering import first_per_key
-from quoteloom.operators.rules import COOLDOWN_KEY, MATCH_ORDER, RuleBook, payload_values
+from quoteloom.operators.rules import MATCH_ORDER, RuleBook, payload_values
 from quoteloom.operators.ticks import parse_ticks
-from quoteloom.operators.watch_list import due_rules, fire_rules
+from quoteloom.operators.watch_list import due_rules, fire_rules, time_slices
 from quoteloom.schemas import ARRIVAL_ORDER, DOUBLE, INT, LONG, TEXT, TIME, record
-from quoteloom.scratch import cached
+from quoteloom.scratch import materialize
 from quoteloom.settings import AlertSettings
-from quoteloom.sources.tables import AtomicTable
-from quoteloom.streaming.cooldown import GRACE_MICROS, StreamCooldown
+from quoteloom.streaming.cooldown import StoredCooldown
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.monitoring import parse_and_count
 from quoteloom.streaming.sinks import AlertSink, Outlet, carrying_state
@@ -37,17 +37,12 @@ BAND_BREACH = record(
     message_id=LONG, symbol=TEXT, received_at=TIME, side=TEXT, price=DOUBLE, band=DOUBLE
 )
 
-_LAST_FIRED = record(symbol=TEXT, field=TEXT, operator=TEXT, threshold=DOUBLE, fired_at=TIME)
+_TEST_KEY = record(symbol=TEXT, field=TEXT, operator=TEXT, threshold=DOUBLE)
+_SIDE_KEY = record(symbol=TEXT, side=TEXT)
 # What an alert's text quotes from its tick.
 _QUOTED = ("timestamp", "price", "pct_change")
 
 
-def rule_cooldown(settings: AlertSettings | None = None) -> StreamCooldown:
-    """The cooldown per symbol and test; among matches of one instant the first rule wins."""
-    cooldown_ms = (settings or AlertSettings()).cooldown_ms
-    return StreamCooldown(COOLDOWN_KEY, "received_at", cooldown_ms, MATCH_ORDER)
-
-
 class PriceAlertJob(StreamJob):
     """Raises an alert for each rule that a tick meets, unless the same test is cooling down.
 
@@ -66,7 +61,7 @@ class PriceAlertJob(StreamJob):
         revision: int = 1,
     ) -> None:
         super().__init__(spark, folder)
-        self._cooldown = rule_cooldown(settings)
+        self._cooldown = _cooldown_of(self, _TEST_KEY, settings)
         self._rules = RuleBook(rules, first_of_equals=self._cooldown.cooldown_ms > 0)
         self._revision = revision
         schema = record(PRICE_ALERT, revision=INT)
@@ -74,19 +69,23 @@ class PriceAlertJob(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         matches = self._rules.match_ticks(parse_and_count(source))
-        fired = self._cooldown.apply(matches.select(*PRICE_ALERT.names, *_QUOTED))
-        return self._sink.writer(fired.withColumn("revision", F.lit(self._revision)))
+        matches = matches.select(*PRICE_ALERT.names, *_QUOTED)
+        return carrying_state(matches, self._cooldown.last_fired, self._advance)
 
     def read(self) -> DataFrame:
         return self._sink.read()
 
+    def _advance(self, matches: DataFrame, batch_id: int) -> None:
+        fired = self._cooldown.fire(matches, MATCH_ORDER)
+        alerts = fired.withColumn("revision", F.lit(self._revision))
+        _raise_alerts(alerts, batch_id, self._sink, self._cooldown)
+
 
 class WatchListJob(StreamJob):
     """Raises the same alerts as :class:`PriceAlertJob`, for books with many rules per symbol.
 
     Its cost follows the ticks and the alerts instead of the matches, at the price of a few more
-    stages per micro-batch. The rules have to meet their cooldowns before they meet the ticks, so
-    the recent firings are kept in a table rather than in the state store.
+    stages per micro-batch: the rules meet their cooldowns before they meet the ticks.
     """
 
     def __init__(
@@ -98,31 +97,28 @@ class WatchListJob(StreamJob):
         outlet: Outlet = Outlet(),
     ) -> None:
         super().__init__(spark, folder)
-        self._cooldown_ms = (settings or AlertSettings()).cooldown_ms
+        self._cooldown = _cooldown_of(self, _TEST_KEY, settings)
         self._rules = RuleBook(rules, first_of_equals=True)
-        self._last_fired = AtomicTable(spark, f"{folder}/last_fired", _LAST_FIRED)
         self._sink = AlertSink(spark, f"{folder}/alerts", PRICE_ALERT, price_alert_text(), outlet)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         values = payload_values(parse_and_count(source)).select(
             *ARRIVAL_ORDER, "symbol", "asset_class", "field", "matched_value", *_QUOTED
         )
-        return carrying_state(values, self._last_fired, self._advance)
+        return carrying_state(values, self._cooldown.last_fired, self._advance)
 
     def read(self) -> DataFrame:
         return self._sink.read()
 
     def _advance(self, values: DataFrame, batch_id: int) -> None:
-        last_fired = self._last_fired.read()
-        due = due_rules(values, self._rules, last_fired, self._cooldown_ms)
-        with cached(values), cached(due):
-            self._sink.write(fire_rules(values, due, self._cooldown_ms), batch_id)
-        fired_now = self._sink.read(batch_id).selectExpr(*COOLDOWN_KEY, "received_at AS fired_at")
-        firings = last_fired.unionByName(fired_now)
-        newest = firings.agg(F.max("fired_at")).scalar()
-        memory = F.lit(timedelta(milliseconds=self._cooldown_ms, microseconds=GRACE_MICROS))
-        recent = firings.where(F.col("fired_at") >= newest - memory).groupBy(*COOLDOWN_KEY)
-        self._last_fired.replace(recent.agg(F.max("fired_at").alias("fired_at")))
+        cooldown_ms, last_fired = self._cooldown.cooldown_ms, self._cooldown.last_fired.read()
+        fired = []
+        for part in time_slices(materialize(values, "values")):
+            if fired:
+                last_fired = materialize(self._cooldown.remembering(last_fired, fired[-1]), "fired")
+            due = materialize(due_rules(part, self._rules, last_fired, cooldown_ms), "due")
+            fired.append(materialize(fire_rules(part, due, cooldown_ms), "alerts"))
+        _raise_alerts(reduce(DataFrame.unionByName, fired), batch_id, self._sink, self._cooldown)
 
 
 class BandBreachJob(StreamJob):
@@ -140,9 +136,7 @@ class BandBreachJob(StreamJob):
         longest_first = [F.desc("bar_count"), "exchange", "asset_class"]
         bands = first_per_key(latest_indicators, ["symbol"], longest_first)
         self._bands = Lookup(bands.select("symbol", "bb_upper", "bb_lower"), ["symbol"])
-        cooldown_ms = (settings or AlertSettings()).cooldown_ms
-        keys = ["symbol", "side"]
-        self._cooldown = StreamCooldown(keys, "received_at", cooldown_ms, ["message_id"])
+        self._cooldown = _cooldown_of(self, _SIDE_KEY, settings)
         self._sink = AlertSink(spark, f"{folder}/alerts", BAND_BREACH, band_breach_text(), outlet)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -152,8 +146,24 @@ class BandBreachJob(StreamJob):
             .where((F.col("price") > 0) & (above | below))
             .withColumn("side", F.when(above, "upper").otherwise("lower"))
             .withColumn("band", F.when(above, F.col("bb_upper")).otherwise(F.col("bb_lower")))
+            .select(BAND_BREACH.names)
         )
-        return self._sink.writer(self._cooldown.apply(breaches.select(BAND_BREACH.names)))
+        return carrying_state(breaches, self._cooldown.last_fired, self._advance)
 
     def read(self) -> DataFrame:
         return self._sink.read()
+
+    def _advance(self, breaches: DataFrame, batch_id: int) -> None:
+        alerts = self._cooldown.fire(breaches, ["message_id"])
+        _raise_alerts(alerts, batch_id, self._sink, self._cooldown)
+
+
+def _cooldown_of(job: StreamJob, keys: StructType, settings: AlertSettings | None) -> StoredCooldown:
+    cooldown_ms = (settings or AlertSettings()).cooldown_ms
+    return StoredCooldown(job.spark, f"{job.folder}/last_fired", keys, cooldown_ms)
+
+
+def _raise_alerts(alerts: DataFrame, batch_id: int, sink: AlertSink, cooldown: StoredCooldown) -> None:
+    sink.write(alerts, batch_id)
+    last_fired = cooldown.last_fired
+    last_fired.replace(cooldown.remembering(last_fired.read(), sink.read(batch_id)))

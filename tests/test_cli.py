@@ -92,6 +92,12 @@ def test_price_alerts_need_rules(tmp_path, capsys):
     assert "need --rules" in capsys.readouterr().err
 
 
+def test_the_screener_needs_a_screen(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("screener --sheets anywhere", tmp_path)
+    assert "needs --settings" in capsys.readouterr().err
+
+
 def test_checking_a_rule_file(tmp_path, capsys):
     entry = {"symbol": "*", "field": "price", "operator": ">", "threshold": 5}
     path = tmp_path / "rules.json"

@@ -2,14 +2,17 @@
 
 import json
 import logging
+from io import BytesIO
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quoteloom.queries.alerts import wall_clock_alert_streams
-from quoteloom.schemas import MESSAGE, RULE, STORED_BAR
+from quoteloom.operators.cooldown import HOT_KEY_SETTING
+from quoteloom.schemas import LONG, MESSAGE, RULE, STORED_BAR, TEXT, record
 from quoteloom.session import SHUFFLE_PARTITIONS, session_settings
 from quoteloom.settings import BurstSettings
 from quoteloom.sources import feed
@@ -18,13 +21,18 @@ from quoteloom.streaming.bursts import BurstJob, EventTimeBurstJob
 from quoteloom.streaming.delivery import ChatReceiver, DryRunReceiver
 from quoteloom.streaming.indicators import IndicatorJob
 from quoteloom.streaming.job import drain, follow, running
-from quoteloom.streaming.landing import DeduplicationJob, TickLandingJob
+from quoteloom.streaming.landing import DeduplicationJob, LateMessageJob, TickLandingJob
 from quoteloom.streaming.live_tables import HourlyMoverJob, LatestQuoteJob, LiveBarJob
 from quoteloom.streaming.monitoring import FeedHealthJob, SilenceJob
 from quoteloom.streaming.price_alerts import PriceAlertJob, WatchListJob
-from quoteloom.streaming.replay import BAR_ARRIVAL_ORDER, Replay, replay_messages
-from quoteloom.streaming.sinks import Outlet
-from tests.helpers import at, bar, message, rows_of, rule, tick, write_tables
+from quoteloom.streaming.replay import (
+    BAR_ARRIVAL_ORDER,
+    BATCH_ROWS_SETTING,
+    Replay,
+    replay_messages,
+)
+from quoteloom.streaming.sinks import KeyedTable, Outlet
+from tests.helpers import at, bar, message, rows_of, rule, tick
 
 
 @pytest.fixture(autouse=True)
@@ -102,6 +110,15 @@ def test_the_chat_receiver_posts_markdown():
     assert "token" not in repr(receiver)
 
 
+def test_a_refusal_of_the_chat_service_carries_its_reason():
+    refusal = HTTPError("https://chat.invalid/", 400, "Bad Request", {}, BytesIO(b"unclosed markup"))
+    with (
+        patch("quoteloom.streaming.delivery.urlopen", side_effect=refusal),
+        pytest.raises(ConnectionError, match="400: unclosed markup"),
+    ):
+        ChatReceiver("https://chat.invalid/", "room")("*hello")
+
+
 def test_a_heartbeat_closes_a_window_that_late_ticks_cannot_reopen(spark, folder, replay, caplog):
     job = BurstJob(spark, folder)
     ticks = [tick(index, index, price) for index, price in enumerate([2, 4, 4, 4, 5, 5, 7, 9])]
@@ -203,13 +220,77 @@ def test_each_series_has_its_own_progress_mark(spark, folder, tmp_path):
     assert rows_of(job.read(), "symbol", "bar_count", "close") == [("AAA", 1, 1), ("SLOW", 2, 2)]
 
 
-def test_both_alert_jobs_fire_on_the_wall_clock(spark, tmp_path):
-    # Hours apart in the log, but published at once.
-    ticks = [tick(index, 3600 * index, 10 * index) for index in range(5)]
-    market = write_tables(tmp_path, tick_messages=ticks, alert_rules=[rule(1, ">", 5.0)])
-    alerts = wall_clock_alert_streams(spark, market)
-    assert rows_of(alerts, "kind") == [("price_alert",), ("volatility_burst",)]
-    assert rows_of(alerts, "symbol") == [("AAA",)] * 2
+def test_a_backlog_with_a_lagging_topic_loses_nothing_however_it_is_cut(spark, tmp_path):
+    def spell(symbol, start):
+        payloads = [{"price": 10 * step, "volume": 1} for step in range(5)]
+        return [tick(start + n, start + n, None, symbol, payload=p) for n, p in enumerate(payloads)]
+
+    def new_jobs(name):
+        kinds = (BurstJob, HourlyMoverJob, FeedHealthJob)
+        return [kind(spark, f"{tmp_path}/{name}/{kind.__name__}") for kind in kinds]
+
+    dropped = str(tmp_path / "dropped")
+    lagging = [row | {"topic": "quotes.crypto"} for row in spell("LAG", 0)]
+    for rows in (spell("AAA", 7200), [message(99, 20_000, feed.HEARTBEAT)], lagging):
+        local_frame(spark, rows, MESSAGE).coalesce(1).write.mode("append").parquet(dropped)
+    live, replayed = new_jobs("live"), new_jobs("replayed")
+    drain(live, feed.folder_messages(spark, dropped))
+    with session_settings(spark, {BATCH_ROWS_SETTING: "4"}):
+        replay_messages(spark.read.parquet(dropped), *replayed)
+    for bursts, movers, health in (live, replayed):
+        assert rows_of(bursts.read(), "symbol", "price_count") == [("AAA", 5), ("LAG", 5)]
+        assert rows_of(movers.read(), "symbol", "volume") == [("AAA", 5), ("LAG", 5)]
+        assert rows_of(health.read(), "messages") == [(1,), (5,), (5,)]
+
+
+def test_messages_behind_the_feeds_clock_are_kept(spark, folder, replay):
+    job = LateMessageJob(spark, folder, lateness_s=10)
+    send(replay, job, tick(1, 100, 1), tick(2, 0, 1))
+    send(replay, job, tick(3, 90, 1), tick(4, 89, 1), tick(5, 500, 1))
+    assert rows_of(job.read(), "message_id") == [(4,)]
+
+
+def test_a_replay_of_many_batches_starts_its_query_once(spark, folder):
+    job = TickLandingJob(spark, folder)
+    log = local_frame(spark, [tick(index, index, 1) for index in range(240)], MESSAGE)
+    with (
+        session_settings(spark, {BATCH_ROWS_SETTING: "20"}),
+        patch.object(job, "start", wraps=job.start) as start,
+    ):
+        replay_messages(log, job)
+    assert start.call_count == 1
+    assert len(list(Path(job.checkpoint, "commits").glob("[0-9]*"))) == 12
+    assert rows_of(job.read(), "message_id") == [(index,) for index in range(240)]
+
+
+@pytest.mark.parametrize("job_class", [PriceAlertJob, WatchListJob])
+def test_a_symbol_with_half_of_all_ticks_is_split_and_fires_as_in_a_loop(spark, folder, job_class):
+    random, ticks, last_fired, expected = Random(1), [], {}, []
+    for index, second in enumerate(sorted(random.choices(range(20_000), k=2000))):
+        symbol, price = random.choice(["HOT", f"S{index % 20}"]), random.randrange(10)
+        ticks.append(tick(index, second, price, symbol))
+        if price > 2 and second - last_fired.get(symbol, -300) >= 300:
+            last_fired[symbol] = second
+            expected.append((index,))
+    job = job_class(spark, folder, local_frame(spark, [rule(1, ">", 2.0)], RULE))
+    with session_settings(spark, {BATCH_ROWS_SETTING: "1000", HOT_KEY_SETTING: "300"}):
+        replay_messages(local_frame(spark, ticks, MESSAGE), job)
+    assert rows_of(job.read(), "message_id") == expected
+
+
+def test_a_batch_of_one_key_leaves_the_other_keys_files_alone(spark, folder):
+    schema = record(key=TEXT, value=LONG)
+    table, expected = KeyedTable(spark, folder, schema, ["key"], ring=2), {}
+    for batch_id, keys in enumerate([["a", "b", None], ["a"], [None], ["c"], ["a"]]):
+        files = set(Path(folder).rglob("*.parquet"))
+        rows = local_frame(spark, [{"key": key, "value": batch_id} for key in keys], schema)
+        table.upsert(rows, batch_id)
+        table.upsert(rows.limit(0), batch_id)
+        expected |= dict.fromkeys(keys, batch_id)
+        assert dict(rows_of(table.read())) == expected and table.read().count() == len(expected)
+        if batch_id == 2:
+            changed = files ^ set(Path(folder).rglob("*.parquet"))
+            assert {path.parent.name for path in changed} == {"changes-2"}
 
 
 def test_clock_pulses_close_windows_while_a_followed_folder_is_quiet(spark, folder, tmp_path):
