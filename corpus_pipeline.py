@@ -15,7 +15,7 @@ from quoteloom.llm.quality import drop_low_quality
 from quoteloom.llm.queries import SOURCE_WEIGHT_CYCLE
 from quoteloom.llm.sentence_pieces import encode_pieces
 from quoteloom.llm.tables import PIECE_MODEL, read_documents, tokenizer_file
-from quoteloom.scratch import ScratchTables, materialize
+from quoteloom.scratch import ScratchTables, materialize, transient_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = source = read_documents(spark, sf_dir)
     with ScratchTables(spark) as tables:
         for name, stage in earlier:
-            consumed, docs = docs, tables.store(stage(spark, docs, sf_dir), name)
+            with transient_scratch(spark):
+                consumed, docs = docs, tables.store(stage(spark, docs, sf_dir), name)
             if consumed is not source:
                 tables.release(consumed)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
