@@ -110,14 +110,18 @@ def _final_regions(members: DataFrame, settings: JoinSettings, tables: ScratchTa
         members = tables.store(members, "regions")
         load = F.sum("load")
         shrank = F.coalesce(load <= SHRINKAGE * F.max("parent_load"), F.lit(True))
+        # Setting a core apart only pays if it fills a task.
+        large_core = _load_where("core") > settings.task_load
         sizes = members.groupBy("region").agg(
             load.alias("region_load"),
-            F.sum(F.col("load") * F.col("core").cast("int")).alias("core_load"),
+            _load_where("home").alias("home_load"),
+            F.when(large_core, _load_where("core")).otherwise(0).alias("core_load"),
+            F.when(large_core, _load_where("core AND home")).otherwise(0).alias("core_home_load"),
             ((load > settings.task_load) & shrank).alias("splits"),
-            F.bool_or("home").alias("has_homes"),
         )
-        sizes = tables.store(sizes.where("has_homes"), "region-sizes")
+        sizes = tables.store(sizes.where("home_load > 0"), "region-sizes")
         sized = attach(members, sizes, ["region"])
+        sized = sized.withColumn("core", F.expr("core AND core_load > 0"))
         levels.append(sized.where("NOT splits"))
         if sizes.where("splits").isEmpty():
             return reduce(DataFrame.unionByName, levels)
@@ -164,7 +168,7 @@ def _split(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _join_blocks(regions: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Join the homes of each block with the nodes of each block, unless both are of the core.
+    """Join each block of homes with each block of partners, unless both are of the core.
 
     Nearly all regions are a single block.
     """
@@ -181,27 +185,32 @@ def _join_blocks(regions: DataFrame, settings: JoinSettings) -> DataFrame:
         is_linked = links + np.bincount(b, minlength=len(tile)) > 0
         return pa.table({"node": nodes, "group": groups, "links": links}).filter(is_linked)
 
-    rim_blocks = F.ceil((F.col("region_load") - F.col("core_load")) / settings.task_load)
-    core_blocks = F.ceil(F.col("core_load") / settings.task_load)
-    lot, is_core, block = F.xxhash64("node"), F.col("core"), F.col("block")
-    own_block = F.when(is_core, rim_blocks + F.pmod(lot, core_blocks))
-    others = _up_to(F.when(is_core, rim_blocks).otherwise(rim_blocks + core_blocks))
-    as_partner = F.transform(others, lambda other: F.array(other, block))
-    as_home = F.transform(F.array_remove(others, block), lambda other: F.array(block, other))
-    tiles = F.when(F.col("home"), F.concat(as_partner, as_home)).otherwise(as_partner)
-    dealt = (
-        regions.withColumn("block", own_block.otherwise(F.pmod(lot, rim_blocks)))
-        .withColumn("tile", F.explode(tiles))
-        .select(
-            *("region", "tile", "node", "copies", "shingles"),
-            (F.col("home") & (F.col("tile")[0] == block)).alias("home"),
-            (F.col("tile")[1] == block).alias("partner"),
-        )
+    home_block, home_blocks = _blocks("home_load", "core_home_load", settings)
+    partner_block, partner_blocks = _blocks("region_load", "core_load", settings)
+    as_partner = F.transform(home_blocks, lambda block: F.shiftleft(block, 32) + partner_block)
+    as_home = F.transform(partner_blocks, lambda block: F.shiftleft(home_block, 32) + block)
+    tiles = F.when(F.col("home"), F.array_union(as_partner, as_home)).otherwise(as_partner)
+    dealt = regions.withColumn("tile", F.explode(tiles)).select(
+        *("region", "tile", "node", "copies", "shingles"),
+        (F.col("home") & (F.shiftright("tile", 32) == home_block)).alias("home"),
+        (F.col("tile") % 2**32 == partner_block).alias("partner"),
     )
     keys = ["region", "tile"]
     return spread_by(dealt, keys).groupBy(*keys).applyInArrow(join, _FINDING_COLUMNS)
 
 
+def _blocks(load: str, core_load: str, settings: JoinSettings) -> tuple[Column, Column]:
+    """A node's own block on one side of its region, and the blocks there that it has to meet.
+
+    The blocks of the core are numbered after the others.
+    """
+    rim = F.ceil((F.col(load) - F.col(core_load)) / settings.task_load)
+    core = F.ceil(F.col(core_load) / settings.task_load)
+    in_rim, in_core = (F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1))) for n in (rim, core))
+    own = F.when(F.col("core"), rim + in_core).otherwise(in_rim)
+    return own, _up_to(F.when(F.col("core"), rim).otherwise(rim + core))
+
+
 def _join_cores(regions: DataFrame) -> DataFrame:
     """The links within each core, which the triangle inequality gives without any comparison."""
     cores = regions.where("core").select("region", "node", "copies", "home")
@@ -236,6 +245,10 @@ def _verdicts(corpus: Archipelago, findings: DataFrame) -> DataFrame:
     )
 
 
+def _load_where(condition: str) -> Column:
+    return F.sum(F.when(F.expr(condition), F.col("load")).otherwise(0))
+
+
 def _up_to(count: Column) -> Column:
     """The numbers from 0 to ``count - 1``, none if ``count`` is 0."""
     return F.array_remove(F.sequence(F.lit(0), count), count)

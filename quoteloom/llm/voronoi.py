@@ -37,12 +37,26 @@ class JaccardSpace:
         """The greatest distance at which two sets link."""
         return float(1 - self.threshold)
 
+    @property
+    def reach(self) -> float:
+        """How far a cell extends around its pivot; its window still ends short of distance 1."""
+        return (1 - self.radius) * 2 / 3
+
     def choose_pivots(self, candidates: Sets) -> list[np.ndarray]:
-        """The first candidate, then always the farthest from those chosen, while it is not near."""
+        """Pivots at the first candidate and then always at the farthest, while that is not near.
+
+        A pivot need not be a document. Where several candidates lie close together it is what most
+        of them have, which is about half as far from each near copy as they are from one another.
+        """
         pivots, nearest = [], np.ones(len(candidates))
         while len(pivots) < MAX_PIVOTS and nearest.max() > self.radius:
-            pivots.append(candidates[nearest.argmax()])
-            nearest = np.minimum(nearest, distances(candidates, pivots[-1:])[:, 0])
+            pivot = candidates[nearest.argmax()]
+            distance = distances(candidates, [pivot])[:, 0]
+            around = np.flatnonzero((distance <= self.reach) & (distance < nearest))
+            if len(around) > 2 and len(centre := _usual_elements(_pick(candidates, around))):
+                pivot, distance = centre, np.minimum(distance, distances(candidates, [centre])[:, 0])
+            pivots.append(pivot)
+            nearest = np.minimum(nearest, distance)
         return pivots
 
     def cells(self, to_pivots: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,7 +67,7 @@ class JaccardSpace:
         farther than the cells reach. The limited reach keeps sets that have nothing in common with
         any pivot from being copied to every cell.
         """
-        reach, radius = (1 - self.radius) * 2 / 3, self.radius + _SLACK
+        reach, radius = self.reach, self.radius + _SLACK
         nearest = to_pivots.min(axis=1)
         own_cell = np.where(nearest <= reach, to_pivots.argmin(axis=1), OUTER_CELL)
         for cell, distance in enumerate(to_pivots.T):
@@ -115,9 +129,7 @@ def _differences(left: Sets, right: Sets) -> np.ndarray:
     Toggling the same elements in all sets changes none of these numbers. Toggling those that most
     sets have leaves only a few of each near copy to be matched.
     """
-    elements = np.sort(np.concatenate(right))
-    starts, counts = runs(elements)
-    usual = elements[starts[2 * counts > len(right)]]
+    usual = _usual_elements(right)
     left, right = ([np.setxor1d(s, usual, True) for s in side] for side in (left, right))
 
     elements, sizes = np.concatenate(right), _sizes(right)
@@ -131,6 +143,13 @@ def _differences(left: Sets, right: Sets) -> np.ndarray:
     return np.stack(rows)
 
 
+def _usual_elements(sets: Sets) -> np.ndarray:
+    """The elements that more than half of the sets have."""
+    elements = np.sort(np.concatenate(sets))
+    starts, counts = runs(elements)
+    return elements[starts[2 * counts > len(sets)]]
+
+
 def _pick(sets: Sets, places: np.ndarray) -> list[np.ndarray]:
     return [sets[place] for place in places]
 

@@ -36,17 +36,21 @@ def edited(text: str, seed: int) -> str:
 TEXTS = [
     # A crowd of near copies, some of them just too far apart.
     *(edited(prose(1, 120), seed) for seed in range(70)),
+    # A crowd that is so tight that the triangle inequality links it, with a rim that it does not.
+    *(f"{prose(4, 120)} {numbered(f'own{n}-', 0, max(1, 4 * (n - 35)))}" for n in range(48)),
     # A chain in which only neighbours link.
     *(numbered("chain", start, start + 60) for start in range(0, 240, 4)),
     # Exactly on the threshold, and just below it.
     *(numbered("on", 0, end) for end in (79, 104)),
     *(numbered("below", 0, end) for end in (78, 104)),
+    # Texts that are larger than a task's whole share when regions are split.
+    *(numbered("long", start, 50_000) for start in (0, 100)),
     # A shared passage that does not make its documents similar.
     *(f"{prose(2, 60)} {prose(100 + seed, 5 + 3 * seed)}" for seed in range(15)),
     *["a b c", "A  B\nc", "a b", "b a c", "É b c", "é b c", "x " * 9, "x " * 5, "x " * 4],
     *20 * [prose(3, 50)],
 ]
-CORPUS = [*(Doc(n * 37 % 211, text) for n, text in enumerate(TEXTS)), *odd_documents()]
+CORPUS = [*(Doc(n * 37 % 251, text) for n, text in enumerate(TEXTS)), *odd_documents()]
 
 
 def compare_all_pairs(docs: list[Doc]) -> list[tuple]:
