@@ -1,5 +1,12 @@
+"""On small corpora an operator mostly waits for Spark to start jobs, so tests run side by side.
+
+That applies to all Spark tests here that need no fixture of their own module.
+"""
+
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,13 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from quoteloom.session import SHUFFLE_PARTITIONS, session_settings
+from quoteloom.session import SHUFFLE_PARTITIONS
 
-
-@pytest.fixture(scope="module", autouse=True)
-def few_partitions(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, {SHUFFLE_PARTITIONS: "3"}):
-        yield
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +28,38 @@ def sample_corpus() -> str:
 @pytest.fixture(scope="session")
 def sample_documents(sample_corpus: str) -> pa.Table:
     return pq.read_table(f"{sample_corpus}/documents.parquet")
+
+
+@pytest.fixture(scope="package", autouse=True)
+def side_by_side(request, spark, sample_corpus, sample_documents, tmp_path_factory) -> Iterator:
+    def own_session() -> SparkSession:
+        session = spark.newSession()
+        session.conf.set(SHUFFLE_PARTITIONS, "3")
+        return session
+
+    makers = {
+        "spark": own_session,
+        "tmp_path": lambda: tmp_path_factory.mktemp("corpus"),
+        "sample_corpus": lambda: sample_corpus,
+        "sample_documents": lambda: sample_documents,
+    }
+    pool = ThreadPoolExecutor(max_workers=6)
+    for item in request.session.items:
+        if item.path.parent != Path(__file__).parent:
+            continue
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        needed = inspect.signature(item.obj).parameters.keys() - given.keys()
+        if "spark" in needed and needed <= makers.keys():
+            arguments = given | {name: makers[name]() for name in needed}
+            item.stash[OUTCOME] = pool.submit(item.obj, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that is already running, instead of calling it."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
