@@ -71,7 +71,7 @@ def find_islands(texts: DataFrame, width: int, threshold: Fraction) -> Archipela
 
 
 def merge_groups(memberships: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for ``node`` and ``group``: groups that share a node are merged."""
+    """Each ``node``'s ``component``, where every ``group`` is merged with those it overlaps."""
     groups = F.sort_array(F.collect_set("group")).alias("groups")
     listed = materialize(memberships.groupBy("node").agg(groups), "groups")
     first = F.col("groups")[0]

@@ -56,7 +56,9 @@ class JoinSettings:
         return JaccardSpace(Fraction(self.similarity).limit_denominator(1_000_000))
 
 
-def find_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``kept`` for every document.
 
     Words are compared with A-Z lower-cased, and shingles by 64-bit hashes. ``n_links`` counts the
@@ -74,7 +76,9 @@ def find_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     return _verdicts(corpus, findings)
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns."""
     return apply_verdicts(documents, find_near_duplicates(documents, settings), "kept")
 

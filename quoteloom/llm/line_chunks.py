@@ -19,7 +19,7 @@ from quoteloom.scratch import ScratchTables, materialize
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends where a hash over the last ``window_lines`` is the least within ``radius`` lines.
+    """A chunk ends where the hash of the last ``window_lines`` is least within ``radius`` lines.
 
     Chunks have more than ``radius`` lines, and ``2 * radius + 1`` on average.
     """

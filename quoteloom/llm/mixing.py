@@ -17,7 +17,7 @@ _RANDOM_BITS = 52
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``volume`` times the corpus's words, and no document over ``max_copies`` times."""
+    """A mix has ``volume`` times the corpus's words and at most ``max_copies`` of a document."""
 
     volume: float = 1.5
     max_copies: int = 2
@@ -30,7 +30,7 @@ class MixSettings:
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the cycle dealt out over the sources by code point, null last."""
-    sources = documents.select("source").distinct().withColumn("place", F.lit(1))
+    sources = documents.select(_source()).distinct().withColumn("place", F.lit(1))
     numbered = with_running_sums(sources, [], [F.col("source").asc_nulls_last()], ["place"])
     turn = ((F.col("place_so_far") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.lit([float(w) for w in cycle])[turn].alias("weight"))
@@ -58,7 +58,7 @@ def plan_mix(
     """
     size = F.size(words_of(whole_text())).cast("long")
     priority = F.log1p(size) if priority is None else priority
-    sized = documents.select(*row_key(), "source", size.alias("size"), priority.alias("priority"))
+    sized = documents.select(*row_key(), _source(), size.alias("size"), priority.alias("priority"))
     sized = materialize(sized, "sizes").withColumn("priority", _positive_or(F.col("priority"), 1.0))
 
     sources = _with_copy_rates(_source_targets(sized, weights, settings), sized, settings)
@@ -142,6 +142,10 @@ def _draw(documents: DataFrame, seed: int) -> DataFrame:
     return summed.withColumn("copies", certain + drawn.cast("long"))
 
 
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
 def _odds(probability: Column) -> Column:
     return probability / (1 - probability)
 

@@ -47,7 +47,9 @@ class QualitySettings:
     min_language_documents: int = 5
 
 
-def assess_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def assess_quality(
+    documents: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """Counts, distances and the verdict ``kept`` for every document of ``doc_id, text, lang``.
 
     ``base_failed`` marks texts with too few words or too many in repeated 8-word windows, which
@@ -58,7 +60,7 @@ def assess_quality(documents: DataFrame, settings: QualitySettings = QualitySett
     few usable documents. Documents with a null ``lang`` share one character profile and have no
     word profile. Repeated rows count each; equally common words rank by code point.
     """
-    texts = documents.select(*row_key(), "lang", whole_text().alias("text"))
+    texts = documents.select(*row_key(), F.col("lang").cast("string"), whole_text().alias("text"))
     with_lists = attach(texts, _common_words(texts, settings.common_words), ["lang"], "left")
     measured = materialize(_measure(with_lists, settings), "quality")
 
@@ -184,7 +186,9 @@ def _profiles(rows: DataFrame, bins: list[Column], settings: QualitySettings) ->
     )
 
 
-def _compare(rows: DataFrame, profiles: DataFrame, kind: str, least: int, limit: float) -> DataFrame:
+def _compare(
+    rows: DataFrame, profiles: DataFrame, kind: str, least: int, limit: float
+) -> DataFrame:
     """Add ``<kind>_distance`` and ``<kind>_diverges`` from the histograms ``<kind>_counts``.
 
     By chance, n items in k bins diverge from their own distribution by about (k-1)/(8 n ln 2) bits.

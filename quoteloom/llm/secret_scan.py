@@ -68,7 +68,8 @@ def scan_secrets(
     queries = [required_trigrams(rule.pattern) for rule in rules]
     flagged = with_candidate_flags(texts, trigram_index(texts) if index is None else index, queries)
     verified = [
-        F.when(F.col("candidate")[number], _spans(rule, number)) for number, rule in enumerate(rules)
+        F.when(F.col("candidate")[number], _spans(rule, number))
+        for number, rule in enumerate(rules)
     ]
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*verified))))
     spans = F.transform(

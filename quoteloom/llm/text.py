@@ -11,7 +11,7 @@ WORD = f"[^{WHITE_SPACE}]+"
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

@@ -11,8 +11,8 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def url_parts(url: Column) -> dict[str, Column]:
-    """``url``, ``host`` with A-Z lower-cased, and ``path``; all are empty where they are missing."""
-    url = F.coalesce(url, F.lit(""))
+    """``url``, ``host`` with A-Z lower-cased, and ``path``; each is empty where it is missing."""
+    url = F.coalesce(url.cast("string"), F.lit(""))
     host = F.regexp_extract(url, _HOST_AND_PATH, 1)
     return {
         "url": url,

@@ -89,7 +89,7 @@ def filter_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` per page.
 
-    Of the rules that fit, the one with the longest name decides, and of equally long ones the first.
+    Of the rules that fit, that with the longest name decides, and of equally long ones the first.
     Other URLs are blocked if the classifier finds that more likely than not. Without a classifier,
     one is trained on these pages, with the URLs that a rule decides as its labels.
 

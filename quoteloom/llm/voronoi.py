@@ -54,7 +54,8 @@ class JaccardSpace:
             distance = distances(candidates, [pivot])[:, 0]
             around = np.flatnonzero((distance <= self.reach) & (distance < nearest))
             if len(around) > 2 and len(centre := _usual_elements(_pick(candidates, around))):
-                pivot, distance = centre, np.minimum(distance, distances(candidates, [centre])[:, 0])
+                pivot = centre
+                distance = np.minimum(distance, distances(candidates, [centre])[:, 0])
             pivots.append(pivot)
             nearest = np.minimum(nearest, distance)
         return pivots

@@ -56,7 +56,7 @@ def odd_documents() -> list[Doc]:
         repeated,
         Doc(9005, prose(9006, 60)),
         Doc(None, prose(9007, 60)),
-        Doc(-9008, "Ünïcödé STAYS 😀 one word \x00 \x1c 中文"),
+        Doc(-9008, "Ünïcödé\xa0STAYS 😀 one word \x00 \x1c 中文"),
         Doc(None, None, None, None),
     ]
 

@@ -24,7 +24,7 @@ CORPUS = [
     Doc(301, "th ehot\ttext\n"),
     Doc(None, " the hot text"),
     Doc(302, "The hot text"),
-    Doc(303, "the hot text"),
+    Doc(303, "the\xa0hot text"),
     *odd_documents(),
 ]
 
@@ -84,4 +84,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_sample_corpus_matches_sql(spark, sample_corpus, sample_documents):
     expected = run_sql(sql.EXACT_DUPLICATES, documents=sample_documents)
-    assert unordered(queries.exact_duplicates(spark, sample_corpus).collect()) == unordered(expected)
+    rows = queries.exact_duplicates(spark, sample_corpus).collect()
+    assert unordered(rows) == unordered(expected)

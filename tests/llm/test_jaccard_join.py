@@ -72,7 +72,7 @@ def compare_all_pairs(docs: list[Doc]) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(text) for text in ("1/3", "3/4", "9/10", "1")])
 @pytest.mark.parametrize("seed", range(3))
 def test_cells_and_bounds_lose_and_invent_no_link(threshold, seed):
     draw = np.random.default_rng(seed)

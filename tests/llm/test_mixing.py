@@ -25,7 +25,7 @@ def expected_targets(sizes: dict) -> dict:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         unit = left / sum(weight for source, weight in weights.items() if source not in full)
         shares = {source: weights[source] * unit for source in sizes if source not in full}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
         if not over:
             return full | shares
         full |= over
@@ -62,10 +62,11 @@ def test_sources_reach_their_targets_however_the_rows_are_partitioned(spark):
 
 
 def test_documents_are_drawn_with_their_own_probabilities(spark):
-    docs = [Doc(n, "four words of text", source="web" if n < 4000 else "other") for n in range(4010)]
+    docs = [Doc(n, "a few words", source="web" if n < 4000 else "other") for n in range(4010)]
     weights = spark.createDataFrame([("web", 1.0)], "source string, weight double")
     priority = F.when(F.col("doc_id") % 2 == 1, 4.0)
-    plan = plan_mix(frame(spark, docs), weights, MixSettings(volume=2000 / 4010), priority).collect()
+    settings = MixSettings(volume=2000 / 4010)
+    plan = plan_mix(frame(spark, docs), weights, settings, priority).collect()
     assert sum(row.copies for row in plan) == 2000
     assert sum(row.copies for row in plan if row.source == "other") == 0
     assert sum(row.copies for row in plan if row.doc_id % 2) / 2000 == pytest.approx(0.8, abs=0.03)
@@ -76,7 +77,7 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(empty, cycled_weights(empty, (5, 2, 1))).count() == 0
 
 
-def test_the_sample_corpus_matches_sql_and_meets_its_targets(spark, sample_corpus, sample_documents):
+def test_the_sample_corpus_matches_sql_and_its_targets(spark, sample_corpus, sample_documents):
     plan = queries.source_mix(spark, sample_corpus).collect()
     expected = run_sql(sql.SOURCE_SIZES, documents=sample_documents)
     assert unordered(row[:3] for row in plan) == unordered(expected)

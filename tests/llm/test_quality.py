@@ -31,7 +31,7 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
     tokens, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(tokens[i : i + 8]) for i in range(len(tokens) - 7)]
     counts = Counter(windows)
-    repeated = len({i + k for i, found in enumerate(windows) if counts[found] > 1 for k in range(8)})
+    repeated = len({i + k for i, own in enumerate(windows) if counts[own] > 1 for k in range(8)})
     return (
         *(doc_id, len(tokens), sum(map(len, tokens)), len(re.findall("[#*$%&|<>]", text or ""))),
         *(len(lines) - len(set(lines)), repeated),

@@ -31,8 +31,9 @@ CORPUS = [
     Doc(9005, SECRETS[2]),
     *odd_documents(),
 ]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 GENERIC = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]

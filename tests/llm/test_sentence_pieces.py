@@ -114,7 +114,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert encode_pieces(frame(spark, []), tokenizer_file(PIECE_MODEL)).count() == 0
 
 
-def test_the_sample_corpus_has_the_ids_of_whole_texts(spark, sample_corpus, sample_documents, original):
+def test_the_sample_corpus_has_the_ids_of_whole_texts(
+    spark, sample_corpus, sample_documents, original
+):
     result = queries.sentence_piece_ids(spark, sample_corpus).toArrow().sort_by("doc_id")
     texts = sample_documents.sort_by("doc_id")["text"].to_pylist()
     assert result["ids"].to_pylist() == original.encode(texts)

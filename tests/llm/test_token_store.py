@@ -128,4 +128,5 @@ def test_the_sample_corpus_has_the_checksums_of_whole_texts(
         ids = np.array(encode(doc["text"]), "<u4")
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    assert unordered(queries.stored_token_ids(spark, sample_corpus).collect()) == unordered(expected)
+    rows = queries.stored_token_ids(spark, sample_corpus).collect()
+    assert unordered(rows) == unordered(expected)
