@@ -17,7 +17,7 @@ from quoteloom.llm.token_shards import Document
 _STOPS = ".,;:!?"
 # The bytes with which no white space of Unicode begins in UTF-8.
 _NEVER_SPACE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
-_BATCH_BYTES = 8 * MEGABYTE
+_BATCH_BYTES = 4 * MEGABYTE
 
 
 class IdEncoder:

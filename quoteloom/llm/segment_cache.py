@@ -1,14 +1,17 @@
 """Encoding texts in segments that a tokenizer treats independently, each segment only once."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# About 170 MB of words and their ids.
-MAX_CACHED_SEGMENTS = 1_300_000
-_MAX_CACHED_BYTES = 32
+from quoteloom.llm.batches import MEGABYTE
+
+# Room for about one and a half million words and their ids.
+CACHE_BYTES = 64 * MEGABYTE
+_MAX_SEGMENT_BYTES = 32
 _SEGMENTS_PER_CALL = 64
 
 # Takes UTF-8 bytes and marks some of those before which no token can reach across.
@@ -27,13 +30,13 @@ class SegmentCache:
         find_cuts: CutFinder,
         encode: Callable[[list[str]], Sequence[list[int]]],
         token_bytes: Sequence[int],
-        capacity: int = MAX_CACHED_SEGMENTS,
+        capacity: int = CACHE_BYTES,
     ) -> None:
         self._find_cuts = find_cuts
         self._encode = encode
         self._token_bytes = np.array(token_bytes)
         self._capacity = capacity
-        self._ids: dict[bytes, bytes] = {}
+        self._segments = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -53,13 +56,23 @@ class SegmentCache:
         return cuts
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        segments = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._ids.get, segments), object, len(segments))
-        if len(new := np.flatnonzero(np.equal(ids, None))):
-            ids[new] = self._encode_new(distinct.take(new)).to_numpy(zero_copy_only=False)
-            short = (it for it in zip(segments[new], ids[new]) if len(it[0]) <= _MAX_CACHED_BYTES)
-            self._ids.update(islice(short, self._capacity - len(self._ids)))
-        return pa.array(ids, pa.large_binary())
+        # The cache is searched for in the batch, as that needs a far smaller hash table.
+        in_batch = pc.index_in(self._segments, distinct)
+        known = in_batch.drop_null().to_numpy()
+        ids = self._ids.filter(in_batch.is_valid())
+        new = np.delete(np.arange(len(distinct)), known)
+        if len(new):
+            segments = distinct.take(new)
+            new_ids = self._encode_new(segments)
+            self._remember(segments, new_ids)
+            ids = pa.concat_arrays([ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, segments: pa.Array, ids: pa.Array) -> None:
+        if self._segments.nbytes + self._ids.nbytes < self._capacity:
+            short = pc.less_equal(pc.binary_length(segments), _MAX_SEGMENT_BYTES)
+            self._segments = pa.concat_arrays([self._segments, segments.filter(short)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
 
     def _encode_new(self, segments: pa.Array) -> pa.Array:
         """Each text costs a tokenizer more than its words do, so segments are joined at cuts.

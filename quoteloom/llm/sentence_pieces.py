@@ -19,7 +19,7 @@ from quoteloom.llm.segment_cache import CutFinder, SegmentCache
 from quoteloom.llm.text import whole_text
 
 _SEGMENT_STARTS = b" .,;:!?"
-_BATCH_BYTES = 8 * MEGABYTE
+_BATCH_BYTES = 2 * MEGABYTE
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 

@@ -59,7 +59,8 @@ def test_features_of_a_known_url(spark):
 def test_trees_learn_labels_that_hold_on_other_urls(spark):
     draw = random.Random(0)
     labelled = [(made_up_url(draw, number % 2 == 1), number % 2 == 1) for number in range(1500)]
-    training = spark.createDataFrame([*labelled[:1000], (None, None)], "url string, blocked boolean")
+    examples = [*labelled[:1000], (None, None)]
+    training = spark.createDataFrame(examples, "url string, blocked boolean")
     classifier = train_url_classifier(training, TreeSettings(trees=4, max_training_urls=300))
     held_out = filter_urls(pages(spark, [url for url, _ in labelled[1000:]]), [], classifier)
     right = [(r.verdict == "block") == ((r.page_id or 0) % 2 == 1) for r in held_out.collect()]
