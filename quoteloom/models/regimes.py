@@ -106,7 +106,8 @@ def _improve(
     floored = np.maximum(variances, _LEAST_VARIANCE)
     log_density = -0.5 * (squares / floored + np.log(floored)) * seen
     peak = log_density.max(axis=1, keepdims=True)
-    states, switches, log_evidence = _forward_backward(np.exp(log_density - peak), transitions, seen)
+    evidence = np.exp(log_density - peak)
+    states, switches, log_evidence = _forward_backward(evidence, transitions, seen)
     log_prior = (_PRIOR_TRANSITIONS[:, :, None] * np.log(transitions)).sum(axis=(0, 1))
     log_prior -= 0.5 * _PRIOR_BARS * (prior / floored + np.log(floored)).sum(axis=0)
     weights = states * seen

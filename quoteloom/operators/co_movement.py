@@ -29,6 +29,11 @@ CROWDED_BUCKET = 256
 
 # The chance that a pair right at the threshold is lost by the bands, or by the sketch.
 _BAND_MISS, _SKETCH_MISS = 0.005, 0.001
+_BAND_BITS = range(8, 48)
+# Shuffling one series in one band is weighed like comparing this many sketches.
+_MEETINGS_PER_ROW = 6
+# The background is measured on at most this many series; it affects only the cost.
+_BACKGROUND_SERIES = 512
 _SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 _SKETCH = [f"word{index}" for index in range(_SKETCH_WORDS)]
@@ -38,10 +43,15 @@ _ROWS_PER_MATRIX = 2048
 
 @dataclass(frozen=True)
 class HashPlan:
-    """How finely a market of ``series`` vectors is hashed; larger markets get more buckets."""
+    """How finely a market of ``series`` vectors is hashed; larger markets get more buckets.
+
+    ``background`` holds equally likely cosines of random pairs. Series share a market factor, so
+    they meet far more often than unrelated vectors would, and need more bits.
+    """
 
     series: int
     min_similarity: float
+    background: tuple[float, ...] = (0.0,)
 
     @property
     def agreement(self) -> float:
@@ -50,13 +60,24 @@ class HashPlan:
 
     @property
     def band_bits(self) -> int:
-        """Enough bits for about four unrelated series per bucket."""
-        return max(8, math.ceil(math.log2(max(self.series, 1) / 4)))
+        """The bits that make hashing and comparing cheapest together."""
+        return min(_BAND_BITS, key=self._cost)
 
     @property
     def bands(self) -> int:
         """Enough bands for a pair at the threshold to meet in at least one."""
-        return math.ceil(-math.log(_BAND_MISS) / self.agreement**self.band_bits)
+        return self._bands_for(self.band_bits)
+
+    def meetings(self, bits: int) -> float:
+        """How many other series one meets in a band of so many bits."""
+        agreements = 1 - np.arccos(self.background) / np.pi
+        return self.series * float(np.mean(agreements**bits))
+
+    def _bands_for(self, bits: int) -> int:
+        return math.ceil(-math.log(_BAND_MISS) / self.agreement**bits)
+
+    def _cost(self, bits: int) -> float:
+        return self._bands_for(bits) * (_MEETINGS_PER_ROW + self.meetings(bits))
 
     def sketches_agree(self) -> Column:
         """Whether the sketches of sides a and b are close enough for an exact comparison."""
@@ -89,7 +110,7 @@ class SimilarityIndex:
         crowded_bucket: int = CROWDED_BUCKET,
     ) -> None:
         self._vectors = return_vectors(bars)
-        self._plan = HashPlan(self._vectors.count(), min_similarity)
+        self._plan = _measured_plan(self._vectors, min_similarity)
         self._crowded_bucket = crowded_bucket
         hashed = self._vectors.select("id", "asset_class", "days", "weights").mapInArrow(
             self._plan.hash_vectors,
@@ -119,6 +140,11 @@ class SimilarityIndex:
             "similarity",
         )
 
+    def comparisons(self) -> int:
+        """How many pairs of sketches :meth:`pairs` compares, counting a pair once per band."""
+        sizes = self._members.groupBy("bucket").count()
+        return sizes.agg(F.expr("sum(count * (count - 1) DIV 2)")).first()[0] or 0
+
     def groups(self) -> DataFrame:
         """Every series with the least member and the size of the group it is linked into."""
         labelled = self._vectors.join(connected_components(self._spanning_links()), "id", "left")
@@ -204,6 +230,22 @@ class SimilarityIndex:
         )
 
 
+def _measured_plan(vectors: DataFrame, min_similarity: float) -> HashPlan:
+    """A plan for the quantiles of the cosines that series of a class have without being a pair."""
+    series, lot = vectors.count(), F.xxhash64(*SERIES)
+    drawn = vectors.where(F.pmod(lot, F.lit(series // _BACKGROUND_SERIES + 1)) == 0)
+    sample = drawn.orderBy(lot).limit(_BACKGROUND_SERIES).toArrow()
+    classes = sample["asset_class"].to_numpy()
+    rows, days, weights = vector_entries(*(sample[c].combine_chunks() for c in ("days", "weights")))
+    calendar, columns = np.unique(days, return_inverse=True)
+    matrix = np.zeros((len(sample), len(calendar)))
+    matrix[rows, columns] = weights
+    cosines = (matrix @ matrix.T)[np.triu(classes[:, None] == classes, 1)]
+    cosines = np.append(cosines[cosines < min_similarity].clip(-1), 0.0)
+    background = np.quantile(cosines, np.arange(0.5, 1000) / 1000)
+    return HashPlan(series, min_similarity, tuple(background.tolist()))
+
+
 def _hyperplane_sides(vectors: pa.RecordBatch, planes: int) -> np.ndarray:
     """On which side of each random hyperplane each vector lies.
 

@@ -75,9 +75,9 @@ def apply_cooldown(
     timed = with_cooldown_clock(events.where(cooldown > 0), keys, time)
     timed = timed.withColumns({"_cooldown": cooldown, "_block": F.lit(0).cast("long")})
 
-    sizes = timed.groupBy(*keys).count()
-    hot_keys = Lookup(sizes.where(F.col("count") > hot_key_events).select(*keys), keys)
-    if not hot_keys.is_empty():
+    oversized = timed.groupBy(*keys).count().where(F.col("count") > hot_key_events)
+    if not oversized.isEmpty():
+        hot_keys = Lookup(oversized.select(*keys), keys)
         hot = _independent_blocks(hot_keys.attach(timed, ["at_micros"], "left_semi"), tie_break)
         timed = hot_keys.attach(timed, ["at_micros"], "left_anti").unionByName(hot)
 

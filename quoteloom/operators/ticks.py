@@ -124,7 +124,7 @@ def _sole_object(frame: Column) -> Column:
 
 
 def _marked_body() -> Column:
-    """The envelope's fields as text, marked if they are strings; null unless the syntax is right."""
+    """The envelope's fields as text, marked if they are strings; null if the syntax is wrong."""
 
     def unless_suspect(frame: Column) -> Column:
         return F.when(frame["suspect"].isNull(), _sole_object(frame))

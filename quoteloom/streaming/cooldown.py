@@ -48,11 +48,11 @@ class StoredCooldown:
 
     def remembering(self, last_fired: DataFrame, fired: DataFrame) -> DataFrame:
         """The rows of ``last_fired`` brought up to date, without those that are long over."""
-        firings = last_fired.unionByName(fired.selectExpr(*self._keys, "received_at AS fired_at"))
-        newest = firings.agg(F.max("fired_at")).scalar()
+        newest = last_fired.agg(F.max("fired_at")).scalar()
         memory = F.lit(timedelta(milliseconds=self.cooldown_ms, microseconds=GRACE_MICROS))
-        recent = firings.where(F.col("fired_at") >= newest - memory)
-        return recent.groupBy(*self._keys).agg(F.max("fired_at").alias("fired_at"))
+        recent = last_fired.where(F.col("fired_at") >= newest - memory)
+        firings = recent.unionByName(fired.selectExpr(*self._keys, "received_at AS fired_at"))
+        return firings.groupBy(*self._keys).agg(F.max("fired_at").alias("fired_at"))
 
 
 @dataclass(frozen=True)

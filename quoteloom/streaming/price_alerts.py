@@ -158,12 +158,16 @@ class BandBreachJob(StreamJob):
         _raise_alerts(alerts, batch_id, self._sink, self._cooldown)
 
 
-def _cooldown_of(job: StreamJob, keys: StructType, settings: AlertSettings | None) -> StoredCooldown:
+def _cooldown_of(
+    job: StreamJob, keys: StructType, settings: AlertSettings | None
+) -> StoredCooldown:
     cooldown_ms = (settings or AlertSettings()).cooldown_ms
     return StoredCooldown(job.spark, f"{job.folder}/last_fired", keys, cooldown_ms)
 
 
-def _raise_alerts(alerts: DataFrame, batch_id: int, sink: AlertSink, cooldown: StoredCooldown) -> None:
+def _raise_alerts(
+    alerts: DataFrame, batch_id: int, sink: AlertSink, cooldown: StoredCooldown
+) -> None:
     sink.write(alerts, batch_id)
     last_fired = cooldown.last_fired
     last_fired.replace(cooldown.remembering(last_fired.read(), sink.read(batch_id)))

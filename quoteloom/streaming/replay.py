@@ -44,7 +44,7 @@ class Replay:
         return reader.parquet(f"{self.folder}/released", recursiveFileLookup=True)
 
     def feed(self, archive: DataFrame, jobs: Sequence[StreamJob]) -> None:
-        """Start the jobs once, from their checkpoints, and stop them when ``archive`` is through."""
+        """Start the jobs once, from their checkpoints, and stop them after ``archive``."""
         if ranges := self._stage(archive):
             with running(jobs, self.stream()) as queries:
                 self._release(ranges, queries)
@@ -73,8 +73,6 @@ class Replay:
         for folder in ranges:
             filesystem.rename(self.spark, folder, f"{self.folder}/released/{uuid4().hex}")
             for query in queries:
-                # The first wait may be ended by a listing that began before the release.
-                query.processAllAvailable()
                 query.processAllAvailable()
 
 

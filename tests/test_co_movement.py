@@ -136,3 +136,24 @@ def test_components_of_a_chain_a_star_and_scattered_pairs(spark, max_task_edges)
         groups[component].add(node)
     nodes = {node for edge in edges for node in edge}
     assert set(map(frozenset, groups.values())) == components_by_merging(nodes, edges)
+
+
+def test_a_common_factor_gets_more_bits_and_so_fewer_meetings():
+    assumed, measured = HashPlan(10**6, 0.8), HashPlan(10**6, 0.8, (0.2, 0.3, 0.4))
+    meetings = [plan.bands * measured.meetings(plan.band_bits) for plan in (assumed, measured)]
+    assert meetings[1] < meetings[0] / 5
+
+
+def test_comparisons_grow_slower_than_pairs_while_planted_pairs_are_found(spark, tmp_path_factory):
+    shares = []
+    for series in (200, 1000):
+        random = np.random.default_rng(series)
+        returns = 0.6 * random.normal(size=110) + random.normal(size=(series, 110))
+        returns[1:100:2] = returns[:100:2] + 0.5 * random.normal(size=(50, 110))
+        closes = np.ndenumerate(np.exp(returns.cumsum(axis=1) / 100))
+        rows = [bar(day, close, symbol=f"S{index:04d}") for (index, day), close in closes]
+        market = write_tables(tmp_path_factory.mktemp("sized"), bar_history=rows)
+        index = SimilarityIndex(MarketData(spark, market).bars())
+        assert index.pairs().count() >= 0.95 * 50
+        shares.append(index.comparisons() / series**2)
+    assert shares[1] < 0.8 * shares[0]

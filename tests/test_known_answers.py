@@ -108,7 +108,7 @@ BAR_CASES = {
         [(at(0), 3.0, 5.0, 0.0, 4.0, 4.0, 3.5, 4), (at(300), 7.0, 7.0, 7.0, 7.0, 0.0, None, 1)],
     ),
     "calendar_bars": Case(
-        {"bar_history": [bar(27, 10.0), *2 * [bar(28, 20.0)], bar(29, 9.0, low=9.5), bar(30, 30.0)]},
+        {"bar_history": [bar(27, 10.0), *2 * [bar(28, 20.0)], bar(29, None), bar(30, 30.0)]},
         "period period_start open close pct_change bars",
         [
             ("week", date(2026, 3, 23), 10.0, 10.0, 0.0, 1),
@@ -425,4 +425,5 @@ def test_known_answer(results, name):
     ],
 )
 def test_a_backfill_equals_its_live_job_row_for_row(results, backfill, live):
-    assert sorted(map(repr, results[backfill].result())) == sorted(map(repr, results[live].result()))
+    rebuilt, original = (sorted(map(repr, results[name].result())) for name in (backfill, live))
+    assert rebuilt == original

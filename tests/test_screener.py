@@ -63,7 +63,8 @@ def test_the_weekly_job_reports_each_step_and_replaces_its_week(spark, warehouse
 
 def test_each_part_of_a_week_over_new_year_is_screened_into_its_own_folder(spark, warehouse):
     days = {"OLD": date(2026, 12, 29), "NEW": date(2027, 1, 1)}
-    rows = [row for name, day in days.items() for row in sheet(name, ("P/E", ["5"]), fetched_on=day)]
+    cheap = ("P/E", ["5"])
+    rows = [row for name, day in days.items() for row in sheet(name, cheap, fetched_on=day)]
     sheets, screen = local_frame(spark, rows, RATIO_SHEET), screen_of(pe_ratio={"value": 20})
     for day in days.values():
         screener.run_screener(sheets, screen, warehouse, day)

@@ -111,10 +111,10 @@ def test_the_chat_receiver_posts_markdown():
 
 
 def test_a_refusal_of_the_chat_service_carries_its_reason():
-    refusal = HTTPError("https://chat.invalid/", 400, "Bad Request", {}, BytesIO(b"unclosed markup"))
+    refusal = HTTPError("https://chat.invalid/", 400, "Bad Request", {}, BytesIO(b"bad markup"))
     with (
         patch("quoteloom.streaming.delivery.urlopen", side_effect=refusal),
-        pytest.raises(ConnectionError, match="400: unclosed markup"),
+        pytest.raises(ConnectionError, match="400: bad markup"),
     ):
         ChatReceiver("https://chat.invalid/", "room")("*hello")
 
@@ -251,16 +251,16 @@ def test_messages_behind_the_feeds_clock_are_kept(spark, folder, replay):
 
 
 def test_a_replay_of_many_batches_starts_its_query_once(spark, folder):
-    job = TickLandingJob(spark, folder)
-    log = local_frame(spark, [tick(index, index, 1) for index in range(240)], MESSAGE)
+    job, batch_rows = TickLandingJob(spark, folder), 2 * spark.sparkContext.defaultParallelism
+    log = local_frame(spark, [tick(index, index, 1) for index in range(12 * batch_rows)], MESSAGE)
     with (
-        session_settings(spark, {BATCH_ROWS_SETTING: "20"}),
+        session_settings(spark, {BATCH_ROWS_SETTING: str(batch_rows)}),
         patch.object(job, "start", wraps=job.start) as start,
     ):
         replay_messages(log, job)
     assert start.call_count == 1
     assert len(list(Path(job.checkpoint, "commits").glob("[0-9]*"))) == 12
-    assert rows_of(job.read(), "message_id") == [(index,) for index in range(240)]
+    assert rows_of(job.read(), "message_id") == rows_of(log, "message_id")
 
 
 @pytest.mark.parametrize("job_class", [PriceAlertJob, WatchListJob])
