@@ -6,11 +6,12 @@ from the corpus itself, and a document is rejected if its own are too far from t
 """
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.repetition import duplicate_lines, repeated_words
+from quoteloom.llm.repetition import duplicate_lines, repeated_words, sorted_windows
 from quoteloom.llm.rows import ROW_KEY, apply_verdicts, attach, row_key
 from quoteloom.llm.text import WHITE_SPACE, let, total, whole_text, words_of
 from quoteloom.operators.ordering import top_ranked
@@ -24,7 +25,7 @@ _DIGITS = r"\p{N}"
 _PUNCTUATION = r".,;:!?'\"¡¿…、。，！？\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}"
 _MARKUP_SYMBOLS = "#*$%&|<>"
 
-_SHORT_WORD = rf"(?<![^{WHITE_SPACE}])\p{{L}}{{1,6}}+(?![^{WHITE_SPACE}])"
+_MAX_COMMON_WORD_LENGTH = 5
 _CHARACTER_CLASSES = 6
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -112,53 +113,65 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Each language's short words that occur in the most documents, joined by commas."""
-    word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_SHORT_WORD), 0)))
-    spread = texts.select("lang", word.alias("word")).groupBy("lang", "word").count()
-    top = top_ranked(spread, ["lang"], [F.desc("count"), "word"], count)
-    listed = F.array_join(F.sort_array(F.collect_list("word")), ",")
-    return top.groupBy("lang").agg(listed.alias("common_words"))
+    """Each language's most frequent short words, joined by commas, and the longest one's bytes."""
+    counts = (
+        texts.select("lang", F.explode(F.split("text", " ")).alias("word"))
+        .where(F.length("word") <= _MAX_COMMON_WORD_LENGTH)
+        .groupBy("lang", "word")
+        .count()
+    )
+    # As part of the count, the test for letters runs once per distinct word instead of per word.
+    frequency = F.when(F.col("word").rlike(r"\A\p{L}+\z"), F.col("count"))
+    top = top_ranked(counts.where(frequency > 0), ["lang"], [F.desc("count"), "word"], count)
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], ",")
+    longest = F.max(F.octet_length("word"))
+    return top.groupBy("lang").agg(listed.alias("common_words"), longest.alias("longest"))
 
 
 def _measure(texts: DataFrame, settings: QualitySettings) -> DataFrame:
     """The base counts and both histograms, in one pass over the texts."""
-    split = texts.withColumns(
-        {
-            "words": words_of(F.col("text")),
-            "marks": F.regexp_replace("text", f"[a-z{WHITE_SPACE}{_PLAIN_LETTERS}]+", ""),
-        }
-    )
-    places = F.transform("words", lambda word: F.find_in_set(word, F.col("common_words")))
+    # Each step removes a class of characters, and the cheap first pattern takes most of the text.
+    marks = _without(_without(F.col("text"), "a-z "), WHITE_SPACE + _PLAIN_LETTERS)
+    split = texts.withColumns({"words": words_of(F.col("text")), "marks": marks})
     counted = split.select(
         *(*ROW_KEY, "lang", "marks"),
         F.length("text").alias("n_characters"),
+        (F.octet_length("text") - F.octet_length(F.concat_ws("", "words"))).alias("n_spaces"),
         F.size("words").alias("n_words"),
-        F.length(F.concat_ws("", "words")).alias("word_chars"),
-        _count_marks(_MARKUP_SYMBOLS).alias("n_symbols"),
         duplicate_lines(F.col("text")).alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.filter(places, lambda place: place > 0).alias("hits"),
+        sorted_windows(F.col("words")).alias("windows"),
+        _word_counts(F.col("words"), settings.common_words).alias("word_counts"),
     )
-    characters = [
-        F.col("n_characters") - F.col("word_chars"),
-        F.col("word_chars") - F.length("marks"),
-        *map(_count_marks, (_CAPITALS, _DIGITS, _PUNCTUATION)),
-        F.length(F.regexp_replace("marks", f"[{_CAPITALS}{_DIGITS}{_PUNCTUATION}]+", "")),
-    ]
-    words = [
-        F.size("hits") - F.size(F.array_remove("hits", place))
-        for place in range(1, settings.common_words + 1)
-    ]
-    return counted.select(
-        *(*ROW_KEY, "lang"),
+    rests = list(accumulate((_CAPITALS, _PUNCTUATION, _DIGITS), _without, initial=F.col("marks")))
+    word_chars = F.col("n_characters") - F.col("n_spaces")
+    left = [F.col("n_characters"), word_chars, *map(F.length, rests), F.lit(0)]
+    derived = {
+        "word_chars": word_chars,
+        "n_symbols": F.length(_without(rests[-1], f"^{_MARKUP_SYMBOLS}")),
+        "n_repeat_words": repeated_words(F.col("windows")),
+        "character_counts": F.array(*(before - after for before, after in pairwise(left))),
+    }
+    return counted.withColumns(derived).select(
+        *(*ROW_KEY, "lang", "character_counts", "word_counts"),
         *(F.col(name).cast("long") for name in _BASE_COUNTS),
-        F.array(*characters).alias("character_counts"),
-        F.array(*words, F.col("n_words") - F.size("hits")).alias("word_counts"),
     )
 
 
-def _count_marks(characters: str) -> Column:
-    return F.length(F.regexp_replace("marks", f"[^{characters}]+", ""))
+def _word_counts(words: Column, bins: int) -> Column:
+    """How often each of the ``common_words`` occurs, and then how often any other word does."""
+
+    def histogram(hits: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.lit(bins))
+        common = F.transform(numbers, lambda n: F.size(hits) - F.size(F.array_remove(hits, n)))
+        return F.array_append(common, F.size(words) - F.size(hits))
+
+    short = F.filter(words, lambda word: F.octet_length(word) <= F.col("longest"))
+    places = F.transform(short, lambda word: F.find_in_set(word, F.col("common_words")))
+    return let(F.array_remove(places, 0), histogram)
+
+
+def _without(text: Column, characters: str) -> Column:
+    return F.regexp_replace(text, f"[{characters}]+", "")
 
 
 def _character_profiles(usable: DataFrame, settings: QualitySettings) -> DataFrame:

@@ -1,11 +1,14 @@
 """Exact counts of what a text repeats of itself, as column expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quoteloom.llm.text import WHITE_SPACE, let, total
 
 WINDOW_WORDS = 8
+_PROBED_OFFSETS = (0, 2, 5, 7)
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -14,39 +17,31 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words lie in an 8-word window that occurs twice or more, the first time included.
+def sorted_windows(words: Column) -> Column:
+    """The ``content`` and ``start`` of all 8-word windows, by content; null if none can repeat.
 
-    Hashes show cheaply that most texts repeat no window; the others compare the words themselves.
+    Comparing a few words of each window shows cheaply that most texts repeat none. Array functions
+    are used instead of lambdas, as only they are compiled.
     """
-    return F.when(_may_repeat(words), _words_in_repeats(words)).otherwise(0)
-
-
-def _may_repeat(words: Column) -> Column:
-    def doubled(windows: Column, width: int) -> Column:
-        def join_halves(halves: Column) -> Column:
-            count = F.size(halves) - width
-            first, second = F.slice(halves, 1, count), F.slice(halves, 1 + width, count)
-            return F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
-
-        return let(windows, join_halves)
+    count = F.size(words) - WINDOW_WORDS + 1
 
-    hashes = doubled(doubled(doubled(words, 1), 2), 4)
-    windows = F.size(words) - WINDOW_WORDS + 1
-    return F.when(windows > 1, F.size(F.array_distinct(hashes)) < windows)
+    def contents(offsets: Iterable[int]) -> Column:
+        return F.arrays_zip(*(F.slice(words, k + 1, count) for k in offsets)).cast("array<string>")
 
+    may_repeat = F.when(count > 1, F.size(F.array_distinct(contents(_PROBED_OFFSETS))) < count)
+    windows = F.arrays_zip(
+        contents(range(WINDOW_WORDS)).alias("content"),
+        F.sequence(F.lit(1), count).alias("start"),
+    )
+    return F.when(may_repeat, F.sort_array(windows))
 
-def _words_in_repeats(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
-        return F.struct(content.alias("content"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["content"] for step in (-1, 1))
-            return (window["content"] == before) | (window["content"] == after)
+def repeated_words(windows: Column) -> Column:
+    """How many words lie in any of the ``sorted_windows`` that occur twice or more."""
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def has_twin(window: Column, place: Column) -> Column:
+        before, after = (F.get(windows, place + step)["content"] for step in (-1, 1))
+        return (window["content"] == before) | (window["content"] == after)
 
     def covered(starts: Column) -> Column:
         def up_to_next(start: Column, place: Column) -> Column:
@@ -54,6 +49,5 @@ def _words_in_repeats(words: Column) -> Column:
 
         return total(F.transform(starts, up_to_next))
 
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    by_content = F.sort_array(F.transform(starts, window_at))
-    return let(let(by_content, repeated_starts), covered)
+    starts = F.sort_array(F.filter(windows, has_twin)["start"])
+    return F.coalesce(let(starts, covered), F.lit(0))
