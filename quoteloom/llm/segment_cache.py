@@ -83,10 +83,10 @@ class SegmentCache:
         content, bounds = _content_of(segments)
         is_break = ~self._cuts(content, bounds)[bounds]
         is_break[::_SEGMENTS_PER_CALL] = True
-        ids, _ = self._encode_pieces(content, bounds[is_break])
+        ids, piece_bounds = self._encode_pieces(content, bounds[is_break])
         token_bounds = np.append(0, np.cumsum(self._token_bytes[ids]))
         id_bounds = np.searchsorted(token_bounds, bounds)
-        if token_bounds[-1] != len(content) or (token_bounds[id_bounds] != bounds).any():
+        if (id_bounds[is_break] != piece_bounds).any() or (token_bounds[id_bounds] != bounds).any():
             ids, id_bounds = self._encode_pieces(content, bounds)
         return _pieces(ids.view(np.uint8), 4 * id_bounds)
 

@@ -8,6 +8,7 @@ _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWER_WORDS = _WORDS.replace("text", _LOWER.format("text"))
 
+# DuckDB has no CRC-32, so this also reads a view "folds" of doc_id and held_out.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, '')) AS token

@@ -79,7 +79,7 @@ def test_queries_of_known_patterns():
     assert unindexed == ["hex"]
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(PATTERNS, st.data())
 def test_a_query_holds_for_every_text_that_its_pattern_matches(pattern, data):
     assert holds(required_trigrams(pattern), data.draw(st.from_regex(pattern, fullmatch=True)))

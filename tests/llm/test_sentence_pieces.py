@@ -45,7 +45,7 @@ def hand_written_model(kind: int, scores: dict[str, float]) -> bytes:
     return model.SerializeToString()
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(TEXTS)
 def test_any_text_encodes_and_decodes_as_in_the_original_library(codec, original, text):
     ids, parity = codec.encode([text])
@@ -54,7 +54,7 @@ def test_any_text_encodes_and_decodes_as_in_the_original_library(codec, original
     assert codec.decode(ids) == [text.replace("▁", " ")]
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.integers(3, 31_999) | st.integers(120, 258), max_size=12))
 def test_any_ids_decode_as_in_the_original_library(codec, original, ids):
     ids = [original.piece_to_id("▁the"), *ids]

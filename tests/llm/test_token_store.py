@@ -45,7 +45,7 @@ def store(spark, tmp_path_factory) -> TokenStore:
     return store
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_texts(encoder, encode, texts):
     batch = pa.record_batch({"doc_id": [1] * len(texts), "text": texts})
