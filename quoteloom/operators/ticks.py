@@ -4,12 +4,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType
 
-from quoteloom.functions.columns import computed_once
+from quoteloom.functions.columns import computed_once, named
 from quoteloom.functions.numbers import parse_number
 from quoteloom.functions.times import parse_iso_time
-from quoteloom.schemas import BOOLEAN, MESSAGE, TEXT, record, uniform
+from quoteloom.schemas import BOOLEAN, MESSAGE, TEXT, record
 
 PRICE_EVENT = "price.snapshot"
 PAYLOAD_NUMBERS = ("price", "pct_change", "volume")
@@ -25,10 +25,12 @@ ENVELOPE = record(
 
 # A key that no sender can know, with which messages are framed for parsing.
 _SEAL = f"seal{uuid4().hex}"
+_FRAME = record(**{_SEAL: ArrayType(record(ENVELOPE, **{_SEAL: BOOLEAN}))}, suspect=TEXT)
 # Put before the content of every string, keys included, to tell strings from other values.
 _MARK = "_"
-_MARKED_ENVELOPE = uniform([_MARK + name for name in ENVELOPE.names], TEXT)
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_JSON_STRING = r'"((?:[^"\\\x00-\x1f]++|\\.)*+")'
+# How the marked value of each field has to begin.
+_OPENINGS = {"symbol": _MARK, "source": _MARK, "timestamp": _MARK, "payload": "{"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,9 +52,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     is_tick = F.col("symbol").isNotNull()
     kind = F.when(is_tick, "tick").when(is_quote, "no_symbol").when(is_object, "other_event")
     texts = {
-        "symbol": F.when(is_quote, _text_field("symbol")),
-        "source": F.coalesce(_text_field("source"), F.lit("")),
-        "timestamp": _text_field("timestamp"),
+        "symbol": F.when(is_quote, F.col("body.symbol")),
+        "source": F.coalesce("body.source", F.lit("")),
+        "timestamp": F.col("body.timestamp"),
     }
     derived = {
         "kind": kind.otherwise("unreadable"),
@@ -93,55 +95,39 @@ def asset_class_of(source: Column) -> Column:
 def _with_body(messages: DataFrame) -> DataFrame:
     """Add ``body``: the :data:`ENVELOPE` if the message is exactly one JSON object, else null.
 
-    Spark's reader carries on after an error. That is wanted for a payload of the wrong type but not
-    for broken syntax, so suspects are parsed once more in a form that no type can offend.
+    Spark's reader ignores whatever follows a value, so the message is read as the first element of
+    a list that ends with a seal. The seal comes second only if the message is one value and nothing
+    else, and a message cannot forge it or reopen the list without knowing its name.
+
+    The reader also carries on after an error, and turns any value into text. So the few messages
+    with an error, or with a text that could have been something else, are looked at once more.
     """
-    body, marked = _sole_object(F.col("frame")), _marked_body()
-    payload = F.when(marked[f"{_MARK}payload"].startswith("{"), body["payload"])
-    checked = F.when(F.col("frame.suspect").isNull(), body).when(
-        marked.isNotNull(), body.withField("payload", payload)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), "value", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    elements, suspect, body = F.col("frame")[_SEAL], F.col("frame.suspect"), F.col("body")
+    is_whole = F.get(elements, 1)[_SEAL] & (suspect.isNull() | _is_json_object(suspect))
+    doubts = (body[name].rlike(_LIKE_OTHER_JSON) for name in ("symbol", "source", "timestamp"))
+    marked = F.when(
+        F.greatest(suspect.isNotNull(), *doubts),
+        F.regexp_replace("value", _JSON_STRING, f'"{_MARK}$1'),
     )
+    as_sent = [_MARK + name for name in _OPENINGS]
+    typed = {
+        name: F.when(F.coalesce(F.col(sent).startswith(opening), F.lit(True)), body[name])
+        for sent, (name, opening) in zip(as_sent, _OPENINGS.items())
+    }
     return (
-        messages.withColumn("frame", computed_once(_framed(F.col("value"), ENVELOPE)))
-        .withColumn("body", computed_once(checked))
-        .drop("frame")
+        messages.withColumn("frame", computed_once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        .withColumn("body", computed_once(F.when(is_whole, F.get(elements, 0))))
+        .select("*", F.json_tuple(marked, *as_sent).alias(*as_sent))
+        .withColumn("body", F.when(body.isNotNull(), F.struct("body.event_type", *named(typed))))
+        .drop("frame", *as_sent)
     )
 
 
-def _framed(text: Column, fields: StructType) -> Column:
-    """The text parsed as the first element of a list that ends with a seal.
-
-    The reader ignores whatever follows a value. But the seal comes second only if the text is one
-    value and nothing else, and a text cannot forge the seal or reopen the list without its name.
-    """
-    frame = record(**{_SEAL: ArrayType(record(fields, **{_SEAL: BOOLEAN}))}, suspect=TEXT)
-    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    return F.from_json(framed, frame, _STRICT_JSON)
-
-
-def _sole_object(frame: Column) -> Column:
-    return F.when(F.get(frame[_SEAL], 1)[_SEAL], F.get(frame[_SEAL], 0))
-
-
-def _marked_body() -> Column:
-    """The envelope's fields as text, marked if they are strings; null if the syntax is wrong."""
-
-    def unless_suspect(frame: Column) -> Column:
-        return F.when(frame["suspect"].isNull(), _sole_object(frame))
-
-    marked = F.regexp_replace("value", _JSON_STRING, f'"{_MARK}$1')
-    return F.transform(F.array(_framed(marked, _MARKED_ENVELOPE)), unless_suspect)[0]
-
-
-def _text_field(name: str) -> Column:
-    """An envelope field if it was sent as a string, else null.
-
-    The reader turns any JSON value into text. The few texts that could have come from something
-    else are looked up again with their types.
-    """
-    text = F.col("body")[name]
-    is_string = _marked_body()[_MARK + name].startswith(_MARK)
-    return F.when(~text.rlike(_LIKE_OTHER_JSON), text).when(text.isNotNull() & is_string, text)
+def _is_json_object(text: Column) -> Column:
+    """Listing the keys checks all syntax but single quotes and control characters in strings."""
+    stray_quotes = F.regexp_replace(text, _JSON_STRING, "").rlike("[\"']")
+    return F.json_object_keys(text).isNotNull() & ~stray_quotes
 
 
 def _last_of_each_key(entries: Column) -> Column:
