@@ -38,6 +38,12 @@ _STRICT_JSON = {
 }
 _LIKE_OTHER_JSON = r'^([\[{"]|(-?[0-9][0-9.eE+-]*|true|false)\z)'
 
+# Ticks as collectors usually write them: plain texts, a symbol, and plain numbers in the payload.
+_NUMBER_ENTRY = r'"\w{1,64}+": ?(?:-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?|null)'
+_TEXT_ENTRY = r'"(?:event_type|symbol|source|timestamp)": ?"[^"\\\x00-\x1f]{0,256}+"'
+_ENTRY = rf'(?:{_TEXT_ENTRY}|"payload": ?\{{{_NUMBER_ENTRY}(?:, ?{_NUMBER_ENTRY}){{0,16}}+\}})'
+_USUAL_TICK = rf'\A(?=.*?"symbol": ?")\{{{_ENTRY}(?:, ?{_ENTRY}){{0,8}}+\}}\z'
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed content of each message; none is dropped and none raises an error.
@@ -73,7 +79,12 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
-    """The messages that need repair, unchanged, with a ``reason``."""
+    """The messages that need repair, unchanged, with a ``reason``.
+
+    A message of the usual shape is sound and is passed over without parsing it, so this adds little
+    to a job that parses the same feed.
+    """
+    unusual = messages.where(~F.col("value").rlike(_USUAL_TICK).eqNullSafe(True))
     kind = F.col("kind")
     reason = (
         F.when(F.coalesce("value", F.lit("")) == "", "empty")
@@ -83,7 +94,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     )
     # A filter would be pushed down as a second copy of every expression that leads to the reason.
     given = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
-    return parse_messages(messages).withColumn("reason", reason).select(*MESSAGE.names, given)
+    return parse_messages(unusual).withColumn("reason", reason).select(*MESSAGE.names, given)
 
 
 def asset_class_of(source: Column) -> Column:

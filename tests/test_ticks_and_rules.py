@@ -54,6 +54,23 @@ def test_dead_letters_get_the_first_reason_that_applies(spark):
     assert found == {value: reason for value, reason in reasons.items() if reason}
 
 
+def test_no_slip_of_one_character_hides_a_dead_letter(spark):
+    # Corruptions of a sound tick, made up for the test.
+    whole = tick(0, 0, None, payload={"price": 10.5, "volume": None})["value"]
+    texts = {
+        whole[:place] + slip + whole[place + lost :]
+        for place in range(len(whole) + 1)
+        for slip in ["", *'"\\,:{}[ 0-.e\n\x01 ٣']
+        for lost in (0, 1)
+    }
+    texts |= {whole.replace("10.5", price) for price in ("1e999", "9" * 400, '"x"', "{}")}
+    messages = local_frame(spark, [message(0, 0, text) for text in texts], MESSAGE)
+    broken = parse_messages(messages).where(
+        "kind IN ('unreadable', 'no_symbol') OR payload['price'] IS NOT NULL AND price IS NULL"
+    )
+    assert rows_of(dead_letters(messages), "value") == rows_of(broken, "value")
+
+
 def test_prefixes_suffixes_and_repeated_keys_are_read_as_by_the_json_module(spark):
     def expected(text):
         try:
