@@ -26,9 +26,8 @@ from quoteloom.schemas import (
     uniform,
 )
 from quoteloom.settings import DigestSettings
-from quoteloom.sources.tables import Table
 from quoteloom.streaming.job import StreamJob
-from quoteloom.streaming.sinks import BatchLog, KeyedTable
+from quoteloom.streaming.sinks import BatchLog, KeyedHistory, KeyedTable
 
 LIVE_BAR = record(
     record(symbol=TEXT, asset_class=TEXT, bar_date=DATE), uniform(OHLCV, DOUBLE), ticks=LONG
@@ -47,7 +46,8 @@ class LiveBarJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_skew_s: int = 24 * 3600) -> None:
         super().__init__(spark, folder)
         self._max_skew_s = max_skew_s
-        self._table = Table(spark, f"{folder}/bars", LIVE_BAR, ("bar_date",))
+        key = ["symbol", "asset_class", "bar_date"]
+        self._table = KeyedHistory(spark, f"{folder}/bars", LIVE_BAR, key, "bar_date")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         skew = F.abs(F.col("received_at") - F.col("event_time"))
@@ -65,9 +65,7 @@ class LiveBarJob(StreamJob):
             )
             .withColumn("bar_date", day_of(from_instant("window.start")))
         )
-        return bars.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self._table.upsert(changed, ["symbol", "asset_class", "bar_date"])
-        )
+        return self._table.writer(bars)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -91,17 +89,11 @@ class LatestQuoteJob(StreamJob):
             .agg(newest.alias("quote"), F.count("*").alias("ticks"))
             .select("symbol", "quote.*", "ticks")
         )
-        return quotes.writeStream.outputMode("update").foreachBatch(self._store)
+        return self._table.writer(quotes)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._table.version():
-            # Spark commits its own state only for a batch whose rows were computed.
-            changed.write.save(format="noop", mode="overwrite")
-        self._table.upsert(changed, batch_id)
-
 
 class HourlyMoverJob(StreamJob):
     """Stores the top gainers, losers and volume leaders of each hour once it has closed.

@@ -10,9 +10,8 @@ from quoteloom.operators.ticks import parse_messages
 from quoteloom.schemas import DATE, LONG, TEXT, TIME, record, uniform
 from quoteloom.scratch import cached
 from quoteloom.sources.feed import END_OF_TIME
-from quoteloom.sources.tables import Table
 from quoteloom.streaming.job import StreamJob
-from quoteloom.streaming.sinks import KeyedTable, carrying_state
+from quoteloom.streaming.sinks import KeyedHistory, KeyedTable, carrying_state
 
 # The name under which each kind of message is counted.
 _KIND_COUNTS = {
@@ -47,7 +46,8 @@ class FeedHealthJob(StreamJob):
         super().__init__(spark, folder)
         self._late_after_s = late_after_s
         self._lateness_s = lateness_s
-        self._table = Table(spark, f"{folder}/health", record(HEALTH, day=DATE), ("day",))
+        schema, key = record(HEALTH, day=DATE), ["topic", "minute_start"]
+        self._table = KeyedHistory(spark, f"{folder}/health", schema, key, "day")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         is_tick = F.col("symbol").isNotNull()
@@ -68,9 +68,7 @@ class FeedHealthJob(StreamJob):
             .withColumn("minute_start", from_instant("window.start"))
             .withColumn("day", day_of("minute_start"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: self._table.upsert(changed, ["topic", "minute_start"])
-        )
+        return self._table.writer(counts)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("day")
@@ -86,7 +84,8 @@ class SilenceJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, quiet_s: int = 1800) -> None:
         super().__init__(spark, folder)
         self._quiet_s = quiet_s
-        self._silences = Table(spark, f"{folder}/silences", record(SILENCE, day=DATE), ("day",))
+        schema, key = record(SILENCE, day=DATE), ["symbol", "last_seen_at"]
+        self._silences = KeyedHistory(spark, f"{folder}/silences", schema, key, "day")
         # Messages other than ticks are kept under a null symbol, since they tell the time too.
         self._last_seen = KeyedTable(spark, f"{folder}/last_seen", _LAST_SEEN, ["symbol"])
 
@@ -115,9 +114,7 @@ class SilenceJob(StreamJob):
             begun = overdue.selectExpr("symbol", "last_at AS last_seen_at")
             pauses = ended.unionByName(begun, allowMissingColumns=True)
             silences = pauses.where("symbol IS NOT NULL")
-            self._silences.upsert(
-                silences.withColumn("day", day_of("last_seen_at")), ["symbol", "last_seen_at"]
-            )
+            self._silences.upsert(silences.withColumn("day", day_of("last_seen_at")), batch_id)
             self._last_seen.upsert(latest.where(is_new), batch_id)
 
 

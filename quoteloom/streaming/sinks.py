@@ -15,7 +15,7 @@ from quoteloom.operators.joins import join_null_safe
 from quoteloom.operators.ordering import first_per_key
 from quoteloom.schemas import LONG, TEXT, TIME, record
 from quoteloom.scratch import transient_scratch
-from quoteloom.sources.tables import AtomicTable, Table
+from quoteloom.sources.tables import AtomicTable, Table, empty_frame
 from quoteloom.streaming.delivery import Receiver, delivery_status
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,16 @@ class KeyedTable:
         """The last micro-batch whose changes are complete; -1 if there is none."""
         return max(self._change_folders(), default=-1)
 
+    def writer(self, aggregates: DataFrame) -> DataStreamWriter:
+        """Keep the table equal to a streaming aggregate."""
+
+        def on_batch(changed: DataFrame, batch_id: int) -> None:
+            if batch_id <= self.version():
+                _pass_over(changed)
+            self.upsert(changed, batch_id)
+
+        return aggregates.writeStream.outputMode("update").foreachBatch(on_batch)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows. Every batch must call this; a repeated call changes nothing."""
         if batch_id > self.version():
@@ -51,26 +61,69 @@ class KeyedTable:
             folder.overwrite(rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
             filesystem.touch(self._spark, f"{folder.path}/_BATCH-{batch_id}")
         if batch_id + 1 >= self._first_unfolded() + self._ring:
-            self._base.replace(self.read())
+            self._fold()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base, first = self._base.read(), self._first_unfolded()
+        changes = self._unfolded_changes()
+        unchanged = join_null_safe(self._base.read(), changes, self._key, "left_anti")
+        return unchanged.unionByName(self._latest(changes))
+
+    def _fold(self) -> None:
+        self._base.replace(self.read())
+
+    def _folds(self) -> int:
+        return self._base.version() + 1
+
+    def _first_unfolded(self) -> int:
+        return self._folds() * self._ring
+
+    def _unfolded_changes(self) -> DataFrame:
+        first = self._first_unfolded()
         folders = [folder for batch, folder in self._change_folders().items() if batch >= first]
         if not folders:
-            return base
-        changes = self._spark.read.schema(self._change).parquet(*folders)
-        latest = first_per_key(changes, self._key, [F.desc("batch_id")]).drop("batch_id")
-        return join_null_safe(base, changes, self._key, "left_anti").unionByName(latest)
+            return empty_frame(self._spark, self._change)
+        return self._spark.read.schema(self._change).parquet(*folders)
 
-    def _first_unfolded(self) -> int:
-        return (self._base.version() + 1) * self._ring
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self._key, [F.desc("batch_id")]).drop("batch_id")
 
     def _change_folders(self) -> dict[int, str]:
         markers = filesystem.glob(self._spark, f"{self.path}/changes-*/_BATCH-*")
         return {int(path.rpartition("-")[2]): path.rpartition("/")[0] for path in markers}
 
 
+class KeyedHistory(KeyedTable):
+    """A :class:`KeyedTable` that grows by the ``day``, so a fold rewrites only the changed days.
+
+    A key must always have the same day.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        day: str,
+        ring: int = 64,
+    ) -> None:
+        super().__init__(spark, path, schema, key, ring)
+        self._base = Table(spark, f"{path}/base", schema, (day,))
+
+    def _fold(self) -> None:
+        folds, marker = self._folds(), f"{self.path}/_FOLDS"
+        self._base.upsert(self._latest(self._unfolded_changes()), self._key)
+        if folds:
+            filesystem.rename(self._spark, f"{marker}-{folds}", f"{marker}-{folds + 1}")
+        else:
+            filesystem.touch(self._spark, f"{marker}-1")
+
+    def _folds(self) -> int:
+        markers = filesystem.children(self._spark, self.path, "_FOLDS-")
+        return max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
+
+
 def carrying_state(
     stream: DataFrame, state: AtomicTable | KeyedTable, advance: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -86,12 +139,19 @@ def carrying_state(
         if version == batch_id - 1:
             with transient_scratch(rows.sparkSession):
                 advance(rows, batch_id)
-        elif version != batch_id:
+        elif version == batch_id:
+            _pass_over(rows)
+        else:
             raise RuntimeError(f"{state.path} is at batch {version}, the stream at {batch_id}")
 
     return stream.writeStream.foreachBatch(on_batch)
 
 
+def _pass_over(rows: DataFrame) -> None:
+    """Spark commits its own state only for a batch whose rows were computed."""
+    rows.write.save(format="noop", mode="overwrite")
+
+
 class BatchLog:
     """An append-only table with a folder per micro-batch, which a replay of the batch replaces."""
 
