@@ -27,13 +27,17 @@ _REPORTED_DECIMALS = 6
 _NOISE_FREE_DECIMALS = 9
 
 
+def sliding_window(time: str, settings: BurstSettings) -> Column:
+    """Each of the windows that ``time`` lies in."""
+    return F.window(time, f"{settings.window_size_s} seconds", f"{settings.slide_size_s} seconds")
+
+
 def price_windows(
     ticks: DataFrame, time: str, settings: BurstSettings, *more_aggregates: Column
 ) -> DataFrame:
     """Price statistics per ``symbol`` and sliding ``window`` of ``time``; works on streams too."""
-    window = F.window(time, f"{settings.window_size_s} seconds", f"{settings.slide_size_s} seconds")
     return (
-        ticks.withColumn("window", window)
+        ticks.withColumn("window", sliding_window(time, settings))
         .groupBy("symbol", "window")
         .agg(
             F.count("price").alias("price_count"),
@@ -69,6 +73,21 @@ def burst_alerts(ticks: DataFrame, settings: BurstSettings = BurstSettings()) ->
     return rounded_for_report(with_bounds_in_millis(fired)).select(BURST.names)
 
 
+def confirmed_bursts(bursts: DataFrame, alerts: DataFrame, settings: BurstSettings) -> DataFrame:
+    """The bursts whose window holds ``price_alerts`` of their symbol, with the first one's ids."""
+    first = F.min(F.struct("received_at", "message_id", "rule_id"))
+    confirmations = (
+        alerts.withColumn("window", sliding_window("received_at", settings))
+        .groupBy("symbol", F.col("window.start").alias("window_start"))
+        .agg(
+            F.count("*").alias("price_alerts"),
+            first["message_id"].alias("first_message_id"),
+            first["rule_id"].alias("first_rule_id"),
+        )
+    )
+    return bursts.join(confirmations, ["symbol", "window_start"])
+
+
 def with_bounds_in_millis(windows: DataFrame) -> DataFrame:
     """Add ``window_start_ms`` and ``window_end_ms``."""
     bounds = ("window_start", "window_end")

@@ -4,7 +4,7 @@ Messages that carry no price stay in the stream up to the aggregate, where they
 because their times move the watermark that closes the windows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,21 +12,25 @@ from quoteloom.functions.alert_text import burst_text
 from quoteloom.functions.times import from_instant, seconds, to_instant
 from quoteloom.operators.bursts import (
     BURST,
+    confirmed_bursts,
     is_burst,
     price_windows,
     rounded_for_report,
     with_bounds_in_millis,
 )
-from quoteloom.operators.rules import COOLDOWN_KEY, MATCH_ORDER, RuleBook
+from quoteloom.operators.rules import MATCH_ORDER, RuleBook
 from quoteloom.operators.ticks import parse_messages
-from quoteloom.schemas import LONG, record
+from quoteloom.schemas import LONG, TIME, record
+from quoteloom.scratch import materialize
 from quoteloom.settings import AlertSettings, BurstSettings
-from quoteloom.streaming.cooldown import StreamCooldown
+from quoteloom.sources.tables import AtomicTable
+from quoteloom.streaming.cooldown import TEST_KEY, StoredCooldown, StreamCooldown
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.monitoring import parse_and_count
-from quoteloom.streaming.sinks import AlertSink, Outlet
+from quoteloom.streaming.sinks import AlertSink, Outlet, carrying_state
 
 CONFIRMED_BURST = record(BURST, price_alerts=LONG, first_message_id=LONG, first_rule_id=LONG)
+_MATCH = record(TEST_KEY, received_at=TIME, message_id=LONG, rule_id=LONG)
 
 
 class BurstJob(StreamJob):
@@ -57,10 +61,10 @@ class BurstJob(StreamJob):
         timed = messages.withColumn("clock", to_instant("received_at"))
         return timed.withWatermark("clock", f"{self._settings.lateness_s} seconds")
 
-    def _fired_bursts(self, ticks: DataFrame, *more_aggregates: Column) -> DataFrame:
+    def _fired_bursts(self, ticks: DataFrame) -> DataFrame:
         """The bursts that fire among ticks with a watermarked ``clock``."""
         bursts = (
-            price_windows(ticks, "clock", self._settings, *more_aggregates)
+            price_windows(ticks, "clock", self._settings)
             .where(is_burst(self._settings))
             .withColumn("window_start", from_instant("window.start"))
             .withColumn("window_end", from_instant("window.end"))
@@ -105,8 +109,9 @@ class EventTimeBurstJob(BurstJob):
 class ConfirmedBurstJob(BurstJob):
     """Escalates the bursts during which a price alert fired for the same symbol.
 
-    Fired price alerts enter the windows next to the ticks, which joins the two streams without
-    buffering either.
+    A micro-batch brings the bursts of the windows that it closes, and its own rule matches. The
+    matches pass a cooldown that splits hot keys, and those that fire wait in a table until their
+    windows have closed.
     """
 
     schema = CONFIRMED_BURST
@@ -123,21 +128,33 @@ class ConfirmedBurstJob(BurstJob):
         super().__init__(spark, folder, settings, outlet)
         self._rules = RuleBook(rules)
         cooldown_ms = (alert_settings or AlertSettings()).cooldown_ms
-        self._rule_cooldown = StreamCooldown(COOLDOWN_KEY, "received_at", cooldown_ms, MATCH_ORDER)
+        self._cooldown = StoredCooldown(spark, f"{folder}/last_fired", TEST_KEY, cooldown_ms)
+        self._waiting = AtomicTable(spark, f"{folder}/waiting", record(_MATCH, batch_id=LONG))
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        ticks = parse_messages(self._on_arrival_clock(source))
-        alert_id = ["received_at", *MATCH_ORDER]
-        matches = self._rules.match_ticks(ticks).select(*COOLDOWN_KEY, *alert_id, "clock")
-        alerts = self._rule_cooldown.apply(matches, self.state_shards(), event_time="clock")
-        both = ticks.select("symbol", "clock", "price").unionByName(
-            alerts.select("symbol", "clock", F.struct(*alert_id).alias("alert")),
-            allowMissingColumns=True,
-        )
-        # Without nulls the ids stay exact integers on their way through pandas.
-        firsts = [
-            F.coalesce(F.min("alert")[name], F.lit(0)).alias(f"first_{name}")
-            for name in MATCH_ORDER
-        ]
-        bursts = self._fired_bursts(both, F.count("alert").alias("price_alerts"), *firsts)
-        return self._sink.writer(rounded_for_report(bursts.where("price_alerts > 0")))
+        bursts = self._fired_bursts(parse_and_count(self._on_arrival_clock(source)))
+        matches = self._rules.match_ticks(parse_messages(source)).select(_MATCH.names)
+        both = rounded_for_report(bursts).unionByName(matches, allowMissingColumns=True)
+        return carrying_state(both, self._cooldown.last_fired, self._advance)
+
+    def _advance(self, both: DataFrame, batch_id: int) -> None:
+        both, last_fired = materialize(both, "bursts-and-matches"), self._cooldown.last_fired
+        bursts = both.where("window_start IS NOT NULL").select(BURST.names)
+        matches = both.where("window_start IS NULL").select(_MATCH.names)
+        if self._waiting.version() < batch_id:
+            fired = self._cooldown.fire(matches, MATCH_ORDER)
+            numbered = fired.withColumn("batch_id", F.lit(batch_id))
+            self._waiting.replace(self._in_open_windows(batch_id).unionByName(numbered))
+        alerts = self._waiting.read()
+        self._sink.write(confirmed_bursts(bursts, alerts, self._settings), batch_id)
+        last_fired.replace(self._cooldown.remembering(last_fired.read(), alerts))
+
+    def _in_open_windows(self, batch_id: int) -> DataFrame:
+        """The waiting alerts that a burst of this batch or a later one may still need.
+
+        The previous batch closed its windows by the times of the batches before it.
+        """
+        alerts = self._waiting.read()
+        clock = alerts.where(F.col("batch_id") < batch_id - 1).agg(F.max("received_at")).scalar()
+        open_for = seconds(self._settings.window_size_s + self._settings.lateness_s)
+        return alerts.where(F.coalesce(F.col("received_at") >= clock - open_for, F.lit(True)))

@@ -14,12 +14,14 @@ from pyspark.sql.types import ArrayType, StructType
 from quoteloom.functions.times import MICROS_PER_MILLI, MICROS_PER_SECOND
 from quoteloom.operators.cooldown import apply_cooldown, firing_positions, with_cooldown_clock
 from quoteloom.operators.joins import Lookup
-from quoteloom.schemas import LONG, TEXT, TIME, record
+from quoteloom.schemas import DOUBLE, LONG, TEXT, TIME, record
 from quoteloom.scratch import materialize
 from quoteloom.sources.tables import AtomicTable
 
 # How long a finished cooldown is remembered, in case a broker partition lags behind the others.
 GRACE_MICROS = 3600 * MICROS_PER_SECOND
+# The key of a price alert's cooldown.
+TEST_KEY = record(symbol=TEXT, field=TEXT, operator=TEXT, threshold=DOUBLE)
 _STATE = record(keys=ArrayType(TEXT), fired_at=ArrayType(LONG))
 
 ShardState = tuple[Sequence[str], Sequence[int]]
@@ -60,7 +62,8 @@ class StreamCooldown:
     """Lets an event pass unless its ``keys`` fired under ``cooldown_ms`` before its ``time``.
 
     Calling Python once per key would cost more than the work itself, so keys are hashed into
-    ``shards``, whose events are decided together. Their number is part of the checkpoint.
+    ``shards``, whose events are decided together. Their number is part of the checkpoint. This
+    suits events that the clock bounds, such as windows; ticks need a :class:`StoredCooldown`.
     """
 
     keys: Sequence[str]
@@ -68,14 +71,13 @@ class StreamCooldown:
     cooldown_ms: int
     tie_break: Sequence[str] = ()
 
-    def apply(self, events: DataFrame, shards: int, event_time: str = "") -> DataFrame:
-        """The events that fire. If a stateful step follows, name its watermarked ``event_time``."""
-        time_mode = "EventTime" if event_time else "None"
+    def apply(self, events: DataFrame, shards: int) -> DataFrame:
+        """The events that fire."""
         schema = record(**{field.name: field.dataType for field in events.schema})
         clocked = with_cooldown_clock(events, self.keys, self.time)
         sharded = clocked.withColumn("shard", F.pmod(F.xxhash64("key_text"), shards))
         return sharded.groupBy("shard").transformWithStateInPandas(
-            _CooldownProcessor(self), schema, "append", time_mode, eventTimeColumnName=event_time
+            _CooldownProcessor(self), schema, "append", "None"
         )
 
     def decide(

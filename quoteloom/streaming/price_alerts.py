@@ -17,7 +17,7 @@ from quoteloom.operators.watch_list import due_rules, fire_rules, time_slices
 from quoteloom.schemas import ARRIVAL_ORDER, DOUBLE, INT, LONG, TEXT, TIME, record
 from quoteloom.scratch import materialize
 from quoteloom.settings import AlertSettings
-from quoteloom.streaming.cooldown import StoredCooldown
+from quoteloom.streaming.cooldown import TEST_KEY, StoredCooldown
 from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.monitoring import parse_and_count
 from quoteloom.streaming.sinks import AlertSink, Outlet, carrying_state
@@ -37,7 +37,6 @@ BAND_BREACH = record(
     message_id=LONG, symbol=TEXT, received_at=TIME, side=TEXT, price=DOUBLE, band=DOUBLE
 )
 
-_TEST_KEY = record(symbol=TEXT, field=TEXT, operator=TEXT, threshold=DOUBLE)
 _SIDE_KEY = record(symbol=TEXT, side=TEXT)
 # What an alert's text quotes from its tick.
 _QUOTED = ("timestamp", "price", "pct_change")
@@ -61,7 +60,7 @@ class PriceAlertJob(StreamJob):
         revision: int = 1,
     ) -> None:
         super().__init__(spark, folder)
-        self._cooldown = _cooldown_of(self, _TEST_KEY, settings)
+        self._cooldown = _cooldown_of(self, TEST_KEY, settings)
         self._rules = RuleBook(rules, first_of_equals=self._cooldown.cooldown_ms > 0)
         self._revision = revision
         schema = record(PRICE_ALERT, revision=INT)
@@ -97,7 +96,7 @@ class WatchListJob(StreamJob):
         outlet: Outlet = Outlet(),
     ) -> None:
         super().__init__(spark, folder)
-        self._cooldown = _cooldown_of(self, _TEST_KEY, settings)
+        self._cooldown = _cooldown_of(self, TEST_KEY, settings)
         self._rules = RuleBook(rules, first_of_equals=True)
         self._sink = AlertSink(spark, f"{folder}/alerts", PRICE_ALERT, price_alert_text(), outlet)
 
