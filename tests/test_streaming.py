@@ -12,12 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom.operators.cooldown import HOT_KEY_SETTING
-from quoteloom.schemas import LONG, MESSAGE, RULE, STORED_BAR, TEXT, record
+from quoteloom.schemas import DATE, LONG, MESSAGE, RULE, STORED_BAR, TEXT, record
 from quoteloom.session import SHUFFLE_PARTITIONS, session_settings
 from quoteloom.settings import BurstSettings
 from quoteloom.sources import feed
 from quoteloom.sources.tables import AtomicTable, local_frame
-from quoteloom.streaming.bursts import BurstJob, EventTimeBurstJob
+from quoteloom.streaming.bursts import BurstJob, ConfirmedBurstJob, EventTimeBurstJob
 from quoteloom.streaming.delivery import ChatReceiver, DryRunReceiver
 from quoteloom.streaming.indicators import IndicatorJob
 from quoteloom.streaming.job import drain, follow, running
@@ -31,7 +31,7 @@ from quoteloom.streaming.replay import (
     Replay,
     replay_messages,
 )
-from quoteloom.streaming.sinks import KeyedTable, Outlet
+from quoteloom.streaming.sinks import AlertSink, KeyedHistory, KeyedTable, Outlet
 from tests.helpers import at, bar, message, rows_of, rule, tick
 
 
@@ -293,6 +293,37 @@ def test_a_batch_of_one_key_leaves_the_other_keys_files_alone(spark, folder):
             assert {path.parent.name for path in changed} == {"changes-2"}
 
 
+def test_a_fold_of_a_history_rewrites_only_the_changed_days(spark, folder):
+    schema = record(key=LONG, day=DATE, value=LONG)
+    table, expected, first_day = KeyedHistory(spark, folder, schema, ["key"], "day", ring=2), {}, []
+    for batch_id, keys in enumerate([[0, 1], [0, 2], [2, 3], [], [3], [4]]):
+        rows = [{"key": key, "day": at(days=key // 2).date(), "value": batch_id} for key in keys]
+        table.upsert(local_frame(spark, rows, schema), batch_id)
+        table.upsert(local_frame(spark, [], schema), batch_id)
+        expected |= dict.fromkeys(keys, batch_id)
+        assert rows_of(table.read(), "key", "value") == sorted(expected.items())
+        first_day.append(set(Path(folder).glob(f"base/day={at().date()}/*.parquet")))
+    assert not first_day[0] and first_day[1] and first_day[1] == first_day[-1]
+
+
+def test_an_alert_waits_for_its_burst_across_batches_and_crashes(spark, folder, replay):
+    job = ConfirmedBurstJob(spark, folder, local_frame(spark, [rule(7, ">", 8.0)], RULE))
+    with session_settings(spark, {HOT_KEY_SETTING: "1"}):
+        send(replay, job, *(tick(n, n, price) for n, price in enumerate([2, 9, 9, 4, 9])))
+    with (
+        patch.object(AlertSink, "write", side_effect=OSError),
+        pytest.raises(StreamingQueryException),
+    ):
+        send(replay, job, tick(5, 5000, 9, "LATER"))
+    drain([job], replay.stream())
+    send(replay, job, tick(6, 5001, 9, "LATER"))
+    redo_last_batch(replay, job)
+    confirmation = ("symbol", "window_start", "price_alerts", "first_message_id", "first_rule_id")
+    assert rows_of(job.read(), *confirmation) == [("AAA", at(-240), 1, 1, 7)]
+    waiting = AtomicTable(spark, f"{folder}/waiting", record(message_id=LONG))
+    assert rows_of(waiting.read()) == [(5,)]
+
+
 def test_clock_pulses_close_windows_while_a_followed_folder_is_quiet(spark, folder, tmp_path):
     dropped = str(tmp_path / "dropped")
     ticks = [tick(index, 0, index) for index in range(5)]
