@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quoteloom.llm.batches import MEGABYTE, Batches, by_size, once_per_worker
+from quoteloom.llm.character_map import CharacterMap
 from quoteloom.llm.piece_model import MARKER, build_tokenizer, parse_model, piece_surfaces
 from quoteloom.llm.segment_cache import CutFinder, SegmentCache
 from quoteloom.llm.text import whole_text
@@ -29,29 +30,32 @@ class PieceCodec:
     Texts are cut into words wherever no piece can span the cut, and each distinct word is encoded
     once. Whatever is encoded is also given to the SentencePiece library, and so is every text's
     normalisation, so that parity is verified for all of every text. After a first disagreement,
-    whole texts are compared to find those that it concerns.
+    whole texts are compared to find those that it concerns. With a unigram model they always are,
+    as the library settles ties by the rounding of a score that it sums over the whole text.
     """
 
     def __init__(self, serialized: bytes) -> None:
         model = parse_model(serialized)
-        self._has_prefix = model.normalizer_spec.add_dummy_prefix
+        spec = model.normalizer_spec
+        self._has_prefix = spec.add_dummy_prefix
+        self._map_characters = CharacterMap(spec.precompiled_charsmap)
+        spec.precompiled_charsmap = b""
         surfaces = piece_surfaces(model)
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._tokenizer = build_tokenizer(model)
         self._normalize = self._tokenizer.normalizer.normalize_str
         self._tokenizer.normalizer = None
         self._original = SentencePieceProcessor(model_proto=serialized)
-        spec = model.normalizer_spec
-        spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self._original_on_segments = SentencePieceProcessor(model_proto=model.SerializeToString())
         sizes = [len(s) * (p.type != p.UNKNOWN) for s, p in zip(surfaces, model.pieces)]
         self._cache = SegmentCache(_cuts_between_pieces(surfaces), self._encode_and_verify, sizes)
-        self._always_agreed = True
+        self._segments_suffice = model.trainer_spec.model_type == model.trainer_spec.BPE
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
         """The ids of each text, and whether the SentencePiece library agrees with them."""
-        normalized = [self._normalize(text).replace(MARKER, " ") for text in texts]
+        mapped = map(self._map_characters, texts)
+        normalized = [self._normalize(text).replace(MARKER, " ") for text in mapped]
         ids = self._cache.encode(pa.array(normalized, pa.large_string()))
         return ids, list(map(self._has_parity, texts, normalized, ids))
 
@@ -67,12 +71,12 @@ class PieceCodec:
     def _encode_and_verify(self, segments: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        self._always_agreed &= ids == self._original_on_segments.encode(segments, num_threads=1)
+        self._segments_suffice &= ids == self._original_on_segments.encode(segments, num_threads=1)
         return ids
 
     def _has_parity(self, text: str, normalized: str, ids: pa.ListScalar) -> bool:
         same_input = self._original.normalize(text) == normalized.replace(" ", MARKER)
-        return (same_input and self._always_agreed) or ids.as_py() == self._original.encode(text)
+        return (same_input and self._segments_suffice) or ids.as_py() == self._original.encode(text)
 
 
 def encode_pieces(documents: DataFrame, model_file: str, threads: int = 2) -> DataFrame:

@@ -1,10 +1,11 @@
+import math
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 from quoteloom.llm import queries
@@ -14,6 +15,8 @@ from quoteloom.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm.corpora import columns_of, frame, odd_documents, unordered
 
 FRAGMENTS = [*" \n\t.,)▁é🧵", "  ", " " * 15, "the", "ing", "12", "<s>", "<0x41>"]
+# Ligatures, wide and narrow forms, combining marks, parts of Hangul syllables and invisible signs.
+COMPOSING = "ﬁｆｶﾞ²①¨eEA<= \r\n\x00\u0301\u0302\u0323\u0338\u1112\u1161\u11ab\u200b\u3000"
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join)
 
 
@@ -32,6 +35,17 @@ def codec(model) -> PieceCodec:
     return PieceCodec(model)
 
 
+@pytest.fixture(scope="module", params=["nmt_nfkc", "nfkc_cf"])
+def with_character_map(request, model) -> tuple[PieceCodec, SentencePieceProcessor]:
+    rules = SentencePieceNormalizer(rule_name=request.param).serialized_model_proto()
+    changed = parse_model(model)
+    spec = changed.normalizer_spec
+    spec.precompiled_charsmap = changed.FromString(rules).normalizer_spec.precompiled_charsmap
+    spec.remove_extra_whitespaces = True
+    serialized = changed.SerializeToString()
+    return PieceCodec(serialized), SentencePieceProcessor(model_proto=serialized)
+
+
 def hand_written_model(kind: int, scores: dict[str, float]) -> bytes:
     model = proto.ModelProto()
     model.trainer_spec.model_type = kind
@@ -61,6 +75,27 @@ def test_any_ids_decode_as_in_the_original_library(codec, original, ids):
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))) == [original.decode(ids)]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.text(COMPOSING, max_size=12) | TEXTS)
+def test_a_character_map_is_applied_as_in_the_original_library(with_character_map, text):
+    codec, original = with_character_map
+    ids, parity = codec.encode([text])
+    assert (ids.to_pylist(), parity) == ([original.encode(text)], [True])
+
+
+def test_parity_under_a_large_unigram_model_is_that_of_whole_texts(model, sample_documents):
+    unigram = parse_model(model)
+    unigram.trainer_spec.model_type = proto.TrainerSpec.UNIGRAM
+    for rank, piece in enumerate(unigram.pieces, 1):
+        piece.score = -math.log(10 * rank)
+    serialized, texts = unigram.SerializeToString(), sample_documents["text"].to_pylist()
+    codec, expected = PieceCodec(serialized), SentencePieceProcessor(model_proto=serialized)
+    ids, parity = codec.encode(texts)
+    assert parity == [a == b for a, b in zip(ids.to_pylist(), expected.encode(texts))]
+    assert sum(parity) > 0.95 * len(texts)
+    assert codec.decode(ids) == texts
+
+
 def test_the_rebuilt_tokenizer_works_on_its_own(model, original):
     tokenizer, text = build_tokenizer(parse_model(model)), "  Two  spaces,\na tab\t and 🧵."
     assert tokenizer.encode(text).ids == original.encode(text)
