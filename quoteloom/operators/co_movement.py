@@ -13,7 +13,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.components import connected_components
@@ -195,19 +195,23 @@ class SimilarityIndex:
         return Lookup(crowds.where("parts > 1"), ["bucket"])
 
     def _candidates(self, members: DataFrame, crowds: Lookup) -> DataFrame:
-        """Pairs of ids that share a bucket, are not both settled and have close sketches."""
-        members = crowds.attach(members, ["id"], "left").fillna(1, ["parts"])
-        own_part = F.pmod(F.xxhash64("id"), F.col("parts"))
-        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        """Pairs of ids that share a bucket, are not both settled and have close sketches.
 
-        def side(rows: DataFrame, part: Column, suffix: str) -> DataFrame:
-            own = (f"{name} AS {name}_{suffix}" for name in ("id", "settled", *_SKETCH))
-            return rows.withColumn("part", part).selectExpr("bucket", "part", *own)
+        Each unsettled member resides in one part of its bucket, and every member visits all parts.
+        Nearly all buckets are a single part, and their members are shuffled once.
+        """
+
+        def side(suffix: str, *more: str) -> list[Column]:
+            return [F.col(name).alias(f"{name}_{suffix}") for name in ("id", *more, *_SKETCH)]
 
+        resides = ~F.col("settled") & (F.col("part") == F.pmod(F.xxhash64("id"), F.col("parts")))
+        residents = F.collect_list(F.when(resides, F.struct(*side("a"))))
         return (
-            side(members.where("NOT settled"), own_part, "a")
-            .hint("shuffle_hash")
-            .join(side(members, every_part, "b"), ["bucket", "part"])
+            crowds.attach(members, ["id"], "left")
+            .fillna(1, ["parts"])
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("residents", residents.over(Window.partitionBy("bucket", "part")))
+            .select(F.inline("residents"), *side("b", "settled"))
             .where(F.expr("id_a < id_b OR settled_b") & self._plan.sketches_agree())
             .select("id_a", "id_b")
             .distinct()
