@@ -6,24 +6,37 @@ shortest match. That drops the accent of a ligature and leaves Hangul syllables
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 
+_NO_MATCH = "(?!)"
+
 
 class CharacterMap:
-    """Replaces, from left to right, the longest sequence of characters that has a rule."""
+    """Replaces, from left to right, the longest sequence of characters that has a rule.
+
+    The ``protected`` strings stay as they are.
+    """
 
-    def __init__(self, precompiled: bytes) -> None:
+    def __init__(self, precompiled: bytes, protected: Sequence[str] = ()) -> None:
+        longest_first = map(re.escape, sorted(protected, key=len, reverse=True))
+        self._protected = re.compile(f"({'|'.join(longest_first)})" if protected else _NO_MATCH)
         self._rules = _read_rules(precompiled) if precompiled else {}
         self._singles = {ord(old): new for old, new in self._rules.items() if len(old) == 1}
         self._longest = max(map(len, self._rules), default=0)
         followers = "".join(sorted({character for old in self._rules for character in old[1:]}))
         # A rule for several characters can only match within such a cluster.
-        self._cluster = re.compile(f"(?s)(.[{re.escape(followers)}]+)" if followers else "(?!)")
+        self._cluster = re.compile(f"(?s)(.[{re.escape(followers)}]+)" if followers else _NO_MATCH)
 
     def __call__(self, text: str) -> str:
         if not self._rules:
             return text
+        parts = self._protected.split(text)
+        parts[::2] = map(self._replace_all, parts[::2])
+        return "".join(parts)
+
+    def _replace_all(self, text: str) -> str:
         parts = self._cluster.split(text)
         parts[::2] = [plain.translate(self._singles) for plain in parts[::2]]
         parts[1::2] = map(self._replace_longest, parts[1::2])

@@ -1,7 +1,7 @@
 """Rebuilding a SentencePiece model as a tokenizer of the ``tokenizers`` library."""
 
 from sentencepiece import sentencepiece_model_pb2 as proto
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 # What SentencePiece writes for a space.
 MARKER = "\u2581"
@@ -15,7 +15,6 @@ def parse_model(serialized: bytes) -> "proto.ModelProto":
         "a word or character model": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
         "the marker after words": trainer.treat_whitespace_as_suffix,
         "unescaped white space": not model.normalizer_spec.escape_whitespaces,
-        "user-defined pieces": any(piece.type == piece.USER_DEFINED for piece in model.pieces),
         "a denormaliser": bool(model.denormalizer_spec.precompiled_charsmap),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
@@ -27,7 +26,7 @@ def build_tokenizer(model: "proto.ModelProto") -> Tokenizer:
     """A tokenizer with the model's normaliser, space marker, scores and byte fallback."""
     is_unigram = model.trainer_spec.model_type == model.trainer_spec.UNIGRAM
     tokenizer = Tokenizer(_unigram(model) if is_unigram else _byte_pairs(model))
-    tokenizer.normalizer = _normalizer(model.normalizer_spec)
+    tokenizer.normalizer = build_normalizer(model.normalizer_spec)
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
     steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
     if model.normalizer_spec.add_dummy_prefix:
@@ -36,6 +35,21 @@ def build_tokenizer(model: "proto.ModelProto") -> Tokenizer:
     return tokenizer
 
 
+def build_encoder(model: "proto.ModelProto") -> Tokenizer:
+    """The tokenizer for text that is already normalised; it keeps user-defined pieces whole."""
+    tokenizer = build_tokenizer(model)
+    tokenizer.normalizer = None
+    if pieces := user_pieces(model):
+        tokenizer.normalizer = normalizers.Replace(" ", MARKER)
+        tokenizer.add_tokens([AddedToken(piece, normalized=True) for piece in pieces])
+    return tokenizer
+
+
+def user_pieces(model: "proto.ModelProto") -> list[str]:
+    """The pieces that are never normalised, split or merged, such as markup tags."""
+    return [piece.piece for piece in model.pieces if piece.type == piece.USER_DEFINED]
+
+
 def piece_surfaces(model: "proto.ModelProto") -> list[bytes]:
     """The bytes that each id stands for in a decoded text."""
 
@@ -52,7 +66,8 @@ def piece_surfaces(model: "proto.ModelProto") -> list[bytes]:
     return [surface(piece) for piece in model.pieces]
 
 
-def _normalizer(spec: "proto.NormalizerSpec") -> normalizers.Normalizer:
+def build_normalizer(spec: "proto.NormalizerSpec") -> normalizers.Normalizer:
+    """The character map, the removal of extra spaces and the leading space, as far as asked for."""
     steps = []
     if spec.precompiled_charsmap:
         steps.append(normalizers.Precompiled(spec.precompiled_charsmap))

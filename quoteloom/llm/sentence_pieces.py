@@ -15,7 +15,14 @@ from sentencepiece import SentencePieceProcessor
 
 from quoteloom.llm.batches import MEGABYTE, Batches, by_size, once_per_worker
 from quoteloom.llm.character_map import CharacterMap
-from quoteloom.llm.piece_model import MARKER, build_tokenizer, parse_model, piece_surfaces
+from quoteloom.llm.piece_model import (
+    MARKER,
+    build_encoder,
+    build_normalizer,
+    parse_model,
+    piece_surfaces,
+    user_pieces,
+)
 from quoteloom.llm.segment_cache import CutFinder, SegmentCache
 from quoteloom.llm.text import whole_text
 
@@ -38,13 +45,12 @@ class PieceCodec:
         model = parse_model(serialized)
         spec = model.normalizer_spec
         self._has_prefix = spec.add_dummy_prefix
-        self._map_characters = CharacterMap(spec.precompiled_charsmap)
+        self._map_characters = CharacterMap(spec.precompiled_charsmap, user_pieces(model))
         spec.precompiled_charsmap = b""
         surfaces = piece_surfaces(model)
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._tokenizer = build_tokenizer(model)
-        self._normalize = self._tokenizer.normalizer.normalize_str
-        self._tokenizer.normalizer = None
+        self._tokenizer = build_encoder(model)
+        self._normalize = build_normalizer(spec).normalize_str
         self._original = SentencePieceProcessor(model_proto=serialized)
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self._original_on_segments = SentencePieceProcessor(model_proto=model.SerializeToString())

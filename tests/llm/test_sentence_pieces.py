@@ -1,5 +1,6 @@
 import math
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -37,15 +38,18 @@ def codec(model) -> PieceCodec:
 
 @pytest.fixture(scope="module", params=["nmt_nfkc", "nfkc_cf"])
 def with_character_map(request, model) -> tuple[PieceCodec, SentencePieceProcessor]:
-    rules = SentencePieceNormalizer(rule_name=request.param).serialized_model_proto()
     changed = parse_model(model)
-    spec = changed.normalizer_spec
-    spec.precompiled_charsmap = changed.FromString(rules).normalizer_spec.precompiled_charsmap
-    spec.remove_extra_whitespaces = True
+    changed.normalizer_spec.precompiled_charsmap = character_rules(request.param)
+    changed.normalizer_spec.remove_extra_whitespaces = True
     serialized = changed.SerializeToString()
     return PieceCodec(serialized), SentencePieceProcessor(model_proto=serialized)
 
 
+def character_rules(name: str) -> bytes:
+    holder = SentencePieceNormalizer(rule_name=name).serialized_model_proto()
+    return proto.ModelProto.FromString(holder).normalizer_spec.precompiled_charsmap
+
+
 def hand_written_model(kind: int, scores: dict[str, float]) -> bytes:
     model = proto.ModelProto()
     model.trainer_spec.model_type = kind
@@ -96,6 +100,21 @@ def test_parity_under_a_large_unigram_model_is_that_of_whole_texts(model, sample
     assert codec.decode(ids) == texts
 
 
+def test_user_defined_pieces_are_neither_normalised_nor_split_nor_merged(model):
+    changed, own = parse_model(model), ["<tag>", "<tag>>", "\n\n", "①", "▁[x]"]
+    changed.normalizer_spec.precompiled_charsmap = character_rules("nfkc")
+    for piece in own:
+        changed.pieces.add(piece=piece, type=changed.SentencePiece.USER_DEFINED)
+    serialized, draw = changed.SerializeToString(), Random(0)
+    fragments = [*own, *FRAGMENTS, "[x]", "<ta", ">", "②"]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(2000)]
+    codec = PieceCodec(serialized)
+    ids, parity = codec.encode(texts)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert all(parity)
+    assert codec.decode(codec.encode(["a<tag>①② [x]"])[0]) == ["a<tag>①2 [x]"]
+
+
 def test_the_rebuilt_tokenizer_works_on_its_own(model, original):
     tokenizer, text = build_tokenizer(parse_model(model)), "  Two  spaces,\na tab\t and 🧵."
     assert tokenizer.encode(text).ids == original.encode(text)
