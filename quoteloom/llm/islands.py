@@ -5,6 +5,10 @@ cannot tell them apart. Islands remove that empty space before the metric join s
 shingles ordered from rare to common, two sets can reach a similarity t only if they share one among
 the first ``n - ceil(t * n) + 1`` of each. Sets that are connected in this way form an island; a
 set with enough shingles of its own lies on none.
+
+Blocks of texts post their shingles to ranges of hashes, and each range tells the blocks which ones
+are shared. Both ways are packed: ever more shingles are shared as a corpus grows, and those of a
+text scatter over ever more ranges, so that rows for them would outgrow the texts.
 """
 
 from collections.abc import Iterator
@@ -14,8 +18,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,18 +30,22 @@ from quoteloom.llm.rows import ROW_KEY, attach, id_order
 from quoteloom.llm.shingles import shingle_sets
 from quoteloom.llm.text import text_bytes
 from quoteloom.operators.components import connected_components
-from quoteloom.scratch import ScratchTables, materialize
+from quoteloom.scratch import materialize
 
 _BLOCK_BYTES = 4 * MEGABYTE
 
+_NUMBERS = pa.list_(pa.int64())
+_ROW = dict.fromkeys(["row", *ROW_KEY, "n_shingles"], pa.int64()) | {"fingerprint": pa.binary()}
+_ANCHORED_ROW = pa.schema(_ROW | {"anchors": _NUMBERS})
+
 # A holder is a row, or several rows of one block that have a shingle in common. A block posts each
 # shingle once, for its holder, so that even a shingle of every document makes no hot key.
-# One pass yields two kinds of records: those of rows, and the postings of a range of hashes.
+# A record has either what is ``packed`` for the way between a block and a range, or the block's
+# ``rows``, which travel along under a negative range of their own.
 _RECORD = pa.schema(
-    dict.fromkeys(["row", *ROW_KEY, "n_shingles", "hash_range"], pa.int64())
-    | {"fingerprint": pa.binary(), "holders": pa.list_(pa.int64()), "postings": pa.binary()}
+    dict.fromkeys(["block", "hash_range"], pa.int64())
+    | {"packed": pa.binary(), "rows": pa.list_(pa.struct(_ROW | {"holders": _NUMBERS}))}
 )
-_SHARED_COLUMNS = "holder long, frequency long, anchor long, shingles long"
 
 
 @dataclass(frozen=True)
@@ -58,16 +67,22 @@ def find_islands(texts: DataFrame, width: int, threshold: Fraction) -> Archipela
     """Count every shingle of the ``texts`` (``ROW_KEY``, ``text``) and derive the islands."""
     ranges = HashRanges.for_text(text_bytes(texts))
     post = partial(_post, width=width, ranges=ranges)
-    with ScratchTables(texts.sparkSession) as tables:
-        records = tables.store(texts.mapInArrow(post, from_arrow_schema(_RECORD)), "postings")
-        rows = materialize(records.where("row IS NOT NULL").drop("hash_range", "postings"), "rows")
-        postings = records.where("row IS NULL").select("hash_range", "postings")
-        shared = postings.groupBy("hash_range").applyInArrow(_shared_shingles, _SHARED_COLUMNS)
-        nodes = materialize(_nodes(rows), "nodes")
-        anchors = _rare_anchors(nodes, rows, shared, threshold)
-        islands = merge_groups(anchors.toDF("node", "group")).toDF("node", "island")
+    record, anchored_row = map(from_arrow_schema, (_RECORD, _ANCHORED_ROW))
+    # Sorted, so that a task which is run again forms the same blocks and numbers them as before.
+    anchored = (
+        texts.sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(post, record)
+        .groupBy("hash_range")
+        .applyInArrow(lambda records: _answer(records, ranges), record)
+        .groupBy("block")
+        .applyInArrow(lambda records: _anchor_rows(records, threshold), anchored_row)
+    )
+    rows = materialize(anchored, "rows")
+    nodes = materialize(_nodes(rows), "nodes")
+    anchors = rows.select(F.col("row").alias("node"), F.explode("anchors").alias("group"))
+    islands = merge_groups(anchors.join(nodes, "node", "left_semi")).toDF("node", "island")
     crowded = islands.groupBy("island").count().where("count > 1").drop("count")
-    return Archipelago(rows, nodes, attach(islands, crowded, ["island"]))
+    return Archipelago(rows.drop("anchors"), nodes, attach(islands, crowded, ["island"]))
 
 
 def merge_groups(memberships: DataFrame) -> DataFrame:
@@ -93,47 +108,30 @@ def _nodes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _rare_anchors(
-    nodes: DataFrame, rows: DataFrame, shared: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """``node`` and ``anchor`` for the shared shingles that are among a node's first.
-
-    Counted from the common end, those begin where the overlap that a link needs is reached.
-    """
-    held = rows.select(F.col("row").alias("node"), F.explode("holders").alias("holder"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "anchor")
-    numerator, denominator = threshold.as_integer_ratio()
-    return (
-        held.join(nodes.select("node", "n_shingles"), "node")
-        .join(shared.groupBy("holder", "frequency", "anchor").agg(F.sum("shingles")), "holder")
-        .withColumn("overlap", F.sum("sum(shingles)").over(common_first))
-        .where(denominator * F.col("overlap") >= numerator * F.col("n_shingles"))
-        .select("node", "anchor")
-    )
-
-
 def _post(batches: Batches, width: int, ranges: HashRanges) -> Batches:
-    next_id = first_id_of_task()
+    """The records of each block; its rows and holders are numbered on from the block's number."""
+    block = first_id_of_task()
     for batch in by_size(batches, _BLOCK_BYTES):
         sets = shingle_sets(batch["text"], width)
         shingles, holders, holder_rows, memberships = _holders(sets, ranges)
-        records = [
+        rows = [
             key
             | {
-                "row": next_id + place,
+                "row": block + place,
                 "n_shingles": len(sets[place]),
                 "fingerprint": xxhash.xxh3_128_digest(sets[place].tobytes()),
-                "holders": [next_id + place],
+                "holders": [block + place],
             }
             for place, key in enumerate(batch.select(ROW_KEY).to_pylist())
         ]
         for place, holder in memberships:
-            records[place]["holders"].append(next_id + holder)
+            rows[place]["holders"].append(block + holder)
+        records = [{"block": block, "hash_range": -1 - block, "rows": rows}]
         for number, part in ranges.cut(shingles):
-            postings = pack(shingles[part], next_id + holders[part], holder_rows[part])
-            records.append({"hash_range": number, "postings": postings})
+            postings = pack(shingles[part], block + holders[part], holder_rows[part])
+            records.append({"block": block, "hash_range": number, "packed": postings})
         yield pa.RecordBatch.from_pylist(records, _RECORD)
-        next_id += int(holders.max(initial=len(sets))) + 1
+        block += int(holders.max(initial=len(sets))) + 1
 
 
 def _holders(
@@ -159,19 +157,61 @@ def _holders(
     return shingles[order[starts]], holders, counts, memberships
 
 
-def _shared_shingles(postings: pa.Table) -> pa.Table:
-    """How many ``shingles`` each holder has of every ``anchor`` with a ``frequency`` over 1.
+def _answer(records: pa.Table, ranges: HashRanges) -> pa.Table:
+    """A range's record for each block that has shared shingles in it; rows are passed on."""
+    if records["rows"][0].is_valid:
+        return records
+    shared = _shared_shingles(records["packed"].to_pylist(), ranges)
+    blocks = np.sort(records["block"].to_numpy())
+    blocks = blocks[np.searchsorted(blocks, shared["holder"].to_numpy(), "right") - 1]
+    order = np.lexsort((shared["anchor"].to_numpy(), blocks))
+    columns = [shared[name].to_numpy() for name in ("anchor", "holder", "frequency", "shingles")]
+    answers = []
+    for start, count in zip(*runs(blocks[order])):
+        part = order[start : start + count]
+        answers.append({"block": blocks[part[0]], "packed": pack(*(c[part] for c in columns))})
+    return pa.Table.from_pylist(answers, _RECORD)
+
+
+def _shared_shingles(postings: list[bytes], ranges: HashRanges) -> pa.Table:
+    """How many ``shingles`` each ``holder`` has of every ``anchor`` with a ``frequency`` over 1.
 
-    An anchor stands for all shingles with the same holders, which play the same part.
+    An anchor stands for all shingles with the same holders, which play the same part. Anchors are
+    shortened like shingles, and those that collide can likewise only enlarge islands.
     """
-    shingles, holders, holder_rows = unpack(postings["postings"].to_pylist(), 2)
+    shingles, holders, holder_rows = unpack(postings, 2)
     order = np.argsort(shingles)
     starts, counts = runs(shingles[order])
     frequency = np.add.reduceat(holder_rows[order], starts)
     starts, counts, frequency = (column[frequency > 1] for column in (starts, counts, frequency))
     holders = holders[order[spans(starts, counts)]]
-    anchors = np.add.reduceat(mix(holders), np.cumsum(counts) - counts)
-    columns = (holders, np.repeat(frequency, counts), np.repeat(anchors, counts))
-    held = pa.table([c.view(np.int64) for c in columns], ["holder", "frequency", "anchor"])
+    anchors = ranges.shorten(np.add.reduceat(mix(holders), np.cumsum(counts) - counts))
+    columns = [holders.view(np.int64), np.repeat(frequency, counts), np.repeat(anchors, counts)]
+    held = pa.table(columns, ["holder", "frequency", "anchor"])
     counted = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "shingles"})
+
+
+def _anchor_rows(records: pa.Table, threshold: Fraction) -> pa.Table:
+    """A block's rows, each with the ``anchors`` of the shared shingles that are among its first.
+
+    Counted from the common end, those begin where the overlap that a link needs is reached.
+    """
+    rows = pa.Table.from_struct_array(pc.list_flatten(records["rows"]))
+    shared = unpack(records["packed"].drop_null().to_pylist(), 3).view(np.int64)
+    anchors, holders, frequency, shingles = shared[:, np.argsort(shared[1])]
+
+    held = pc.list_flatten(rows["holders"]).to_numpy()
+    first, last = (np.searchsorted(holders, held, side) for side in ("left", "right"))
+    owners = np.repeat(pc.list_parent_indices(rows["holders"]).to_numpy(), last - first)
+    entries = spans(first, last - first)
+    common_first = entries[np.lexsort((anchors[entries], -frequency[entries], owners))]
+    anchors, shingles = anchors[common_first], shingles[common_first]
+
+    so_far, (starts, counts) = np.cumsum(shingles), runs(owners)
+    overlap = so_far - np.repeat(so_far[starts] - shingles[starts], counts)
+    numerator, denominator = threshold.as_integer_ratio()
+    rare = denominator * overlap >= numerator * rows["n_shingles"].to_numpy()[owners]
+    by_row = np.split(anchors[rare], np.searchsorted(owners[rare], np.arange(1, len(rows))))
+    distinct = pa.array([np.unique(own) for own in by_row], _NUMBERS)
+    return rows.drop_columns("holders").append_column("anchors", distinct)

@@ -109,6 +109,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(frame: DataFrame, metric: str) -> int:
+    """Run the frame and add up one of Spark's SQL metrics over all steps of its plan."""
+    frame.collect()
+    total, steps = 0, [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            value, children = step.metrics().get(metric), step.children()
+            total += value.get().value() if value.isDefined() else 0
+            steps.extend(children.apply(place) for place in range(children.size()))
+    return total
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, allowing for floating-point noise."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -5,9 +5,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quoteloom import filesystem, scratch
 from quoteloom.llm import queries, sql
+from quoteloom.llm.hashing import HashRanges
+from quoteloom.llm.islands import find_islands
 from quoteloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, find_near_duplicates
+from quoteloom.llm.rows import row_key
 from quoteloom.llm.voronoi import JaccardSpace, distances
+from quoteloom.session import session_settings
+from tests.helpers import measured
 from tests.llm.corpora import (
     Doc,
     columns_of,
@@ -97,6 +103,44 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, task_load):
     assert columns_of(result, *RESULT) == compare_all_pairs(CORPUS)
 
 
+@pytest.fixture
+def scattered(spark, monkeypatch):
+    """Several blocks in a task and many ranges of hashes, as in a large corpus."""
+    monkeypatch.setattr(HashRanges, "for_text", lambda size: HashRanges(50))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        yield
+
+
+def islands_of(spark, docs: list[Doc]):
+    return find_islands(frame(spark, docs, 1).select(*row_key(), "text"), 5, Fraction(3, 4))
+
+
+def test_no_link_is_lost_between_blocks_and_ranges(spark, scattered):
+    result = find_near_duplicates(frame(spark, CORPUS))
+    assert columns_of(result, *RESULT) == compare_all_pairs(CORPUS)
+
+
+def test_finding_islands_writes_a_few_bytes_per_shingle(spark, scattered, monkeypatch):
+    written, store = [], scratch._stored
+
+    def store_and_measure(rows, path):
+        table = store(rows, path)
+        written.append(filesystem.size_in_bytes(spark, path))
+        written.append(measured(rows, "shuffleBytesWritten"))
+        return table
+
+    monkeypatch.setattr(scratch, "_stored", store_and_measure)
+    corpus = islands_of(spark, [Doc(n, f"{prose(n % 300, 1003)} end{n}") for n in range(400)])
+    assert corpus.islands.count() == 200
+    assert sum(written) / (400 * 1000) < 6
+
+
+def test_rows_get_the_same_numbers_in_whatever_order_a_task_receives_them(spark, scattered):
+    docs = [Doc(n, prose(n % 100, 20)) for n in range(120)]
+    first, again = (islands_of(spark, ordered).rows for ordered in (docs, docs[::-1]))
+    assert columns_of(first, "doc_id", "row") == columns_of(again, "doc_id", "row")
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     empty = frame(spark, [])
     kept = drop_near_duplicates(empty)
