@@ -1,18 +1,28 @@
 """Market movers: ranked lists of gainers, losers and volume leaders."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import TOLERANCE, finite, pct_change
 from quoteloom.operators.bars import distinct_bars
 from quoteloom.operators.calendar import trading_calendar
 from quoteloom.operators.indicators import timeline
+from quoteloom.operators.joins import Lookup
 from quoteloom.operators.ordering import top_ranked
 from quoteloom.schemas import SERIES
 from quoteloom.settings import DigestSettings
 
+# One task ranks this many bars with ease.
+MAX_TASK_BARS = 250_000
+
+# With this many lots for each place of a list, few of its bars fall into the same lot.
+_LOTS_PER_PLACE = 4
+
 
 def top_movers(
     rows: DataFrame, period: str, tie_break: Sequence[str], top_n: int = DigestSettings.top_n
@@ -30,10 +40,19 @@ def top_movers(
     return top_ranked(entered, [period, "category"], order, top_n).drop("score")
 
 
-def daily_digests(bars: DataFrame, top_n: int = DigestSettings.top_n) -> DataFrame:
-    """The top movers among the bars of each ``time``."""
-    rows = bars.select(*SERIES, "time", "open", "close", "volume").distinct()
-    changed = rows.withColumn("pct_change", pct_change("open", "close"))
+def daily_digests(
+    bars: DataFrame, top_n: int = DigestSettings.top_n, max_task_bars: int = MAX_TASK_BARS
+) -> DataFrame:
+    """The top movers among the bars of each ``time``.
+
+    Of more than ``max_task_bars`` bars, only those that can reach a list are shuffled and sorted,
+    which never changes the result. Ties may let all of them through, so there are tasks for all.
+    """
+    rows = bars.select(*SERIES, "time", "open", "close", "volume")
+    tasks = math.ceil(rows.count() / max_task_bars)
+    if tasks > 1:
+        rows = _contenders(rows, top_n).repartition(tasks, *SERIES, "time")
+    changed = rows.distinct().withColumn("pct_change", pct_change("open", "close"))
     return top_movers(changed, "time", SERIES, top_n)
 
 
@@ -76,3 +95,30 @@ def volume_spikes(bars: DataFrame, lookback: int = 20, min_ratio: float = 3.0) -
         )
         .where(F.col("volume_ratio") >= min_ratio - TOLERANCE)
     )
+
+
+def _contenders(bars: DataFrame, top_n: int) -> DataFrame:
+    """The bars that reach the cutoff of one of their day's lists, among them all listed ones.
+
+    The series are dealt into lots, and a list's cutoff is the ``top_n``-th of the lots' best
+    scores. Copies share a lot, so ``top_n`` different bars beat any bar below the cutoff. With
+    fewer lots that have a score, there is no cutoff.
+    """
+    change, lowest = pct_change("open", "close"), F.lit(-math.inf)
+    scores = {
+        "gain": F.when(change > 0, change),
+        "loss": F.when(change < 0, -change),
+        "traded": F.coalesce(finite("volume"), lowest),
+    }
+    cutoffs = (
+        bars.groupBy("time", F.pmod(F.hash(*SERIES), F.lit(_LOTS_PER_PLACE * top_n)))
+        .agg(*(F.max(score).alias(name) for name, score in scores.items()))
+        .groupBy("time")
+        .agg(*(_nth_greatest(name, top_n).alias(name) for name in scores))
+    )
+    reached = reduce(or_, (score >= F.coalesce(name, lowest) for name, score in scores.items()))
+    return Lookup(cutoffs, ["time"]).attach(bars, ["symbol"]).where(reached).drop(*scores)
+
+
+def _nth_greatest(column: str, n: int) -> Column:
+    return F.try_element_at(F.sort_array(F.collect_list(column), asc=False), F.lit(n))

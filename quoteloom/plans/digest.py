@@ -31,6 +31,6 @@ def run_digest(
 def backfill_digests(
     bars: BarStore, warehouse: Warehouse, settings: DigestSettings = DigestSettings()
 ) -> None:
-    """Replace the digest of every day that has bars, in one pass over the store."""
+    """Replace the digest of every day that has bars, in one run."""
     digests = daily_digests(bars.read(), settings.top_n)
     warehouse.digest.replace_folders(digests.withColumns(day_folder_columns("time")))

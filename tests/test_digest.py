@@ -1,5 +1,9 @@
+import math
+import random
+
 import pytest
 
+from quoteloom.operators.movers import daily_digests
 from quoteloom.plans import digest, end_of_day, maintenance
 from quoteloom.schemas import SNAPSHOT, STORED_BAR
 from quoteloom.settings import DigestSettings
@@ -29,6 +33,27 @@ def test_lists_are_ranked_tie_broken_and_replaced(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("top_n", [1, 10, 200])
+def test_cutoffs_change_no_list(spark, top_n):
+    draw, unusable = random.Random(top_n), [None, math.nan, math.inf, -math.inf]
+    values = [*unusable, 0.0, -1.0, *map(float, range(1, 40))]
+    bars = []
+    # Made-up days: mixed values, all tied, short lists, and copies of the leading bar.
+    for n in range(150):
+        series = {"symbol": f"s{n // 2}", "exchange": "X" if n % 2 else None}
+        open_, close, volume = draw.choices(values, k=3)
+        rare_volume = unusable[n % 4] if n % 50 else -1.0
+        bars += [
+            bar(0, 1.0, **series) | {"open": open_, "close": close, "volume": volume},
+            bar(1, 11.0, open=10.0, volume=5.0, **series),
+            bar(2, 10.0 + (n > 146), open=10.0, volume=rare_volume, **series),
+            *(30 if n in (0, 149) else 1) * [bar(3, n + 1.0, open=75.0, volume=1.0 * n, **series)],
+        ]
+    stored = local_frame(spark, bars, STORED_BAR)
+    sifted, whole = (daily_digests(stored, top_n, limit) for limit in (100, len(bars)))
+    assert sorted(map(repr, sifted.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_a_day_without_bars_writes_nothing(warehouse, caplog):
     digest.run_digest(warehouse.bars, warehouse, DAY)
     assert "has no bars" in caplog.text

@@ -9,7 +9,7 @@ from quoteloom.operators.ordering import with_row_numbers
 from quoteloom.queries import alerts, bursts, indicators
 from quoteloom.session import session_settings
 from quoteloom.sources.market_data import MarketData
-from tests.helpers import DAY, START, plan_of, rows_of
+from tests.helpers import DAY, START, measured, plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +45,26 @@ def test_rankings_are_trimmed_before_the_shuffle(spark, sample_market):
     assert "SinglePartition" not in plan and plan.count("FileScan") == 1
 
 
+def test_bars_that_cannot_reach_a_list_are_not_shuffled(spark):
+    bars = spark.range(300_000, numPartitions=4).selectExpr(
+        "string(id div 3) AS symbol",
+        "'X' AS exchange",
+        "'stock' AS asset_class",
+        "make_timestamp_ntz(2026, 3, int(2 + id % 3), 0, 0, 0) AS time",
+        "50000D AS open",
+        "double(id div 3) AS close",
+        "double(id div 3) AS volume",
+    )
+    digests = daily_digests(bars)
+    assert measured(digests, "shuffleRecordsWritten") < 1000
+    assert rows_of(digests, "category", "rank", "symbol") == [
+        (category, rank, str(rank - 1 if category == "loser" else 100_000 - rank))
+        for category in ("gainer", "loser", "volume")
+        for rank in range(1, 11)
+        for _ in range(3)
+    ]
+
+
 @pytest.mark.parametrize("query", [alerts.rule_matches, bursts.burst_episodes])
 def test_messages_are_parsed_once(spark, sample_market, query):
     assert plan_of(query(spark, sample_market)).count("from_json") == 1
