@@ -56,10 +56,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts, and how long it is."""
-    is_first = np.ones(len(ordered), bool)
-    is_first[1:] = ordered[1:] != ordered[:-1]
-    starts = np.flatnonzero(is_first)
-    return starts, np.diff(starts, append=len(ordered))
+    is_edge = np.ones(len(ordered) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    (edges,) = is_edge.nonzero()
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -99,7 +99,8 @@ def pack(ordered: np.ndarray, *columns: np.ndarray) -> bytes:
     gaps = np.diff(ordered, prepend=np.uint64(0))
     table = np.stack([gaps, *columns], dtype="<u8", casting="unsafe")
     planes = table.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
+    # On a transposed view, ``tobytes`` is many times slower than ``copy``.
+    return zstandard.compress(planes.copy().tobytes(), 1)
 
 
 def unpack(blobs: Iterable[bytes], columns: int) -> np.ndarray:
@@ -107,7 +108,7 @@ def unpack(blobs: Iterable[bytes], columns: int) -> np.ndarray:
     tables = [np.empty((columns + 1, 0), np.uint64)]
     for blob in blobs:
         planes = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(columns + 1, 8, -1)
-        table = planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
+        table = np.stack(planes.swapaxes(0, 1), axis=2).view("<u8")[:, :, 0]
         np.cumsum(table[0], out=table[0])
         tables.append(table)
     return np.concatenate(tables, axis=1)

@@ -144,17 +144,23 @@ def _holders(
     """
     shingles = ranges.shorten(np.concatenate(sets))
     order = np.argsort(shingles)
+    shingles = shingles[order]
     owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[order]
-    starts, counts = runs(shingles[order])
+    starts, counts = runs(shingles)
     several = np.flatnonzero(counts > 1)
-    signatures = np.add.reduceat(mix(owners.view(np.uint64)), starts)[several]
+    signatures = _signatures(owners[spans(starts[several], counts[several])], counts[several])
     _, examples, numbers = np.unique(signatures, return_index=True, return_inverse=True)
     holders = owners[starts]
     holders[several] = len(sets) + numbers
     examples = several[examples]
     members = owners[spans(starts[examples], counts[examples])]
     memberships = zip(members.tolist(), np.repeat(holders[examples], counts[examples]).tolist())
-    return shingles[order[starts]], holders, counts, memberships
+    return shingles[starts], holders, counts, memberships
+
+
+def _signatures(members: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each group of ``counts`` consecutive members, whatever their order within it."""
+    return np.add.reduceat(mix(members.view(np.uint64)), np.cumsum(counts) - counts)
 
 
 def _answer(records: pa.Table, ranges: HashRanges) -> pa.Table:
@@ -182,10 +188,12 @@ def _shared_shingles(postings: list[bytes], ranges: HashRanges) -> pa.Table:
     shingles, holders, holder_rows = unpack(postings, 2)
     order = np.argsort(shingles)
     starts, counts = runs(shingles[order])
-    frequency = np.add.reduceat(holder_rows[order], starts)
-    starts, counts, frequency = (column[frequency > 1] for column in (starts, counts, frequency))
-    holders = holders[order[spans(starts, counts)]]
-    anchors = ranges.shorten(np.add.reduceat(mix(holders), np.cumsum(counts) - counts))
+    is_shared = (counts > 1) | (holder_rows > 1)[order[starts]]
+    starts, counts = starts[is_shared], counts[is_shared]
+    order = order[spans(starts, counts)]
+    frequency = np.add.reduceat(holder_rows[order], np.cumsum(counts) - counts)
+    holders = holders[order]
+    anchors = ranges.shorten(_signatures(holders, counts))
     columns = [holders.view(np.int64), np.repeat(frequency, counts), np.repeat(anchors, counts)]
     held = pa.table(columns, ["holder", "frequency", "anchor"])
     counted = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
@@ -212,6 +220,8 @@ def _anchor_rows(records: pa.Table, threshold: Fraction) -> pa.Table:
     overlap = so_far - np.repeat(so_far[starts] - shingles[starts], counts)
     numerator, denominator = threshold.as_integer_ratio()
     rare = denominator * overlap >= numerator * rows["n_shingles"].to_numpy()[owners]
-    by_row = np.split(anchors[rare], np.searchsorted(owners[rare], np.arange(1, len(rows))))
-    distinct = pa.array([np.unique(own) for own in by_row], _NUMBERS)
-    return rows.drop_columns("holders").append_column("anchors", distinct)
+    pairs = pa.table({"owner": owners[rare], "anchor": anchors[rare]})
+    distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).sort_by("owner")
+    offsets = np.searchsorted(distinct["owner"].to_numpy(), np.arange(len(rows) + 1))
+    by_row = pa.ListArray.from_arrays(offsets, distinct["anchor"].to_numpy())
+    return rows.drop_columns("holders").append_column("anchors", by_row)

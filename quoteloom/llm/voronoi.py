@@ -86,7 +86,9 @@ class JaccardSpace:
         linked = np.zeros((homes.sum(), partners.sum()), bool)
         for cell, inside, window in self.cells(to_pivots):
             own, near = homes & inside, partners & window
-            pairs = own.sum() * near.sum()
+            pairs = np.count_nonzero(own) * np.count_nonzero(near)
+            if not pairs:
+                continue
             if _LEAF_PAIRS < pairs <= SHRINKAGE * linked.size:
                 used = own | near
                 found = self.links(_pick(sets, np.flatnonzero(used)), own[used], near[used])

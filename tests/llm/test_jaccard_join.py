@@ -1,13 +1,16 @@
+import cProfile
+import pstats
 import random
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quoteloom import filesystem, scratch
-from quoteloom.llm import queries, sql
-from quoteloom.llm.hashing import HashRanges
+from quoteloom.llm import islands, queries, sql
+from quoteloom.llm.hashing import HashRanges, pack, runs, unpack
 from quoteloom.llm.islands import find_islands
 from quoteloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, find_near_duplicates
 from quoteloom.llm.rows import row_key
@@ -141,6 +144,42 @@ def test_rows_get_the_same_numbers_in_whatever_order_a_task_receives_them(spark,
     assert columns_of(first, "doc_id", "row") == columns_of(again, "doc_id", "row")
 
 
+def test_a_text_adds_only_a_few_python_calls_to_its_block(monkeypatch):
+    monkeypatch.setattr(islands, "first_id_of_task", lambda: 0)
+
+    def calls_for(count: int) -> int:
+        ids, ranges = list(range(count)), HashRanges(1)
+        texts = [f"{prose(n // 2, 40)} end{n}" for n in ids]
+        batch = pa.record_batch({"doc_id": ids, "text_hash": ids, "text": texts})
+        with cProfile.Profile() as profile:
+            posted = pa.Table.from_batches(islands._post([batch], 5, ranges))
+            answers = [islands._answer(posted.slice(n, 1), ranges) for n in range(len(posted))]
+            rows = islands._anchor_rows(pa.concat_tables(answers), Fraction(3, 4))
+        anchors = rows["anchors"].to_pylist()
+        assert all(set(a) & set(b) for a, b in zip(anchors[::2], anchors[1::2]))
+        return pstats.Stats(profile).total_calls
+
+    # The first run also imports modules.
+    _, fewer, more = map(calls_for, (2, 200, 1200))
+    assert (more - fewer) / 1000 < 30
+
+
+@pytest.mark.parametrize("values", [[], [7], [7, 7], [0, 1, 1, 2**40, 2**64 - 1, 2**64 - 1]])
+def test_runs_of_hashes_survive_packing(values):
+    ordered = np.array(values, np.uint64)
+    starts, counts = runs(ordered)
+    expected = [[value, values.index(value), values.count(value)] for value in sorted(set(values))]
+    assert unpack(2 * [pack(ordered[starts], starts, counts)], 2).T.tolist() == 2 * expected
+
+
+@pytest.mark.parametrize("texts", [[], ["a b", "c d", "a b"]], ids=["no words", "a repeated id"])
+def test_blocks_that_share_nothing_keep_their_rows(spark, texts):
+    docs = [Doc(1, None), Doc(1, None), Doc(None, ""), Doc(2, " "), *(Doc(3, t) for t in texts)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        result = find_near_duplicates(frame(spark, docs))
+    assert columns_of(result, *RESULT) == compare_all_pairs(docs)
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     empty = frame(spark, [])
     kept = drop_near_duplicates(empty)
