Pass over the stored bars less often in end_of_day_run

Symptom: end_of_day_run ran 29 stages and shuffled 371 MB for 0.07 GB of input.
Evidence: Both readers of the bar store made one pass too many. The indicators shuffled 2.1 million bars to drop copies and again to gather each series; the digest scanned the day to see if it had bars and again to count them.
Fix: A store in day folders is shuffled once, and copies are dropped in the sort that the indicators need anyway. One count serves the digest twice. Flat tables, where copies can pile up, still combine them first.
Effect: at 1 GB of input CPU 1163 -> 814 s, shuffle 3.77 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4334 -> 2752 s, shuffle 22.80 -> 16.66 GB, spill 0.33 -> 0.33 GB, read 20.15 -> 20.15 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1145 -> 850 s, shuffle 3.77 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.columns import named
@@ -34,18 +34,32 @@ def bar_defect() -> Column:
     return F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in tests.items()))
 
 
-def distinct_bars(bars: DataFrame, usable: Column, values: Sequence[str] = OHLCV) -> DataFrame:
+def distinct_bars(
+    bars: DataFrame, usable: Column, values: Sequence[str] = OHLCV, few_copies: bool = False
+) -> DataFrame:
     """One row per series and time among the ``usable`` bars, with the named value columns.
 
     Copies collapse before they are shuffled. Afterwards a series has at most one row per day, which
     makes it safe to bring each series into one partition.
-    """
-    return spread_by(bars.where(usable).select(*SERIES, "time", *values).distinct(), SERIES)
-
 
-def priced_bars(bars: DataFrame, values: Sequence[str] = OHLCV) -> DataFrame:
+    ``few_copies`` promises that this is safe from the start, and never changes the result. The bars
+    are then shuffled only once, and copies are dropped as each series is sorted, newest first.
+    """
+    rows = bars.where(usable).select(*SERIES, "time", *values)
+    if not few_copies:
+        return spread_by(rows.distinct(), SERIES)
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("time"), *values)
+    is_copy = F.row_number().over(newest_first) > F.rank().over(newest_first)
+    firsts = spread_by(rows, SERIES).withColumn("is_copy", is_copy).where("NOT is_copy")
+    # Adding zero turns -0.0 into 0.0, as ``distinct`` does.
+    return firsts.select(*SERIES, "time", *named({name: F.col(name) + 0 for name in values}))
+
+
+def priced_bars(
+    bars: DataFrame, values: Sequence[str] = OHLCV, few_copies: bool = False
+) -> DataFrame:
     """The distinct bars with a finite close, which all indicators work on."""
-    return distinct_bars(bars, is_finite("close"), values)
+    return distinct_bars(bars, is_finite("close"), values, few_copies)
 
 
 def daily_bars(snapshots: DataFrame) -> DataFrame:

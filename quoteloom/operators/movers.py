@@ -41,15 +41,19 @@ def top_movers(
 
 
 def daily_digests(
-    bars: DataFrame, top_n: int = DigestSettings.top_n, max_task_bars: int = MAX_TASK_BARS
+    bars: DataFrame,
+    top_n: int = DigestSettings.top_n,
+    max_task_bars: int = MAX_TASK_BARS,
+    bar_count: int | None = None,
 ) -> DataFrame:
     """The top movers among the bars of each ``time``.
 
     Of more than ``max_task_bars`` bars, only those that can reach a list are shuffled and sorted,
     which never changes the result. Ties may let all of them through, so there are tasks for all.
+    A caller that knows the ``bar_count`` saves a scan by giving it.
     """
     rows = bars.select(*SERIES, "time", "open", "close", "volume")
-    tasks = math.ceil(rows.count() / max_task_bars)
+    tasks = math.ceil((bar_count or rows.count()) / max_task_bars)
     if tasks > 1:
         rows = _contenders(rows, top_n).repartition(tasks, *SERIES, "time")
     changed = rows.distinct().withColumn("pct_change", pct_change("open", "close"))

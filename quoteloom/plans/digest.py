@@ -21,10 +21,11 @@ def run_digest(
     """Replace the digest of one day, by default today."""
     day = day or utc_now().date()
     todays = bars.on_day(day).withColumn("time", time_literal(day))
-    if todays.isEmpty():
+    bar_count = todays.count()
+    if not bar_count:
         log.warning("%s has no bars; no digest was written", day)
         return
-    digest = daily_digests(todays, settings.top_n)
+    digest = daily_digests(todays, settings.top_n, bar_count=bar_count)
     warehouse.digest.replace_folders(digest.withColumns(day_folder_columns("time")))
 
 

@@ -125,7 +125,8 @@ def _high_water_mark(checkpoint: AtomicTable) -> datetime | None:
 
 def _history(bars: BarStore, checkpoint: AtomicTable, mark: datetime | None) -> DataFrame:
     if mark is None:
-        return priced_bars(bars.read())
+        # Ingests and merges leave no copies within a day folder.
+        return priced_bars(bars.read(), few_copies=bool(bars.table.folders))
     return checkpoint.read().unionByName(priced_bars(bars.after(mark)))
 
 

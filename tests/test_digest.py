@@ -1,5 +1,6 @@
 import math
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -54,6 +55,19 @@ def test_cutoffs_change_no_list(spark, top_n):
     assert sorted(map(repr, sifted.collect())) == sorted(map(repr, whole.collect()))
 
 
+def test_a_days_bars_are_scanned_only_once_before_they_are_ranked(spark, warehouse):
+    bars = local_frame(spark, [bar(0, 1.0)], STORED_BAR)
+    maintenance.merge_bars(bars, warehouse)
+    frame = type(bars)
+    with (
+        patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+        patch.object(frame, "isEmpty", autospec=True, side_effect=frame.isEmpty) as is_empty,
+    ):
+        digest.run_digest(warehouse.bars, warehouse, DAY)
+    assert count.call_count + is_empty.call_count == 1
+    assert rows_of(warehouse.digest.read(), "category", "symbol") == [("volume", "AAA")]
+
+
 def test_a_day_without_bars_writes_nothing(warehouse, caplog):
     digest.run_digest(warehouse.bars, warehouse, DAY)
     assert "has no bars" in caplog.text

@@ -118,6 +118,30 @@ def test_the_nightly_job_needs_only_its_checkpoint_and_newer_bars(spark, warehou
     assert warehouse.checkpoint.read().count() == 3
 
 
+def test_the_stored_history_is_shuffled_and_sorted_once(spark, warehouse):
+    maintenance.merge_bars(bars_of(spark, [1, 2]), warehouse)
+    history = technical.working_set(warehouse.bars, warehouse.checkpoint)
+    plan = plan_of(summaries.summarize(summaries.with_age(history)))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_copies_collapse_alike_with_one_shuffle_and_with_two(spark, copies):
+    # Made-up bars that disagree within a day and hold every kind of odd number.
+    numbers = [None, np.nan, np.inf, -0.0, 0.0, 1.0]
+    bars = [
+        bar(0, close, exchange=exchange, time=time, volume=volume, low=-0.0)
+        for exchange in ("X", "", None)
+        for time in (at(), at(days=1), None)
+        for close in numbers
+        for volume in numbers
+    ]
+    stored = local_frame(spark, copies * bars, STORED_BAR)
+    once, twice = (priced_bars(stored, few_copies=few).collect() for few in (True, False))
+    assert len(once) == (90 if copies else 0)
+    assert sorted(map(repr, once)) == sorted(map(repr, twice))
+
+
 def test_an_empty_checkpoint_means_a_full_scan(spark, warehouse):
     maintenance.merge_bars(bars_of(spark, [1, 2]), warehouse)
     warehouse.checkpoint.replace(empty_frame(spark, STORED_BAR))
