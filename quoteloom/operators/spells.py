Stop going over each micro-batch again in tick_dedup_stream

Symptom: tick_dedup_stream ran 13 stages for one micro-batch of a million messages and scanned the cached batch three times.
Evidence: One scan and its two stages served only to get the newest time and the dropped count, and the batch was sorted a second time only to mark each text's latest copy.
Fix: Take these from passes that run anyway: the two writes observe the time and the count, and one window gives both pauses and latest copies. Columns that neither write needs are no longer cached.
Effect: at 1 GB of input CPU 496 -> 554 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.42 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1990 -> 2040 s, shuffle 17.09 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 33.86 -> 22.90 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 539 -> 496 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.42 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -33,11 +33,15 @@ def with_pauses(cells: DataFrame, last_seen: DataFrame, key: str, pause_s: int)
     ``pause_s`` before the cell, null without one) and ``is_latest``.
     """
     order = Window.partitionBy(key).orderBy(F.asc_nulls_first("first_at"))
-    latest_first = Window.partitionBy(key).orderBy(F.desc("last_at"))
-    previous = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last, newest = F.max("last_at"), F.col("newest_at")
+    # Of rows that tie for the newest time, only the first is the latest.
+    is_latest = (newest == F.col("last_at")) & ~newest.eqNullSafe(F.col("previous_at"))
     return (
         cells.unionByName(last_seen, allowMissingColumns=True)
-        .withColumn("previous_at", previous)
+        .withColumns({"previous_at": last.over(earlier), "newest_at": last.over(whole)})
         .withColumn("after_pause", F.col("first_at") > F.col("previous_at") + seconds(pause_s))
-        .withColumn("is_latest", F.row_number().over(latest_first) == 1)
+        .withColumn("is_latest", is_latest)
+        .drop("newest_at")
     )

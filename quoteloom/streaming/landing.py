@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -112,16 +112,21 @@ class DeduplicationJob(StreamJob):
         copies = F.count("*").alias("copies")
         cells = activity_cells(ticks, "digest", self._memory_s, first_copy, copies)
         is_new = F.expr("tick IS NOT NULL AND (previous_at IS NULL OR after_pause)")
-        with cached(with_pauses(cells, self._recent.read(), "digest", self._memory_s)) as linked:
-            self._kept.write(linked.where(is_new).select("tick.*"), batch_id)
-            totals = linked.agg(F.sum("copies") - F.count_if(is_new), F.max("last_at"))
-            dropped, now = totals.first()
-            recent = linked.where("is_latest")
-            if now is not None:
+        linked = with_pauses(cells, self._recent.read(), "digest", self._memory_s)
+        judged = linked.select(
+            "tick", is_new.alias("is_new"), "copies", "digest", "last_at", "is_latest"
+        )
+        clock, totals = Observation(), Observation()
+        with cached(judged):
+            timed = judged.observe(clock, F.max("last_at").alias("now"))
+            self._kept.write(timed.where("is_new").select("tick.*"), batch_id)
+            dropped = F.sum("copies") - F.count_if("is_new")
+            recent = judged.observe(totals, dropped.alias("dropped")).where("is_latest")
+            if (now := clock.get["now"]) is not None:
                 oldest = time_literal(now) - seconds(self._memory_s)
                 recent = recent.where(F.col("last_at") >= oldest)
             self._recent.replace(recent)
-        log.info("batch %d: dropped %d redelivered ticks", batch_id, dropped or 0)
+        log.info("batch %d: dropped %d redelivered ticks", batch_id, totals.get["dropped"] or 0)
 
 
 def _file_sink(rows: DataFrame, table: Table) -> DataStreamWriter:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom.operators.cooldown import HOT_KEY_SETTING
+from quoteloom.operators.spells import activity_cells, with_pauses
 from quoteloom.schemas import DATE, LONG, MESSAGE, RULE, STORED_BAR, TEXT, record
 from quoteloom.session import SHUFFLE_PARTITIONS, session_settings
 from quoteloom.settings import BurstSettings
@@ -32,7 +33,7 @@ from quoteloom.streaming.replay import (
     replay_messages,
 )
 from quoteloom.streaming.sinks import AlertSink, KeyedHistory, KeyedTable, Outlet
-from tests.helpers import at, bar, message, rows_of, rule, tick
+from tests.helpers import assert_same_rows, at, bar, message, plan_of, rows_of, rule, tick
 
 
 @pytest.fixture(autouse=True)
@@ -172,6 +173,41 @@ def test_copies_are_recognised_across_a_crash_before_the_state(spark, folder, re
     assert "batch 1: dropped 1 redelivered ticks" in caplog.text
 
 
+def test_batches_that_keep_no_tick_are_still_counted_and_remembered(spark, folder, replay, caplog):
+    caplog.set_level(logging.INFO, "quoteloom")
+    job, text = DeduplicationJob(spark, folder), tick(0, 0, 1)["value"]
+    # Made-up broken messages: without a text, cut off, and without a time.
+    broken = [message(1, 0, None), message(2, 0, "{"), message(3, 0, text) | {"received_at": None}]
+    send(replay, job, *broken)
+    send(replay, job, message(4, 0, text), message(4, 0, text), tick(5, 1, None))
+    send(replay, job, message(6, 600, text), message(7, 1200, text))
+    assert spark.read.parquet(f"{folder}/recent/slot-0").count() == 1
+    send(replay, job, message(8, 1700, ""))
+    send(replay, job, message(9, 1800, text), message(10, 2401, text))
+    assert rows_of(job.read(), "message_id", "price") == [(4, 1.0), (5, None), (10, 1.0)]
+    for batch, dropped in enumerate([0, 1, 2, 0, 1]):
+        assert f"batch {batch}: dropped {dropped} redelivered ticks" in caplog.text
+
+
+def test_one_sort_finds_the_pauses_and_each_keys_latest_activity(spark):
+    seen = [("tied", at(5)), ("late", at(900)), ("quiet", at(1)), (None, at(0))]
+    arrivals = [("tied", at(5)), ("late", at(5)), ("new", at(5)), (None, at(5)), (None, at(700))]
+    events = spark.createDataFrame(2 * arrivals, "key string, received_at timestamp_ntz")
+    last_seen = spark.createDataFrame(seen, "key string, last_at timestamp_ntz")
+    linked = with_pauses(activity_cells(events, "key", 600), last_seen, "key", 600)
+    plan = plan_of(linked)
+    assert rows_of(linked.where("after_pause"), "key", "previous_at") == [(None, at(5))]
+    assert_same_rows(
+        [(row.key, row.first_at, row.last_at) for row in linked.collect() if row.is_latest],
+        [
+            *((key, None, last_at) for key, last_at in seen if key),
+            ("new", at(5), at(5)),
+            (None, at(700), at(700)),
+        ],
+    )
+    assert (plan.count("Sort ["), plan.count("Window [")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     "job_class",
     [
